@@ -33,6 +33,13 @@ def _keys(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
+# Bytes a fixed-width value takes in Spark's row format.
+_FIXED_WIDTH = {
+    "boolean": 1, "byte": 1, "short": 2, "integer": 4, "long": 8, "float": 4, "double": 8,
+    "date": 4, "timestamp": 8, "timestamp_ntz": 8,
+}
+
+
 def row_bytes(df: DataFrame) -> int:
     """Bytes of row data in ``df``, measured with one aggregation over it.
 
@@ -44,7 +51,7 @@ def row_bytes(df: DataFrame) -> int:
         if isinstance(f.dataType, (T.StringType, T.BinaryType)):
             parts.append(F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0)) + F.lit(8))
         else:
-            parts.append(F.lit(f.dataType.defaultSize + 8))
+            parts.append(F.lit(_FIXED_WIDTH.get(f.dataType.typeName(), 16) + 8))
     if not parts:
         return 0
     size = parts[0]

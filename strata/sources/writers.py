@@ -56,12 +56,16 @@ def write_path(
     ``"cluster"`` sends all rows of a partition value to one task (one file
     per value, for small per-value sizes), and ``"keep"`` leaves the rows where
     they are. ``dynamic`` replaces only the partitions present in ``df``.
+
+    ``"cluster"`` asks for the session's shuffle width explicitly, so adaptive
+    execution does not merge many small partition values into one writer task.
     """
     if not dynamic:
         refuse_overlap(df, path)
     cols = list(partition_by)
     if cols and layout == "cluster":
-        df = df.repartition(*cols)
+        width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartition(width, *cols)
     elif cols and layout == "rebalance":
         df = df.hint("rebalance", *cols)
     writer = df.write.mode("overwrite").format("parquet")
