@@ -143,6 +143,24 @@ def replicate_over_salts(dim: DataFrame, buckets: int = SALT_BUCKETS, name: str
     return dim.withColumn(name, F.explode(salts))
 
 
+def _spread_labels(hot: DataFrame, key: str, buckets: int, partitions: int) -> DataFrame:
+    """Per hot key, ``buckets`` salt labels that hash to distinct partitions.
+
+    ``repartition(partitions, key, label)`` places a row in partition
+    ``pmod(hash(key, label), partitions)``, the same Murmur3 hash ``F.hash``
+    computes. Among 256 candidate labels, the smallest label for each
+    partition is kept and the first ``buckets`` of those are used, so the
+    buckets of a hot key go to different tasks. The input has at most
+    ``1 / hot_share`` keys, so this frame is small and bounded.
+    """
+    candidates = hot.select(key, F.explode(F.sequence(F.lit(0), F.lit(255))).alias("_label"))
+    placed = candidates.withColumn("_pid", F.pmod(F.hash(F.col(key), F.col("_label")), F.lit(partitions)))
+    first = placed.groupBy(key, "_pid").agg(F.min("_label").alias("_label"))
+    return first.groupBy(key).agg(
+        F.slice(F.array_sort(F.collect_list("_label")), 1, buckets).alias("_labels")
+    )
+
+
 def salted_join(
     fact: DataFrame,
     dim: DataFrame,
@@ -156,18 +174,20 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle join that spreads each hot key's fact rows over ``buckets`` tasks.
 
-    Fact rows of a hot key get a salt 0 to ``buckets - 1``: a hash of
-    ``spread_by`` when given, else a seeded uniform draw. Dimension rows of hot
-    keys are replicated once per salt; every other row keeps salt 0. Hot keys
-    are those with at least ``hot_share`` of the fact rows (a set of at most
-    ``1 / hot_share`` keys, broadcast to flag them); ``hot_share=None`` salts
-    every key. Both sides are hash-partitioned on (key, salt) into
-    ``partitions`` partitions (at least ``buckets``) and joined by sort-merge,
-    so a hot key's rows are split instead of meeting in one task.
-
-    The result equals the plain join on ``key`` whatever salt each row draws.
-    Only inner and left joins are allowed: other types would emit unmatched
-    replicas.
+    Fact rows of a hot key draw a bucket 0 to ``buckets - 1``: a hash of
+    ``spread_by`` when given, else a seeded uniform draw. Dimension rows of
+    hot keys are replicated once per bucket; every other row keeps one salt.
+    Hot keys are those with at least ``hot_share`` of the fact rows, a set of
+    at most ``1 / hot_share`` keys that is broadcast to flag them. Each hot
+    key's buckets carry salt labels chosen to land in distinct partitions, so
+    its rows are processed by ``buckets`` different tasks. ``hot_share=None``
+    salts every key with labels 0 to ``buckets - 1`` instead. Both sides are
+    hash-partitioned on (key, salt) into ``partitions`` partitions (at least
+    ``buckets``; default the session's shuffle width) and joined by sort-merge.
+
+    The result equals the plain join on ``key`` whatever bucket each row
+    draws. Only inner and left joins are allowed: other types would emit
+    unmatched replicas.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted joins support only inner and left joins")
@@ -175,6 +195,7 @@ def salted_join(
         raise ValueError("buckets must be positive")
     if spread_by is None and seed is None:
         raise ValueError("give spread_by for a hash salt or seed for a random salt")
+    n = max(partitions or int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions")), buckets)
     salt = "_salt"
     draw = (
         hash_bucket(spread_by, buckets)
@@ -185,21 +206,18 @@ def salted_join(
         fact_s = fact.withColumn(salt, draw)
         dim_s = replicate_over_salts(dim, buckets, salt).withColumn(salt, F.col(salt).cast("int"))
     else:
-        flags = F.broadcast(hot_keys(fact, key, hot_share).withColumn("_hot", F.lit(True)))
+        labels = F.broadcast(_spread_labels(hot_keys(fact, key, hot_share), key, buckets, n))
+        pick = F.element_at(F.col("_labels"), F.pmod(draw, F.size("_labels")) + 1)
         fact_s = (
-            fact.join(flags, [key], "left")
-            .withColumn(salt, F.when(F.col("_hot"), draw).otherwise(F.lit(0)))
-            .drop("_hot")
+            fact.join(labels, [key], "left")
+            .withColumn(salt, F.when(F.col("_labels").isNotNull(), pick).otherwise(F.lit(0)))
+            .drop("_labels")
         )
-        spread = F.when(
-            F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))
-        ).otherwise(F.array(F.lit(0)))
         dim_s = (
-            dim.join(flags, [key], "left")
-            .withColumn(salt, F.explode(spread))
-            .drop("_hot")
+            dim.join(labels, [key], "left")
+            .withColumn(salt, F.explode(F.coalesce(F.col("_labels"), F.array(F.lit(0)))))
+            .drop("_labels")
         )
-    n = max(partitions or int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions")), buckets)
     fact_s = fact_s.repartition(n, key, salt)
     dim_s = dim_s.repartition(n, key, salt)
     joined = fact_s.join(dim_s.hint("merge"), [key, salt], how)

@@ -34,9 +34,10 @@ GOLD_KEYS = ("order_date", "customer_state")
 
 
 def customer_states(customers: DataFrame) -> DataFrame:
-    """One cleaned state per customer id (any one of the id's rows)."""
+    """One cleaned state per customer id, taken from any one of the id's rows
+    that has a state (NULL only when none has)."""
     return customers.groupBy("customer_id").agg(
-        TEXT_RULES["upper"](F.any_value("customer_state")).alias("customer_state")
+        TEXT_RULES["upper"](F.any_value("customer_state", ignoreNulls=True)).alias("customer_state")
     )
 
 
