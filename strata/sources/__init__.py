@@ -8,6 +8,7 @@ from strata.sources.writers import (
     GOLD_ROWS_PER_FILE,
     SILVER_ROWS_PER_FILE,
     refuse_overlap,
+    write_csv,
     write_path,
     write_table,
 )
@@ -26,6 +27,7 @@ __all__ = [
     "refuse_overlap",
     "source_path",
     "storage_root",
+    "write_csv",
     "write_path",
     "write_table",
 ]

@@ -7,6 +7,9 @@ from pyspark.sql.types import StructType
 
 from strata.sources.schemas import SOURCES
 
+# Marker read as NULL besides an unquoted empty field.
+CSV_NULL = "\\N"
+
 
 def read_csv(
     spark: SparkSession,
@@ -14,17 +17,20 @@ def read_csv(
     schema: StructType | None = None,
     header: bool = True,
 ) -> DataFrame:
-    """Read headed CSV text.
+    """Read headed CSV text, as ``write_csv`` writes it.
 
     With a schema nothing is inferred, so values such as ``01001`` keep their
     leading zeros and no extra pass over the file is needed; without one the
-    types are inferred. Outer spaces are kept, and an unquoted empty field
-    reads as NULL while a quoted empty string stays empty.
+    types are inferred. Outer spaces and tabs are kept; quotes inside values
+    are doubled. An unquoted empty field (or ``\\N``) reads as NULL, while a
+    quoted empty string stays empty.
     """
     reader = (
         spark.read.option("header", header)
         .option("multiLine", True)
+        .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", CSV_NULL)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")

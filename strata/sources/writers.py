@@ -99,3 +99,21 @@ def write_table(
     if max_rows_per_file:
         writer = writer.option("maxRecordsPerFile", max_rows_per_file)
     writer.saveAsTable(name)
+
+
+def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
+    """Overwrite ``path`` with headed CSV text that ``read_csv`` reads back exactly.
+
+    Values keep outer spaces and tabs, quotes inside values are doubled, NULL
+    is written as an unquoted empty field and an empty string as ``""``.
+    """
+    refuse_overlap(df, path)
+    (
+        df.write.mode("overwrite")
+        .option("header", header)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
