@@ -61,17 +61,51 @@ def reject_duplicate_keys(df: DataFrame, keys: Sequence[str]) -> None:
         raise ValueError(f"source has repeated keys, for example {rows[0].asDict()}")
 
 
-def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], partition_col: str) -> DataFrame:
+def touched_values(source: DataFrame, partition_col: str, limit: int) -> list | None:
+    """Distinct partition values of ``source``, or None when there are more than ``limit``."""
+    rows = source.select(partition_col).distinct().limit(limit + 1).collect()
+    return None if len(rows) > limit else [r[0] for r in rows]
+
+
+def in_partitions(df: DataFrame, partition_col: str, values: list) -> DataFrame:
+    """Rows of ``df`` whose partition value is one of ``values`` (NULL included
+    when listed); a literal filter, so only those partition folders are read."""
+    c = F.col(partition_col)
+    known = [v for v in values if v is not None]
+    cond = c.isin(known) if known else F.lit(False)
+    if len(known) < len(values):
+        cond = cond | c.isNull()
+    return df.where(cond)
+
+
+def merge_rows(
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    partition_col: str,
+    touched: list | None = None,
+) -> DataFrame:
     """Rows of the touched partitions after the upsert: all source rows plus the
-    target rows of those partitions whose key the source does not have."""
-    touched = source.select(partition_col).distinct()
-    t, p, cond = null_safe_match(target, touched, [partition_col])
-    in_touched = t.join(p, cond, "left_semi")
+    target rows of those partitions whose key the source does not have.
+
+    With ``touched`` (the source's partition values) the target is pruned to
+    those partition folders before the join; otherwise a NULL-safe semi join
+    on the partition column selects them.
+    """
+    if touched is not None:
+        in_touched = in_partitions(target, partition_col, touched)
+    else:
+        t, p, cond = null_safe_match(target, source.select(partition_col).distinct(), [partition_col])
+        in_touched = t.join(p, cond, "left_semi")
     t, s, cond = null_safe_match(in_touched, source, keys)
     kept = t.join(s, cond, "left_anti")
     return source.unionByName(kept.select(*source.columns))
 
 
+# Most partition values an upsert lists literally to prune the target scan.
+MAX_LISTED_PARTITIONS = 100_000
+
+
 def upsert_by_key(
     spark: SparkSession,
     target_path: str,
@@ -86,9 +120,16 @@ def upsert_by_key(
 
     ``partition_col`` must be one of ``keys``, so each touched partition is
     rewritten whole from the target's kept rows and the source's rows.
-    Repeated source keys are rejected before anything is written.
+    Repeated source keys are rejected before the target is touched.
     ``source`` may be a function building the source; it is called only when
     no completed stage exists, so a repeated run reuses the stage instead.
+
+    Steps: the source is written once to the staging folder (cutting its
+    lineage, so it is computed once); its keys are checked; its distinct
+    partition values (bounded by the partition grain, such as calendar days)
+    prune the target scan; the merged rows of those partitions are staged and
+    marked complete; finally they replace the touched partitions of the
+    target with a dynamic partition overwrite.
     """
     if partition_col not in keys:
         raise ValueError("the partition column must be one of the merge keys")
@@ -97,9 +138,16 @@ def upsert_by_key(
     rows_path = f"{staging_path}/rows"
     if not is_done(spark, staged_mark):
         source = (source() if callable(source) else source).select(*columns)
+        source_path = f"{staging_path}/source"
+        write_path(source, source_path)
+        source = read_path(spark, source_path, schema)
         reject_duplicate_keys(source, keys)
         target = try_read(spark, target_path, schema)
-        merged = source if target is None else merge_rows(target, source, keys, partition_col)
+        if target is None:
+            merged = source
+        else:
+            touched = touched_values(source, partition_col, MAX_LISTED_PARTITIONS)
+            merged = merge_rows(target, source, keys, partition_col, touched)
         write_path(merged, rows_path, [partition_col], max_rows_per_file, layout="cluster")
         mark_done(spark, staged_mark)
     staged = read_path(spark, rows_path, schema)
