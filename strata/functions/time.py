@@ -28,15 +28,20 @@ def is_bad_wallclock(c: Column | str) -> Column:
 
 
 def parse_wallclock(c: Column | str) -> Column:
-    """Parse ``yyyy-MM-dd HH:mm:ss`` text into ``timestamp_ntz``; NULL if malformed."""
+    """Parse ``yyyy-MM-dd HH:mm:ss`` text into ``timestamp_ntz``; NULL if malformed.
+
+    One regular-expression match checks the layout; the fields then sit at
+    fixed positions, and ``try_make_timestamp_ntz`` rejects impossible dates
+    and times (such as February 30 or hour 24) with NULL.
+    """
     s = _col(c)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, WALLCLOCK_PATTERN, i).cast("int")
+    def part(start: int, length: int) -> Column:
+        return F.substring(s, start, length).cast("int")
 
     return F.when(
         s.rlike(WALLCLOCK_PATTERN),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
+        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)),
     )
 
 

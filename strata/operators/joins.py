@@ -61,14 +61,26 @@ def row_bytes(df: DataFrame) -> int:
     return int(total or 0)
 
 
+def min_row_bytes(df: DataFrame) -> int:
+    """Fewest bytes a row of ``df`` can take in Spark's row format."""
+    return sum(_FIXED_WIDTH.get(f.dataType.typeName(), 0) + 8 for f in df.schema.fields)
+
+
 def broadcast_if_small(
     df: DataFrame, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES
 ) -> tuple[DataFrame, bool]:
     """Mark ``df`` for broadcast when its measured size is within ``max_bytes``.
 
-    Returns the frame and whether it will be broadcast. Beyond the bound the
-    frame is returned unmarked and the join falls back to a shuffle.
+    The row count comes first (Parquet answers it from file footers): when
+    even the narrowest rows would exceed the bound, no value is read. Only a
+    side that could fit is measured value by value. Returns the frame and
+    whether it will be broadcast; beyond the bound the frame is returned
+    unmarked and the join falls back to a shuffle.
     """
+    rows = df.count()
+    if rows * min_row_bytes(df) > max_bytes:
+        log.warning("not broadcasting a %d-row side (limit %d bytes); shuffling instead", rows, max_bytes)
+        return df, False
     size = row_bytes(df)
     if size <= max_bytes:
         return F.broadcast(df), True

@@ -55,9 +55,17 @@ def orders_since(orders: DataFrame, since: dt.date | None) -> DataFrame:
     )
 
 
-def paid_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
+def paid_orders(orders: DataFrame, payments: DataFrame, only_listed: bool = False) -> DataFrame:
     """(order_id, customer_id, purchase_time, payment_total) for every order
-    row that has payments."""
+    row that has payments.
+
+    ``only_listed`` first keeps the payments whose order is among ``orders``
+    (a semi join), so a refresh over recent orders does not total the whole
+    payment history; when the recent orders are few, adaptive execution
+    broadcasts their ids and old payments are never shuffled.
+    """
+    if only_listed:
+        payments = payments.join(orders.select("order_id"), ["order_id"], "left_semi")
     totals = payments.groupBy("order_id").agg(F.sum("payment_value").alias("payment_total"))
     slim = orders.select(
         "order_id", "customer_id", parse_wallclock(ORDER_TIME).alias("purchase_time")
@@ -90,7 +98,7 @@ def state_revenue(
         key = "order_month"
     else:
         raise ValueError(f"unknown grain {grain!r}")
-    paid = paid_orders(orders_since(orders, since), payments)
+    paid = paid_orders(orders_since(orders, since), payments, only_listed=since is not None)
     with_state = paid.join(customer_states(customers), ["customer_id"], "left")
     return (
         with_state.select(period, "customer_state", "payment_total")

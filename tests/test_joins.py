@@ -46,6 +46,10 @@ def test_broadcast_falls_back_beyond_the_bound(spark):
     assert row_bytes(b) > 100_000
     _, chosen = broadcast_if_small(b, max_bytes=1000)
     assert not chosen
+    _, chosen = broadcast_if_small(b, max_bytes=50_000)
+    assert not chosen
+    _, chosen = broadcast_if_small(b, max_bytes=200_000)
+    assert chosen
 
 
 def test_replicate_over_salts(spark):
