@@ -17,7 +17,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from strata.functions.salt import cast_int, hash_bucket, hash_key, random_scaled
 from strata.functions.text import lower_text, title_text, trim_spaces, upper_text
 from strata.functions.time import day_of, month_of, parse_wallclock
-from strata.operators.aggregates import key_shares, sum_by_key
+from strata.operators.aggregates import count_rows, key_shares, sum_by_key
 from strata.operators.cleaning import dedup_by_key, standardize_text
 from strata.operators.columns import (
     add_day_key,
@@ -36,7 +36,8 @@ from strata.operators.joins import (
     salted_join,
 )
 from strata.operators.revenue import ORDER_TIME, daily_state_revenue, monthly_state_revenue, orders_since
-from strata.operators.upkeep import ZORDER_BUCKETS, cut_points, expired_files
+from strata.operators.quality import profile
+from strata.operators.upkeep import ZORDER_BUCKETS, cut_points, expired_files, zorder
 from strata.plans import bronze, gold, silver
 from strata.plans.run import run_all
 from strata.plans.specs import SPECS
@@ -323,7 +324,7 @@ def enriched_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def enriched_item_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number of enriched order item rows."""
-    return _enriched_items(spark, source_dir).agg(F.count(F.lit(1)).alias("row_count"))
+    return count_rows(_enriched_items(spark, source_dir), "row_count")
 
 
 def _salt_inputs(spark: SparkSession, source_dir: str):
@@ -400,34 +401,53 @@ def silver_curate(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver.curate_all(spark, raw, fresh_folder(spark, "silver"))
 
 
-def _curated(name: str):
-    def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        spec = SPECS[name]
-        return silver.store(spark, _src(spark, source_dir, name), spec, fresh_folder(spark, "silver"))
+def _curated(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    spec = SPECS[name]
+    return silver.store(spark, _src(spark, source_dir, name), spec, fresh_folder(spark, "silver"))
 
-    job.__name__ = f"curated_{name}"
-    job.__doc__ = f"Silver {name}: curated, stored as {spec_name(name)} by name and path, read back."
-    return job
 
+def curated_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver orders (status trimmed and lower-cased), stored as purchases_clean, read back by name."""
+    return _curated(spark, source_dir, "purchases")
 
-def spec_name(name: str) -> str:
-    return SPECS[name].silver_name
 
+def curated_shoppers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver customers (one row per id, city title-cased, state upper-cased), stored as shoppers_clean."""
+    return _curated(spark, source_dir, "shoppers")
 
-curated_purchases = _curated("purchases")
-curated_shoppers = _curated("shoppers")
-curated_payments = _curated("payments")
-curated_purchase_lines = _curated("purchase_lines")
-curated_goods = _curated("goods")
-curated_merchants = _curated("merchants")
-curated_category_names = _curated("category_names")
-curated_geo_points = _curated("geo_points")
+
+def curated_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver payments (type trimmed and lower-cased), stored as payments_clean, read back by name."""
+    return _curated(spark, source_dir, "payments")
+
+
+def curated_purchase_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver order items (one row per order and line number), stored as purchase_lines_clean."""
+    return _curated(spark, source_dir, "purchase_lines")
+
+
+def curated_goods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver products (category trimmed and lower-cased), stored as goods_clean, read back by name."""
+    return _curated(spark, source_dir, "goods")
+
+
+def curated_merchants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver sellers (one row per id, city title-cased, state upper-cased), stored as merchants_clean."""
+    return _curated(spark, source_dir, "merchants")
+
+
+def curated_category_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver category translation (both names trimmed and lower-cased), stored as category_names_clean."""
+    return _curated(spark, source_dir, "category_names")
+
+
+def curated_geo_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver zip-code locations (city title-cased, state upper-cased), stored as geo_points_clean."""
+    return _curated(spark, source_dir, "geo_points")
 
 
 def raw_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, exact repeats, missing and repeated keys and bad times per raw table."""
-    from strata.operators.quality import profile
-
     reports = [
         profile(_src(spark, source_dir, s.name), s.name, s.profile_keys, s.time_columns)
         for s in SPECS.values()
@@ -471,8 +491,6 @@ def gold_publish(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clustered_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold stored by date, then rewritten clustered by state and revenue; read back."""
-    from strata.operators.upkeep import zorder
-
     folder = fresh_folder(spark, "zorder")
     gold.write_gold(daily_state_revenue(*_revenue_inputs(spark, source_dir)), f"{folder}/gold")
     zorder(gold.read_gold(spark, f"{folder}/gold"), f"{folder}/clustered", "order_date",
