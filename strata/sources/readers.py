@@ -55,9 +55,15 @@ def read_path(spark: SparkSession, path: str, schema: StructType | None = None)
     return df
 
 
+def qualified(spark: SparkSession, name: str) -> str:
+    """``name`` qualified with the current database unless it already names one,
+    so that a temporary view of the same name never shadows the table."""
+    return name if "." in name else f"{spark.catalog.currentDatabase()}.{name}"
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a stored table by its catalog name."""
-    return spark.table(name)
+    return spark.table(qualified(spark, name))
 
 
 def source_path(source_dir: str, name: str) -> str:

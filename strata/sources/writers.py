@@ -12,6 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.sources.readers import qualified
+
 log = logging.getLogger(__name__)
 
 # Rows per file the stored layers allow, as the pipeline fixes them.
@@ -92,8 +94,8 @@ def write_table(
     The name and the path point to the same files, so readers may use either.
     """
     refuse_overlap(df, path)
-    existing = spark.catalog.tableExists(name)
-    if existing:
+    name = qualified(spark, name)
+    if spark.catalog.tableExists(name):
         log.info("replacing catalog table %s", name)
     writer = df.write.mode("overwrite").format("parquet").option("path", path)
     if max_rows_per_file:
