@@ -35,7 +35,13 @@ from strata.operators.joins import (
     replicate_over_salts,
     salted_join,
 )
-from strata.operators.revenue import ORDER_TIME, daily_state_revenue, monthly_state_revenue, orders_since
+from strata.operators.revenue import (
+    ORDER_TIME,
+    daily_state_revenue,
+    monthly_state_revenue,
+    orders_since,
+    seller_month_revenue,
+)
 from strata.operators.quality import profile
 from strata.operators.upkeep import ZORDER_BUCKETS, cut_points, expired_files, zorder
 from strata.plans import bronze, gold, silver
@@ -234,6 +240,16 @@ def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return monthly_state_revenue(*_revenue_inputs(spark, source_dir))
 
 
+def seller_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, item revenue and freight per ship-by month and seller state.
+
+    Lines are deduplicated per (order_id, order_item_id), keeping the first
+    row by the other columns so the result repeats exactly.
+    """
+    lines = first_line_per_key(spark, source_dir)
+    return seller_month_revenue(lines, _src(spark, source_dir, "merchants"))
+
+
 def late_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders and payments landed after the refresh cut for dates before the gold mark."""
     orders, _, payments = _revenue_inputs(spark, source_dir)

@@ -120,3 +120,45 @@ def daily_state_revenue(
 def monthly_state_revenue(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
     """(order_month string, customer_state string, monthly_revenue double)."""
     return state_revenue(orders, customers, payments, "month")
+
+
+def seller_states(sellers: DataFrame) -> DataFrame:
+    """One cleaned state per seller id, from any of the id's rows that has one."""
+    return sellers.groupBy("seller_id").agg(
+        TEXT_RULES["upper"](F.any_value("seller_state", ignoreNulls=True)).alias("seller_state")
+    )
+
+
+def seller_month_revenue(lines: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Item revenue per ship-by month and seller state.
+
+    ``lines`` holds one row per order line. Lines are first summed per
+    (seller, month) with a map-side partial step, so a hot seller collapses
+    to one row per month before the state lookup shuffles anything; the
+    per-seller sums are then summed per (month, state). Unknown or NULL
+    sellers give a NULL state; a malformed or NULL ship-by time a NULL month.
+    Returns (ship_month, seller_state, line_count, item_revenue, freight_revenue).
+    """
+    per_seller = (
+        lines.select(
+            "seller_id",
+            month_of(parse_wallclock("shipping_limit_date")).alias("ship_month"),
+            "price",
+            "freight_value",
+        )
+        .groupBy("seller_id", "ship_month")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("price").alias("p"),
+            F.sum("freight_value").alias("f"),
+        )
+    )
+    return (
+        per_seller.join(seller_states(sellers), ["seller_id"], "left")
+        .groupBy("ship_month", "seller_state")
+        .agg(
+            F.sum("n").alias("line_count"),
+            F.sum("p").alias("item_revenue"),
+            F.sum("f").alias("freight_revenue"),
+        )
+    )

@@ -52,11 +52,6 @@ GROUP BY 1, 2
 """
 
 
-_PURCHASE_COLUMNS = (
-    "order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at, "
-    "order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date, loaded_at"
-)
-
 PURCHASES_WITH_MONTH = f"""
 SELECT *, strftime({parse_sql('order_purchase_timestamp')}, '%Y-%m') AS order_month FROM purchases
 """
@@ -152,6 +147,17 @@ FROM purchase_lines GROUP BY seller_id
 
 DAILY_STATE_REVENUE = revenue_sql()
 
+SELLER_MONTHLY_REVENUE = f"""
+WITH l AS ({FIRST_LINE_PER_KEY}),
+st AS (
+  SELECT seller_id, upper(trim(any_value(seller_state), ' ')) AS s FROM merchants GROUP BY seller_id
+)
+SELECT strftime({parse_sql('l.shipping_limit_date')}, '%Y-%m') AS ship_month, st.s AS seller_state,
+       COUNT(*) AS line_count, SUM(l.price) AS item_revenue, SUM(l.freight_value) AS freight_revenue
+FROM l LEFT JOIN st ON l.seller_id = st.seller_id
+GROUP BY 1, 2
+"""
+
 MONTHLY_STATE_REVENUE = revenue_sql(grain="month")
 
 LATE_ARRIVALS = f"""

@@ -28,6 +28,7 @@ CASES = [
     (jobs.seller_line_counts, oracle.SELLER_LINE_COUNTS),
     (jobs.daily_revenue, oracle.DAILY_STATE_REVENUE),
     (jobs.monthly_revenue, oracle.MONTHLY_STATE_REVENUE),
+    (jobs.seller_monthly_revenue, oracle.SELLER_MONTHLY_REVENUE),
     (jobs.late_rows, oracle.LATE_ARRIVALS),
     (jobs.bronze_ingest, oracle.BRONZE_ROW_COUNTS),
     (jobs.bronze_orders_by_month, oracle.PURCHASES_WITH_MONTH),
