@@ -109,7 +109,7 @@ MAX_LISTED_PARTITIONS = 100_000
 def upsert_by_key(
     spark: SparkSession,
     target_path: str,
-    source: DataFrame | Callable[[], DataFrame],
+    source: DataFrame | Callable[[DataFrame | None], DataFrame],
     keys: Sequence[str],
     partition_col: str,
     schema: StructType,
@@ -121,8 +121,10 @@ def upsert_by_key(
     ``partition_col`` must be one of ``keys``, so each touched partition is
     rewritten whole from the target's kept rows and the source's rows.
     Repeated source keys are rejected before the target is touched.
-    ``source`` may be a function building the source; it is called only when
-    no completed stage exists, so a repeated run reuses the stage instead.
+    ``source`` may be a function building the source from the current target
+    (None when nothing is stored yet); it is called only when no completed
+    stage exists, so a repeated run reuses the stage instead, and the target
+    is listed once for both.
 
     Steps: the source is written once to the staging folder (cutting its
     lineage, so it is computed once); its keys are checked; its distinct
@@ -137,12 +139,12 @@ def upsert_by_key(
     staged_mark = f"{staging_path}/_staged"
     rows_path = f"{staging_path}/rows"
     if not is_done(spark, staged_mark):
-        source = (source() if callable(source) else source).select(*columns)
+        target = try_read(spark, target_path, schema)
+        source = (source(target) if callable(source) else source).select(*columns)
         source_path = f"{staging_path}/source"
         write_path(source, source_path)
         source = read_path(spark, source_path, schema)
         reject_duplicate_keys(source, keys)
-        target = try_read(spark, target_path, schema)
         if target is None:
             merged = source
         else:

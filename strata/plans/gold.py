@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.time import day_of, parse_wallclock, wallclock_literal
-from strata.operators.merge import is_done, mark_done, null_safe_match, try_read, upsert_by_key
+from strata.operators.merge import is_done, mark_done, null_safe_match, upsert_by_key
 from strata.operators.revenue import GOLD_KEYS, ORDER_TIME, daily_state_revenue
 from strata.operators.upkeep import zorder
 from strata.sources.readers import read_path
@@ -75,8 +75,8 @@ def refresh_gold(
     if is_done(spark, done):
         return
 
-    def recompute() -> DataFrame:
-        mark = gold_mark(try_read(spark, path, GOLD))
+    def recompute(current: DataFrame | None) -> DataFrame:
+        mark = gold_mark(current)
         since = None if mark is None else mark - dt.timedelta(days=lookback_days)
         return daily_state_revenue(orders, customers, payments, since)
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from strata.sources.schemas import columns
 
 from strata.functions.time import day_of, parse_wallclock
-from strata.operators.merge import is_done, mark_done, null_safe_match, try_read, upsert_by_key
+from strata.operators.merge import is_done, mark_done, null_safe_match, upsert_by_key
 from strata.operators.revenue import GOLD_KEYS, ORDER_TIME, customer_states
 from strata.sources.readers import read_path
 from strata.sources.writers import GOLD_ROWS_PER_FILE
@@ -46,8 +46,7 @@ def add_batch(spark: SparkSession, gold_path: str, pairs: DataFrame, stage: str)
         F.sum("payment_value").alias("d_sum"), F.count("payment_value").alias("d_n")
     )
 
-    def merged() -> DataFrame:
-        old = try_read(spark, gold_path, STREAM_GOLD)
+    def merged(old: DataFrame | None) -> DataFrame:
         if old is None:
             base = delta.select(*GOLD_KEYS, F.col("d_sum").alias("s"), F.col("d_n").alias("n"))
         else:

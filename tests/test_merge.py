@@ -68,7 +68,7 @@ def test_repeating_a_run_reuses_its_stage(spark, folder):
                   "order_date", GOLD, stage)
     first = table(spark, target)
 
-    def fail():
+    def fail(current):
         raise AssertionError("a completed stage must not be recomputed")
 
     upsert_by_key(spark, target, fail, KEYS, "order_date", GOLD, stage)
