@@ -61,10 +61,27 @@ def reject_duplicate_keys(df: DataFrame, keys: Sequence[str]) -> None:
         raise ValueError(f"source has repeated keys, for example {rows[0].asDict()}")
 
 
-def touched_values(source: DataFrame, partition_col: str, limit: int) -> list | None:
-    """Distinct partition values of ``source``, or None when there are more than ``limit``."""
-    rows = source.select(partition_col).distinct().limit(limit + 1).collect()
-    return None if len(rows) > limit else [r[0] for r in rows]
+def check_and_list_partitions(
+    source: DataFrame, keys: Sequence[str], partition_col: str, limit: int
+) -> list | None:
+    """Reject repeated keys and return the distinct partition values of
+    ``source`` (None when there are more than ``limit``), in one job.
+
+    Rows are counted per key, then per partition value; only one row per
+    partition value reaches the driver.
+    """
+    per_key = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    per_part = per_key.groupBy(partition_col).agg(F.max("_n").alias("_most")).limit(limit + 1)
+    rows = per_part.collect()
+    repeated = [r for r in rows if r["_most"] > 1]
+    if repeated:
+        raise ValueError(
+            f"source has repeated keys, for example in partition {repeated[0][partition_col]!r}"
+        )
+    if len(rows) > limit:
+        reject_duplicate_keys(source, keys)
+        return None
+    return [r[partition_col] for r in rows]
 
 
 def in_partitions(df: DataFrame, partition_col: str, values: list) -> DataFrame:
@@ -144,11 +161,10 @@ def upsert_by_key(
         source_path = f"{staging_path}/source"
         write_path(source, source_path)
         source = read_path(spark, source_path, schema)
-        reject_duplicate_keys(source, keys)
+        touched = check_and_list_partitions(source, keys, partition_col, MAX_LISTED_PARTITIONS)
         if target is None:
             merged = source
         else:
-            touched = touched_values(source, partition_col, MAX_LISTED_PARTITIONS)
             merged = merge_rows(target, source, keys, partition_col, touched)
         write_path(merged, rows_path, [partition_col], max_rows_per_file, layout="cluster")
         mark_done(spark, staged_mark)

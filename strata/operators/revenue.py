@@ -79,11 +79,14 @@ def state_revenue(
     payments: DataFrame,
     grain: str = "day",
     since: dt.date | None = None,
+    states: DataFrame | None = None,
 ) -> DataFrame:
     """Revenue per (period, customer_state) for ``grain`` ``day`` or ``month``.
 
     ``since`` restricts the orders to those purchased at or after midnight of
-    that date; their totals still use all of their payments.
+    that date; their totals still use all of their payments. ``states`` is
+    an already built ``customer_states`` lookup to use instead of
+    ``customers`` (for jobs that run many refreshes over one customer table).
 
     The plan shuffles payments once (after a map-side partial sum), orders
     once on order_id, the joined rows once on customer_id and the small
@@ -99,7 +102,8 @@ def state_revenue(
     else:
         raise ValueError(f"unknown grain {grain!r}")
     paid = paid_orders(orders_since(orders, since), payments, only_listed=since is not None)
-    with_state = paid.join(customer_states(customers), ["customer_id"], "left")
+    lookup = customer_states(customers) if states is None else states
+    with_state = paid.join(lookup, ["customer_id"], "left")
     return (
         with_state.select(period, "customer_state", "payment_total")
         .groupBy(key, "customer_state")
@@ -109,12 +113,13 @@ def state_revenue(
 
 def daily_state_revenue(
     orders: DataFrame,
-    customers: DataFrame,
+    customers: DataFrame | None,
     payments: DataFrame,
     since: dt.date | None = None,
+    states: DataFrame | None = None,
 ) -> DataFrame:
     """(order_date date, customer_state string, daily_revenue double)."""
-    return state_revenue(orders, customers, payments, "day", since)
+    return state_revenue(orders, customers, payments, "day", since, states)
 
 
 def monthly_state_revenue(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:

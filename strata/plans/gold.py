@@ -16,15 +16,18 @@ from pyspark.sql import functions as F
 
 from strata.functions.time import day_of, parse_wallclock, wallclock_literal
 from strata.operators.merge import is_done, mark_done, null_safe_match, upsert_by_key
-from strata.operators.revenue import GOLD_KEYS, ORDER_TIME, daily_state_revenue
+from strata.operators.revenue import GOLD_KEYS, ORDER_TIME, customer_states, daily_state_revenue
 from strata.operators.upkeep import zorder
 from strata.sources.readers import read_path
-from strata.sources.schemas import GOLD
+from strata.sources.schemas import GOLD, columns
 from strata.sources.writers import GOLD_ROWS_PER_FILE, write_path
 
 # Columns gold is clustered on after each publish.
 CLUSTER_COLUMNS = ("customer_state", "daily_revenue")
 
+# Stored customer-state lookup of a replay.
+STATES = columns("customer_id string, customer_state string")
+
 # Relative difference below which two revenues count as equal.
 REVENUE_TOLERANCE = 1e-9
 
@@ -58,6 +61,7 @@ def refresh_gold(
     payments: DataFrame,
     run_folder: str,
     lookback_days: int = 0,
+    states: DataFrame | None = None,
 ) -> None:
     """One incremental refresh of the gold table at ``path``.
 
@@ -70,6 +74,8 @@ def refresh_gold(
     ``run_folder`` holds this run's staged rows: repeating a stopped run with
     the same folder finishes it without recomputing, so the table ends up as
     after one uninterrupted run. A finished run is not applied twice.
+    ``states`` optionally replaces ``customers`` with a prepared
+    ``customer_states`` lookup.
     """
     done = f"{run_folder}/_done"
     if is_done(spark, done):
@@ -78,7 +84,7 @@ def refresh_gold(
     def recompute(current: DataFrame | None) -> DataFrame:
         mark = gold_mark(current)
         since = None if mark is None else mark - dt.timedelta(days=lookback_days)
-        return daily_state_revenue(orders, customers, payments, since)
+        return daily_state_revenue(orders, customers, payments, since, states)
 
     upsert_by_key(
         spark,
@@ -124,7 +130,15 @@ def replay_refreshes(
     every run. Each run keeps its own folder, so a stopped replay can be
     started again with the same ``run_folder``: finished runs are skipped and
     the interrupted one is completed.
+
+    The customer-state lookup is built once and stored in ``run_folder``, so
+    the runs do not aggregate the whole customer table again each time.
     """
+    states_path = f"{run_folder}/customer_states"
+    if not is_done(spark, f"{run_folder}/_states"):
+        write_path(customer_states(customers), states_path)
+        mark_done(spark, f"{run_folder}/_states")
+    states = read_path(spark, states_path, STATES)
     for i, cut in enumerate(cuts):
         bound = wallclock_literal(cut)
         refresh_gold(
@@ -135,6 +149,7 @@ def replay_refreshes(
             payments.where(F.col("loaded_at") <= bound),
             f"{run_folder}/run-{i:05d}",
             lookback_days,
+            states,
         )
 
 
