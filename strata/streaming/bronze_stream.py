@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from strata.operators.columns import add_month_key
+from strata.streaming.trigger import start
 
 
 def land_orders_stream(
@@ -17,15 +19,17 @@ def land_orders_stream(
     time_col: str = "order_purchase_timestamp",
     month_col: str = "order_month",
     max_files_per_trigger: int = 8,
-) -> None:
-    """Append every file that has landed in ``landing_dir`` to bronze, then stop.
+    trigger_interval: str | None = None,
+) -> StreamingQuery | None:
+    """Append every file that lands in ``landing_dir`` to bronze.
 
     The stream reads Parquet files with the declared ``schema`` (a file that
     does not fit fails the query), adds the purchase month and appends to a
     Parquet table partitioned by month. The file sink commits each batch in
     its own log and the checkpoint records progress, so a stopped run started
     again with the same ``checkpoint`` neither loses nor repeats rows.
-    Readers see only committed batches.
+    Readers see only committed batches. Without ``trigger_interval`` the run
+    stops once everything landed so far is in; with one it keeps running.
     """
     stream = (
         spark.readStream.schema(schema)
@@ -33,13 +37,11 @@ def land_orders_stream(
         .option("recursiveFileLookup", True)
         .parquet(landing_dir)
     )
-    query = (
+    writer = (
         add_month_key(stream, time_col, month_col)
         .writeStream.format("parquet")
         .partitionBy(month_col)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start(bronze_path)
     )
-    query.awaitTermination()
+    return start(writer, trigger_interval, bronze_path)

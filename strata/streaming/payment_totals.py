@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,6 +12,7 @@ from strata.sources.schemas import columns
 from strata.functions.salt import hash_bucket
 from strata.operators.merge import is_done, mark_done, upsert_by_key
 from strata.sources.readers import read_path
+from strata.streaming.trigger import start
 
 # Buckets of order ids the stored totals are partitioned by, so a batch
 # rewrites only the buckets its orders fall in.
@@ -26,14 +28,16 @@ def keep_payment_totals(
     totals_path: str,
     checkpoint: str,
     max_files_per_trigger: int = 8,
-) -> None:
-    """Fold every landed payment file into the stored totals, then stop.
+    trigger_interval: str | None = None,
+) -> StreamingQuery | None:
+    """Fold every payment file that lands into the stored totals.
 
     A streaming aggregation keeps each order's running count and sum in
     Spark's checkpointed state store; in update mode every batch emits the new
     totals of the orders it touched, which replace the stored ones. Each
     batch's upsert is staged under its batch id, so a batch replayed after a
-    stop rewrites the same rows and nothing is counted twice.
+    stop rewrites the same rows and nothing is counted twice. Without
+    ``trigger_interval`` the run stops once everything landed so far is in.
     """
     stream = (
         spark.readStream.schema(schema)
@@ -55,14 +59,8 @@ def keep_payment_totals(
         rows.unpersist()
         mark_done(spark, f"{stage}/_done")
 
-    query = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    writer = totals.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return start(writer, trigger_interval)
 
 
 def read_totals(spark: SparkSession, totals_path: str) -> DataFrame:

@@ -13,6 +13,7 @@ upsert of the touched date partitions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +24,7 @@ from strata.operators.merge import is_done, mark_done, null_safe_match, upsert_b
 from strata.operators.revenue import GOLD_KEYS, ORDER_TIME, customer_states
 from strata.sources.readers import read_path
 from strata.sources.writers import GOLD_ROWS_PER_FILE
+from strata.streaming.trigger import start
 
 # Stored streaming gold: the revenue plus the number of non-NULL payment
 # values behind it, so a group whose values are all NULL stays NULL.
@@ -76,13 +78,17 @@ def keep_gold_current(
     gold_path: str,
     checkpoint: str,
     max_files_per_trigger: int = 8,
-) -> None:
-    """Fold every landed order and payment file into stored gold, then stop.
+    trigger_interval: str | None = None,
+) -> StreamingQuery | None:
+    """Fold every order and payment file that lands into stored gold.
 
     ``customers`` is read whole and joined to the order stream for the state.
     A stopped run started again with the same ``checkpoint`` and ``gold_path``
     neither loses nor double-counts rows: the join state and progress are
     checkpointed, and each batch's upsert is staged under its batch id.
+    Without ``trigger_interval`` the run stops once everything landed so far
+    is in; with one it keeps running. At scale the join state holds every
+    row, so the RocksDB state store provider suits it.
     """
     states = customer_states(customers)
     orders = _stream(spark, orders_landing, orders_schema, max_files_per_trigger).select(
@@ -103,14 +109,8 @@ def keep_gold_current(
         batch.unpersist()
         mark_done(spark, f"{stage}/_done")
 
-    query = (
-        pairs.writeStream.outputMode("append")
-        .foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    writer = pairs.writeStream.outputMode("append").foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return start(writer, trigger_interval)
 
 
 def read_stream_gold(spark: SparkSession, gold_path: str) -> DataFrame:
