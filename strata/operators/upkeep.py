@@ -94,11 +94,13 @@ def zorder(
     Rows are range-partitioned on (partition value, Z-value) and sorted
     within each task, so every file holds a narrow Z range: files of one
     partition overlap little in any of ``columns`` and scans can skip them by
-    Parquet min/max statistics. Large partitions spread over many tasks.
+    Parquet min/max statistics. Large partitions spread over many tasks, and
+    at least the session's shuffle width of tasks share the writing.
     """
     z = zorder_value(df, columns, buckets)
     rows = df.count()
-    tasks = max(1, math.ceil(rows / max_rows_per_file))
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(width, math.ceil(rows / max_rows_per_file))
     clustered = (
         df.withColumn("_z", z)
         .repartitionByRange(tasks, F.col(partition_col).asc_nulls_first(), F.col("_z"))

@@ -61,6 +61,7 @@ def test_unknown_rule_is_rejected():
 
 
 def test_parse_is_strict(spark):
+    # Made-up purchase times, most deliberately malformed.
     values = [
         "2022-03-04 10:11:12", "2022/03/04 10:11:12", "2022-06-15", "2022-02-30 10:00:00",
         "2022-01-01 24:00:00", "2022-01-01 23:59:60", "2022-1-01 10:00:00", " 2022-01-01 10:00:00",
@@ -90,6 +91,7 @@ def _signed(u: int) -> int:
 
 
 def test_hash_is_xxh64_seed_42(spark):
+    # Made-up order ids.
     ids = ["5a849a7de9f28c7454729b67f2729d3d", "", "ação"]
     got = [r[0] for r in one_col(spark, ids).select(hash_key("v")).collect()]
     want = [_signed(xxhash.xxh64_intdigest(s.encode("utf-8"), seed=42)) for s in ids]
