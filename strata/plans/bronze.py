@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,16 +50,24 @@ def ingest(
     sources: Mapping[str, DataFrame],
     bronze_root: str,
     specs: Sequence[TableSpec] = MARKETPLACE,
+    concurrent_writes: int = 4,
 ) -> DataFrame:
     """Land every table of ``specs`` under ``bronze_root/<name>``.
 
-    Returns (table_name, row_count) with the row count of each stored table
-    read back.
+    Up to ``concurrent_writes`` tables are written at once (Spark runs jobs
+    submitted from several threads side by side), so small tables do not
+    leave the cluster idle. Returns (table_name, row_count) with the row
+    count of each stored table read back.
     """
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_writes)) as pool:
+        done = [
+            pool.submit(land, sources[spec.name], spec, f"{bronze_root}/{spec.name}") for spec in specs
+        ]
+        for d in done:
+            d.result()
     counts = []
     for spec in specs:
         path = f"{bronze_root}/{spec.name}"
-        land(sources[spec.name], spec, path)
         counts.append(
             read_bronze(spark, spec, path).agg(
                 F.lit(spec.name).alias("table_name"), F.count(F.lit(1)).alias("row_count")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,18 +38,25 @@ def curate_all(
     sources: Mapping[str, DataFrame],
     silver_root: str,
     specs: Sequence[TableSpec] = MARKETPLACE,
+    concurrent_writes: int = 4,
 ) -> DataFrame:
     """Curate and store every table of ``specs``.
 
-    All text rules are checked before the first write. Returns (table_name,
-    rows_in, rows_out).
+    All text rules are checked before the first write; up to
+    ``concurrent_writes`` tables are then written at once. Returns
+    (table_name, rows_in, rows_out).
     """
     for spec in specs:
         check_rules(spec.text_rules)
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_writes)) as pool:
+        futures = {
+            spec.name: pool.submit(store, spark, sources[spec.name], spec, silver_root) for spec in specs
+        }
+        stored_tables = {name: f.result() for name, f in futures.items()}
     reports = []
     for spec in specs:
         src = sources[spec.name]
-        stored = store(spark, src, spec, silver_root)
+        stored = stored_tables[spec.name]
         name = F.lit(spec.name).alias("table_name")
         rows_in = src.agg(name, F.count(F.lit(1)).alias("rows_in"))
         rows_out = stored.agg(name, F.count(F.lit(1)).alias("rows_out"))
