@@ -43,7 +43,7 @@ from strata.operators.revenue import (
     seller_month_revenue,
 )
 from strata.operators.quality import profile
-from strata.operators.upkeep import ZORDER_BUCKETS, cut_points, expired_files, zorder
+from strata.operators.upkeep import ZORDER_BUCKETS, cut_points, expired_files, file_layout, zorder
 from strata.plans import bronze, gold, silver
 from strata.plans.run import run_all
 from strata.plans.specs import SPECS
@@ -514,6 +514,26 @@ def clustered_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold.read_gold(spark, f"{folder}/clustered")
 
 
+def gold_file_layout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Files, rows and bytes per gold date folder, as first stored and after clustering.
+
+    Gold is built from the raw tables and stored one file per date, then
+    rewritten clustered by state and revenue as the publish step does. The
+    report has one row per (layout, order_date), layout ``stored`` or
+    ``clustered``, so the effect of the rewrite on file counts and sizes can be
+    read from the files themselves. Both layouts hold the same rows per date.
+    """
+    folder = fresh_folder(spark, "layout")
+    stored, clustered = f"{folder}/gold", f"{folder}/clustered"
+    gold.write_gold(daily_state_revenue(*_revenue_inputs(spark, source_dir)), stored)
+    zorder(gold.read_gold(spark, stored), clustered, "order_date", gold.CLUSTER_COLUMNS, GOLD_ROWS_PER_FILE)
+    reports = [
+        file_layout(gold.read_gold(spark, path), "order_date").select(F.lit(name).alias("layout"), "*")
+        for name, path in (("stored", stored), ("clustered", clustered))
+    ]
+    return reports[0].unionByName(reports[1])
+
+
 def expired_gold_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Inventory files retired longer than 168 hours before the listing time."""
     return expired_files(_src(spark, source_dir, "gold_files"), INVENTORY_LISTED_AT)

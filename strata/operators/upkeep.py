@@ -110,6 +110,35 @@ def zorder(
     write_path(clustered, path, [partition_col], max_rows_per_file, layout="keep")
 
 
+def file_layout(stored: DataFrame, partition_col: str) -> DataFrame:
+    """Files, rows and bytes per partition value of a stored Parquet table.
+
+    ``stored`` must read the table's files directly (a path or catalog scan,
+    optionally projected). Rows are counted per file from Spark's hidden
+    ``_metadata`` column, which reads no data columns; the per-file counts
+    are summed with a map-side partial step, so one row per file is shuffled
+    and then one row per partition value. Files without rows do not show.
+    Returns (``partition_col``, files, rows, bytes, smallest_file_bytes,
+    largest_file_bytes).
+    """
+    per_file = (
+        stored.select(
+            partition_col,
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_size").alias("_size"),
+        )
+        .groupBy(partition_col, "_file")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.max("_size").alias("_size"))
+    )
+    return per_file.groupBy(partition_col).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("_rows").alias("rows"),
+        F.sum("_size").alias("bytes"),
+        F.min("_size").alias("smallest_file_bytes"),
+        F.max("_size").alias("largest_file_bytes"),
+    )
+
+
 def expired_files(
     inventory: DataFrame,
     now: dt.datetime,

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import os
+from collections import Counter
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from strata.operators.upkeep import compact, cut_points, expired_files, zorder
+from strata import jobs
+from strata.operators.upkeep import compact, cut_points, expired_files, file_layout, zorder
 from strata.sources.readers import read_path
 from strata.sources.schemas import GOLD, GOLD_FILES
 from strata.sources.writers import write_path
@@ -80,3 +83,42 @@ def test_expiry_boundary_and_live_files(spark):
     inv = spark.createDataFrame(rows, GOLD_FILES)
     got = [r.path for r in expired_files(inv, now).collect()]
     assert got == ["c"]
+
+
+def listed_layout(path):
+    """(files, rows, bytes, smallest, largest) per partition folder (date text or
+    None), from the file system."""
+    sizes, rows = {}, Counter()
+    for f in files_in(path):
+        value = os.path.basename(os.path.dirname(f)).split("=", 1)[1]
+        value = None if value == "__HIVE_DEFAULT_PARTITION__" else value
+        sizes.setdefault(value, []).append(os.path.getsize(f))
+        rows[value] += pq.ParquetFile(f).metadata.num_rows
+    return {v: (len(s), rows[v], sum(s), min(s), max(s)) for v, s in sizes.items()}
+
+
+def test_file_layout_matches_the_files_on_disk(spark, folder):
+    df = sample_gold(spark, 300).unionByName(
+        spark.createDataFrame([(None, "SP", 1.0), (None, None, None)], GOLD)
+    )
+    write_path(df.repartition(6), f"{folder}/g", ["order_date"], max_rows_per_file=7, layout="keep")
+    got = {
+        (r.order_date.isoformat() if r.order_date else None): (
+            r.files, r.rows, r.bytes, r.smallest_file_bytes, r.largest_file_bytes
+        )
+        for r in file_layout(read_path(spark, f"{folder}/g", GOLD), "order_date").collect()
+    }
+    assert got == listed_layout(f"{folder}/g")
+    assert got[None][1] == 2
+
+
+def test_gold_file_layout_keeps_rows_per_date(spark, data_root):
+    report = jobs.gold_file_layout(spark, f"{data_root}/sf0.001").collect()
+    gold = jobs.daily_revenue(spark, f"{data_root}/sf0.001")
+    want = Counter(r.order_date for r in gold.select("order_date").collect())
+    for layout in ("stored", "clustered"):
+        rows = {r.order_date: r.rows for r in report if r.layout == layout}
+        assert rows == dict(want)
+    stored = [r for r in report if r.layout == "stored"]
+    assert all(r.files == 1 for r in stored)
+    assert all(r.smallest_file_bytes <= r.largest_file_bytes <= r.bytes for r in report)
