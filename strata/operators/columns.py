@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from strata.functions.time import day_of, month_of, parse_wallclock
 
+# Name of the purchase-month column that bronze and silver orders are stored by.
+MONTH_KEY = "order_month"
+
 
 def add_month_key(
-    df: DataFrame, time_col: str | None = None, name: str = "order_month"
+    df: DataFrame, time_col: str | None = None, name: str = MONTH_KEY
 ) -> DataFrame:
     """Append ``yyyy-MM`` of ``time_col`` as ``name``.
 

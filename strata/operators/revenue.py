@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import TEXT_RULES
+from strata.operators.columns import MONTH_KEY
 from strata.functions.time import (
     day_of,
     midnight,
@@ -44,12 +45,17 @@ def customer_states(customers: DataFrame) -> DataFrame:
 def orders_since(orders: DataFrame, since: dt.date | None) -> DataFrame:
     """Orders purchased at or after midnight of ``since`` (all when None).
 
-    A text bound on the raw column comes first so Parquet can skip row
-    groups; the strict parsed bound then decides. Malformed or NULL times
-    are dropped when a bound is given.
+    When the orders carry the stored purchase month (``order_month``, as
+    bronze and silver store them, one folder per month), a bound on it lets
+    Spark skip the folders of earlier months without opening them. A text
+    bound on the raw column follows so Parquet can skip row groups; the
+    strict parsed bound then decides. Malformed or NULL times are dropped
+    when a bound is given (their month is NULL too).
     """
     if since is None:
         return orders
+    if MONTH_KEY in orders.columns:
+        orders = orders.where(F.col(MONTH_KEY) >= F.lit(f"{since.year:04d}-{since.month:02d}"))
     return orders.where(wallclock_text_at_or_after(ORDER_TIME, since)).where(
         parse_wallclock(ORDER_TIME) >= midnight(since)
     )

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from strata.operators.columns import add_month_key
+from strata.operators.columns import MONTH_KEY, add_month_key
 from strata.plans.specs import MARKETPLACE, TableSpec
 from strata.sources.readers import read_path
 from strata.sources.schemas import SOURCES
 from strata.sources.writers import BRONZE_ROWS_PER_FILE, write_path
 
-MONTH_COLUMN = "order_month"
+MONTH_COLUMN = MONTH_KEY
 
 
 def bronze_schema(spec: TableSpec) -> StructType:

@@ -41,7 +41,7 @@ def run_all(
         mark_done(spark, f"{folder}/_bronze")
     if not is_done(spark, f"{folder}/_silver"):
         landed = {
-            s.name: bronze.read_bronze(spark, s, f"{bronze_root}/{s.name}").drop(bronze.MONTH_COLUMN)
+            s.name: bronze.read_bronze(spark, s, f"{bronze_root}/{s.name}")
             for s in specs
         }
         silver.curate_all(spark, landed, silver_root, specs).collect()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import check_rules
 from strata.operators.cleaning import dedup_by_key, standardize_text
+from strata.operators.columns import MONTH_KEY
 from strata.plans.specs import MARKETPLACE, TableSpec
 from strata.sources.readers import read_table
 from strata.sources.writers import SILVER_ROWS_PER_FILE, write_table
@@ -22,13 +23,20 @@ def curate(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 def store(spark: SparkSession, df: DataFrame, spec: TableSpec, silver_root: str) -> DataFrame:
     """Curate ``df`` and store it as catalog table ``<name>_clean`` at
-    ``silver_root/<name>_clean``; returns the stored table read by name."""
+    ``silver_root/<name>_clean``; returns the stored table read by name.
+
+    A table landed by month (its spec names a month column and ``df`` still
+    carries bronze's ``order_month``) keeps one folder per month in silver,
+    so jobs reading recent orders skip the folders of earlier months.
+    """
+    by_month = [MONTH_KEY] if spec.month_of and MONTH_KEY in df.columns else []
     write_table(
         spark,
         curate(df, spec),
         spec.silver_name,
         f"{silver_root}/{spec.silver_name}",
         SILVER_ROWS_PER_FILE,
+        by_month,
     )
     return read_table(spark, spec.silver_name)
 

@@ -88,18 +88,26 @@ def write_table(
     name: str,
     path: str,
     max_rows_per_file: int | None = None,
+    partition_by: Sequence[str] = (),
 ) -> None:
     """Store ``df`` as the catalog table ``name`` whose files live at ``path``.
 
     The name and the path point to the same files, so readers may use either.
+    ``partition_by`` stores one folder per value; adaptive execution then
+    splits a hot value over several writer tasks and merges small ones.
     """
     refuse_overlap(df, path)
     name = qualified(spark, name)
     if spark.catalog.tableExists(name):
         log.info("replacing catalog table %s", name)
+    cols = list(partition_by)
+    if cols:
+        df = df.hint("rebalance", *cols)
     writer = df.write.mode("overwrite").format("parquet").option("path", path)
     if max_rows_per_file:
         writer = writer.option("maxRecordsPerFile", max_rows_per_file)
+    if cols:
+        writer = writer.partitionBy(*cols)
     writer.saveAsTable(name)
 
 

@@ -6,7 +6,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from strata.operators.revenue import daily_state_revenue, monthly_state_revenue
+from strata.operators.columns import add_month_key
+from strata.operators.revenue import daily_state_revenue, monthly_state_revenue, orders_since
+from strata.sources.readers import read_path
+from strata.sources.writers import write_path
+from tests.helpers import plan_text
 
 ORDERS = "order_id string, customer_id string, order_purchase_timestamp string"
 CUSTOMERS = "customer_id string, customer_state string"
@@ -101,3 +105,22 @@ def test_month_grain_columns(spark):
     )
     assert df.columns == ["order_month", "customer_state", "monthly_revenue"]
     assert {(r[0], r[1]): r[2] for r in df.collect()} == {("2018-01", "SP"): 250.0, ("2018-01", "RJ"): 200.0}
+
+
+def test_month_folders_are_pruned_and_rows_unchanged(spark, folder):
+    orders = spark.createDataFrame(
+        BASE_ORDERS + [
+            ("o4", "c2", "2018-01-31 23:59:59"),
+            ("o5", "c2", "2018-02-01 00:00:00"),
+            ("o6", "c1", "2018-1-02 09:00:00"),  # malformed
+            ("o7", "c1", None),
+        ],
+        ORDERS,
+    )
+    write_path(add_month_key(orders, "order_purchase_timestamp"), f"{folder}/o", ["order_month"])
+    stored = read_path(spark, f"{folder}/o")
+    since = dt.date(2018, 1, 31)
+    recent = orders_since(stored, since)
+    assert "(order_month" in plan_text(recent).split("PartitionFilters:")[1].split("\n")[0]
+    assert sorted(r.order_id for r in recent.collect()) == ["o4", "o5"]
+    assert sorted(r.order_id for r in orders_since(orders, since).collect()) == ["o4", "o5"]
