@@ -17,8 +17,15 @@ from strata.sources.writers import SILVER_ROWS_PER_FILE, write_table
 
 
 def curate(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Dedup on the spec's keys (any one raw row survives), then apply its text rules."""
-    return standardize_text(dedup_by_key(df, spec.dedup_keys), spec.text_rules)
+    """Dedup on the spec's keys, then apply its text rules.
+
+    Any one raw row of a key survives, except that a row whose
+    ``prefer_present`` columns are all set wins over one missing them: a
+    customer listed once with and once without a state keeps the state, as
+    the gold revenue lookup over the raw rows does.
+    """
+    prefer = [F.col(c).isNull() for c in spec.prefer_present] or None
+    return standardize_text(dedup_by_key(df, spec.dedup_keys, prefer), spec.text_rules)
 
 
 def store(spark: SparkSession, df: DataFrame, spec: TableSpec, silver_root: str) -> DataFrame:

@@ -13,6 +13,9 @@ class TableSpec:
 
     ``month_of``: time column whose ``yyyy-MM`` partitions the bronze table.
     ``dedup_keys``: silver keeps one row per key (empty: no deduplication).
+    ``prefer_present``: when deduplicating, a key keeps one of its rows where
+    these columns are not NULL if it has one, the first column deciding first
+    (any one row otherwise).
     ``text_rules``: column to rule name, applied after deduplication.
     ``profile_keys`` and ``time_columns`` describe the raw table for profiling.
     """
@@ -20,6 +23,7 @@ class TableSpec:
     name: str
     month_of: str | None = None
     dedup_keys: tuple[str, ...] = ()
+    prefer_present: tuple[str, ...] = ()
     text_rules: dict[str, str] = field(default_factory=dict)
     profile_keys: tuple[str, ...] = ()
     time_columns: tuple[str, ...] = ()
@@ -53,6 +57,7 @@ MARKETPLACE: tuple[TableSpec, ...] = (
     TableSpec(
         "shoppers",
         dedup_keys=("customer_id",),
+        prefer_present=("customer_state",),
         text_rules={"customer_city": "title", "customer_state": "upper"},
         profile_keys=("customer_id",),
     ),
@@ -75,6 +80,7 @@ MARKETPLACE: tuple[TableSpec, ...] = (
     TableSpec(
         "merchants",
         dedup_keys=("seller_id",),
+        prefer_present=("seller_state",),
         text_rules={"seller_city": "title", "seller_state": "upper"},
         profile_keys=("seller_id",),
     ),

@@ -68,3 +68,12 @@ def test_marketplace_specs_cover_eight_tables():
         "category_names", "geo_points",
     }
     assert SPECS["purchases"].month_of == "order_purchase_timestamp"
+
+
+def test_stated_row_survives_over_one_without_state(spark):
+    rows = [("c1", "recife", None), ("c1", "recife", " pe"), ("c2", None, None), ("c3", "natal", "rn")]
+    spec = SPECS["shoppers"]
+    for parts in (1, 3):
+        df = spark.createDataFrame(rows * 2, CUSTOMERS).repartition(parts)
+        got = {r.customer_id: r.customer_state for r in curate(df, spec).collect()}
+        assert got == {"c1": "PE", "c2": None, "c3": "RN"}
