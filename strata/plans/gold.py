@@ -218,6 +218,11 @@ def late_arrivals(orders: DataFrame, payments: DataFrame, cut: dt.datetime) -> D
     the cut; late_payments counts payment rows landed after the cut whose
     order's earliest purchase date is before M. Dates without late rows and
     NULL dates are left out.
+
+    Only orders that have late payments are grouped for their earliest date
+    (a semi join on the late payments' ids, which adaptive execution
+    broadcasts when they are few), so the order history is scanned but not
+    shuffled whole.
     """
     bound = wallclock_literal(cut)
     dated = orders.select("order_id", "loaded_at", day_of(parse_wallclock(ORDER_TIME)).alias("order_date"))
@@ -232,11 +237,15 @@ def late_arrivals(orders: DataFrame, payments: DataFrame, cut: dt.datetime) -> D
         .groupBy("order_date")
         .agg(F.count(F.lit(1)).alias("late_orders"))
     )
-    first_dates = dated.groupBy("order_id").agg(F.min("order_date").alias("order_date")).where(before)
+    late_ids = payments.where(F.col("loaded_at") > bound).select("order_id")
+    first_dates = (
+        dated.join(late_ids.distinct(), ["order_id"], "left_semi")
+        .groupBy("order_id")
+        .agg(F.min("order_date").alias("order_date"))
+        .where(before)
+    )
     late_payments = (
-        payments.where(F.col("loaded_at") > bound)
-        .select("order_id")
-        .join(first_dates, ["order_id"])
+        late_ids.join(first_dates, ["order_id"])
         .groupBy("order_date")
         .agg(F.count(F.lit(1)).alias("late_payments"))
     )
