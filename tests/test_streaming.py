@@ -71,6 +71,26 @@ def test_payment_totals_stream(spark, folder):
     assert got == {"a": (2, 15.0), "b": (1, None), "c": (1, 7.0), "x": (1, 1.0), "zz": (1, 9.0)}
 
 
+def test_payment_totals_folded_into_snapshots(spark, folder):
+    src = payments(spark).unionByName(payments(spark).where("order_id = 'a'"))
+    want = {"a": (4, 30.0), "b": (1, None), "c": (1, 7.0), "x": (1, 1.0), "zz": (1, 9.0)}
+    for fold_every in (1, 2):
+        base = f"{folder}/every-{fold_every}"
+        for _ in land_in_waves(src, f"{base}/landing", CUTS):
+            keep_payment_totals(spark, f"{base}/landing", PAYMENTS, f"{base}/totals", f"{base}/ck", 1,
+                                fold_every=fold_every)
+        keep_payment_totals(spark, f"{base}/landing", PAYMENTS, f"{base}/totals", f"{base}/ck", 1,
+                            fold_every=fold_every)
+        got = {r[0]: (r[1], r[2]) for r in read_totals(spark, f"{base}/totals").collect()}
+        assert got == want
+    folds = [r.upto for r in spark.read.parquet(f"{folder}/every-1/totals/_snapshots").collect()]
+    assert sorted(folds) == list(range(len(folds))) and len(folds) >= 3
+
+
+def test_nothing_stored_reads_as_no_totals(spark, folder):
+    assert read_totals(spark, f"{folder}/none").count() == 0
+
+
 def test_revenue_stream_equals_batch_with_late_rows(spark, folder):
     o, p = orders(spark), payments(spark)
     customers = spark.createDataFrame(
