@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.time import wallclock_literal
+from strata.operators.joins import broadcast_if_small
+from strata.operators.merge import null_safe_match
 from strata.sources.writers import write_path
 
 # Retention of retired files before they may be deleted, as the pipeline fixes it.
@@ -26,8 +28,42 @@ ZORDER_BUCKETS = 16
 
 def compact(df: DataFrame, path: str, partition_col: str, max_rows_per_file: int) -> None:
     """Rewrite ``df`` to ``path`` with one file per partition value, split only
-    where a value holds more than ``max_rows_per_file`` rows."""
-    write_path(df, path, [partition_col], max_rows_per_file, layout="cluster")
+    where a value holds more than ``max_rows_per_file`` rows.
+
+    Rows are counted per partition value once (one row per folder, stored
+    through the session's checkpoint folder and broadcast behind a size
+    check). A value with n rows gets ceil(n / ``max_rows_per_file``) slots,
+    and each row a slot by a hash of the whole row; the rows are then
+    range-partitioned on (value, slot), which never splits a slot between
+    tasks. An ordinary value is written whole by one task, into one file; a
+    hot value holding much of the table is written by many tasks in parallel.
+    """
+    if max_rows_per_file < 1:
+        raise ValueError("max_rows_per_file must be positive")
+    cap = F.lit(max_rows_per_file)
+    counts = (
+        df.groupBy(partition_col)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_slots", F.ceil(F.col("_n") / cap).cast("long"))
+        .checkpoint()
+    )
+    totals = counts.agg(F.sum("_n").alias("rows"), F.sum("_slots").alias("slots")).first()
+    if not totals["rows"]:
+        write_path(df, path, [partition_col], max_rows_per_file, layout="keep")
+        return
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(totals["slots"], max(width, math.ceil(totals["rows"] / max_rows_per_file)))
+    lookup, _ = broadcast_if_small(counts.select(partition_col, "_slots"))
+    rows, per_value, cond = null_safe_match(df, lookup, [partition_col])
+    row_hash = F.xxhash64(*[F.col(f"l.`{c}`") for c in df.columns])
+    slotted = rows.join(per_value, cond, "inner").select(
+        *[F.col(f"l.`{c}`") for c in df.columns],
+        F.pmod(row_hash, F.col("r._slots")).alias("_slot"),
+    )
+    placed = slotted.repartitionByRange(
+        max(1, tasks), F.col(partition_col).asc_nulls_first(), F.col("_slot")
+    ).drop("_slot")
+    write_path(placed, path, [partition_col], max_rows_per_file, layout="keep")
 
 
 def cut_points(df: DataFrame, column: str, buckets: int = ZORDER_BUCKETS, accuracy: int = 10_000) -> list:

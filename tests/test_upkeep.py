@@ -122,3 +122,25 @@ def test_gold_file_layout_keeps_rows_per_date(spark, data_root):
     stored = [r for r in report if r.layout == "stored"]
     assert all(r.files == 1 for r in stored)
     assert all(r.smallest_file_bytes <= r.largest_file_bytes <= r.bytes for r in report)
+
+
+def test_compact_spreads_a_hot_date_over_tasks(spark, folder):
+    hot = spark.range(1000).select(
+        F.lit("2021-02-01").cast("date").alias("order_date"),
+        F.concat(F.lit("S"), F.col("id").cast("string")).alias("customer_state"),
+        F.col("id").cast("double").alias("daily_revenue"),
+    )
+    df = sample_gold(spark, 50).unionByName(hot).unionByName(
+        spark.createDataFrame([(None, "SP", 1.0), (None, "RJ", None)], GOLD)
+    )
+    write_path(df.repartition(7), f"{folder}/small", ["order_date"], max_rows_per_file=2, layout="keep")
+    compact(read_path(spark, f"{folder}/small", GOLD), f"{folder}/big", "order_date", 100)
+    assert spark_rows(read_path(spark, f"{folder}/big", GOLD)) == spark_rows(df)
+    layout = listed_layout(f"{folder}/big")
+    for value, (files, rows, _, _, _) in layout.items():
+        if value != "2021-02-01":
+            assert files == 1
+    hot_files = files_in(f"{folder}/big/order_date=2021-02-01")
+    assert all(pq.ParquetFile(f).metadata.num_rows <= 100 for f in hot_files)
+    tasks = {os.path.basename(f).split("-")[1] for f in hot_files}
+    assert len(tasks) >= 5
