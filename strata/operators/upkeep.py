@@ -34,9 +34,10 @@ def compact(df: DataFrame, path: str, partition_col: str, max_rows_per_file: int
     through the session's checkpoint folder and broadcast behind a size
     check). A value with n rows gets ceil(n / ``max_rows_per_file``) slots,
     and each row a slot by a hash of the whole row; the rows are then
-    range-partitioned on (value, slot), which never splits a slot between
-    tasks. An ordinary value is written whole by one task, into one file; a
-    hot value holding much of the table is written by many tasks in parallel.
+    hash-partitioned on (value, slot), which never splits a slot between
+    tasks and needs no sampling pass. An ordinary value is written whole by
+    one task, into one file; a hot value holding much of the table has its
+    slots spread over many tasks, which write it in parallel.
     """
     if max_rows_per_file < 1:
         raise ValueError("max_rows_per_file must be positive")
@@ -60,9 +61,7 @@ def compact(df: DataFrame, path: str, partition_col: str, max_rows_per_file: int
         *[F.col(f"l.`{c}`") for c in df.columns],
         F.pmod(row_hash, F.col("r._slots")).alias("_slot"),
     )
-    placed = slotted.repartitionByRange(
-        max(1, tasks), F.col(partition_col).asc_nulls_first(), F.col("_slot")
-    ).drop("_slot")
+    placed = slotted.repartition(max(1, tasks), partition_col, "_slot").drop("_slot")
     write_path(placed, path, [partition_col], max_rows_per_file, layout="keep")
 
 
