@@ -132,6 +132,7 @@ def upsert_by_key(
     schema: StructType,
     staging_path: str,
     max_rows_per_file: int | None = None,
+    layout: str = "rebalance",
 ) -> None:
     """Upsert ``source`` into the table at ``target_path``, replayably.
 
@@ -149,6 +150,11 @@ def upsert_by_key(
     prune the target scan; the merged rows of those partitions are staged and
     marked complete; finally they replace the touched partitions of the
     target with a dynamic partition overwrite.
+
+    ``layout`` is how rows reach the writer tasks (see ``write_path``): the
+    default lets adaptive execution split a hot partition over several tasks;
+    ``"cluster"`` writes each partition whole from one task, one file per
+    partition, for tables whose partitions are known to stay small.
     """
     if partition_col not in keys:
         raise ValueError("the partition column must be one of the merge keys")
@@ -166,7 +172,7 @@ def upsert_by_key(
             merged = source
         else:
             merged = merge_rows(target, source, keys, partition_col, touched)
-        write_path(merged, rows_path, [partition_col], max_rows_per_file, layout="cluster")
+        write_path(merged, rows_path, [partition_col], max_rows_per_file, layout=layout)
         mark_done(spark, staged_mark)
     staged = read_path(spark, rows_path, schema)
-    write_path(staged, target_path, [partition_col], max_rows_per_file, dynamic=True, layout="cluster")
+    write_path(staged, target_path, [partition_col], max_rows_per_file, dynamic=True, layout=layout)

@@ -86,6 +86,7 @@ def refresh_gold(
         since = None if mark is None else mark - dt.timedelta(days=lookback_days)
         return daily_state_revenue(orders, customers, payments, since, states)
 
+    # A gold date holds at most one row per state, so each date is written whole.
     upsert_by_key(
         spark,
         path,
@@ -95,6 +96,7 @@ def refresh_gold(
         GOLD,
         f"{run_folder}/stage",
         GOLD_ROWS_PER_FILE,
+        layout="cluster",
     )
     mark_done(spark, done)
 

@@ -65,7 +65,9 @@ def add_batch(spark: SparkSession, gold_path: str, pairs: DataFrame, stage: str)
             F.col("n").cast("long").alias("paid_values"),
         )
 
-    upsert_by_key(spark, gold_path, merged, GOLD_KEYS, "order_date", STREAM_GOLD, stage, GOLD_ROWS_PER_FILE)
+    # A gold date holds at most one row per state, so each date is written whole.
+    upsert_by_key(spark, gold_path, merged, GOLD_KEYS, "order_date", STREAM_GOLD, stage, GOLD_ROWS_PER_FILE,
+                  layout="cluster")
 
 
 def keep_gold_current(
