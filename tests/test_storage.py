@@ -88,3 +88,26 @@ def test_csv_round_trip_keeps_values(spark, folder):
     back = read_csv(spark, path, schema)
     assert sorted(back.collect(), key=lambda r: r[0]) == sorted(df.collect(), key=lambda r: r[0])
     assert back.columns == schema.fieldNames()
+
+
+def test_silver_orders_from_bronze_keep_month_folders(spark, folder):
+    from strata.plans import bronze, silver
+    from strata.plans.specs import SPECS
+    from strata.sources.schemas import PURCHASES
+
+    spec = SPECS["purchases"]
+    # Made-up orders: one malformed purchase time lands in the NULL month.
+    rows = [
+        ("o1", "c1", " Delivered", "2021-01-10 10:00:00", None, None, None, "2021-01-20 00:00:00", None),
+        ("o2", "c2", "shipped", "2021-02-11 00:00:00", None, None, None, "2021-02-20 00:00:00", None),
+        ("o3", "c2", "shipped", "2021-2-11 00:00:00", None, None, None, "2021-02-20 00:00:00", None),
+    ]
+    raw = spark.createDataFrame(rows, PURCHASES).withColumn("loaded_at", F.lit("2021-03-01 00:00:00").cast("timestamp_ntz"))
+    bronze.land(raw, spec, f"{folder}/bronze")
+    stored = silver.store(spark, bronze.read_bronze(spark, spec, f"{folder}/bronze"), spec, f"{folder}/silver")
+    months = sorted(os.path.basename(p) for p in glob.glob(f"{folder}/silver/purchases_clean/order_month=*"))
+    assert months == ["order_month=2021-01", "order_month=2021-02", "order_month=__HIVE_DEFAULT_PARTITION__"]
+    got = {r.order_id: (r.order_status, r.order_month) for r in stored.collect()}
+    assert got == {"o1": ("delivered", "2021-01"), "o2": ("shipped", "2021-02"), "o3": ("shipped", None)}
+    plain = silver.store(spark, raw, spec, f"{folder}/silver_raw")
+    assert "order_month" not in plain.columns
