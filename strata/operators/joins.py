@@ -190,7 +190,9 @@ def salted_join(
     ``spread_by`` when given, else a seeded uniform draw. Dimension rows of
     hot keys are replicated once per bucket; every other row keeps one salt.
     Hot keys are those with at least ``hot_share`` of the fact rows, a set of
-    at most ``1 / hot_share`` keys that is broadcast to flag them. Each hot
+    at most ``1 / hot_share`` keys; it is found once, stored through the
+    checkpoint folder (so both sides use it without counting the fact
+    again) and broadcast to flag them. Each hot
     key's buckets carry salt labels chosen to land in distinct partitions, so
     its rows are processed by ``buckets`` different tasks. ``hot_share=None``
     salts every key with labels 0 to ``buckets - 1`` instead. Both sides are
@@ -218,7 +220,8 @@ def salted_join(
         fact_s = fact.withColumn(salt, draw)
         dim_s = replicate_over_salts(dim, buckets, salt).withColumn(salt, F.col(salt).cast("int"))
     else:
-        labels = F.broadcast(_spread_labels(hot_keys(fact, key, hot_share), key, buckets, n))
+        labels = _spread_labels(hot_keys(fact, key, hot_share), key, buckets, n).checkpoint()
+        labels = F.broadcast(labels)
         pick = F.element_at(F.col("_labels"), F.pmod(draw, F.size("_labels")) + 1)
         fact_s = (
             fact.join(labels, [key], "left")
