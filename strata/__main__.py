@@ -6,6 +6,9 @@ Commands:
   daily SOURCE_DIR OUT                    daily revenue per state, written to OUT
   refresh SOURCE_DIR GOLD RUN_FOLDER [--lookback-days N]
                                           one incremental refresh of stored gold
+  repair SOURCE_DIR GOLD RUN_FOLDER --after T --until T
+                                          recompute every date that rows landed
+                                          in (after, until] touch, however old
 """
 
 from __future__ import annotations
@@ -39,6 +42,12 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("gold")
     refresh.add_argument("run_folder")
     refresh.add_argument("--lookback-days", type=int, default=0)
+    repair = sub.add_parser("repair")
+    repair.add_argument("source_dir")
+    repair.add_argument("gold")
+    repair.add_argument("run_folder")
+    repair.add_argument("--after", required=True, help="previous landing cut, yyyy-MM-dd HH:mm:ss")
+    repair.add_argument("--until", required=True, help="this landing cut, yyyy-MM-dd HH:mm:ss")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"strata-{args.command}").getOrCreate()
@@ -52,6 +61,10 @@ def main(argv: list[str] | None = None) -> None:
         print(run_all(spark, args.source_dir, folder, now))
     elif args.command == "daily":
         write_path(daily_state_revenue(raw("purchases"), raw("shoppers"), raw("payments")), args.out)
+    elif args.command == "repair":
+        gold.refresh_touched(spark, args.gold, raw("purchases"), raw("shoppers"), raw("payments"),
+                             dt.datetime.fromisoformat(args.after), dt.datetime.fromisoformat(args.until),
+                             args.run_folder)
     else:
         gold.refresh_gold(spark, args.gold, raw("purchases"), raw("shoppers"), raw("payments"),
                           args.run_folder, args.lookback_days)

@@ -155,6 +155,75 @@ def replay_refreshes(
         )
 
 
+def touched_dates(
+    orders: DataFrame, payments: DataFrame, after: dt.datetime, until: dt.datetime
+) -> DataFrame:
+    """Purchase dates (NULL for malformed times) whose revenue the rows landed
+    in (``after``, ``until``] change: the dates of the orders landed then, and
+    the dates of every order row (landed by ``until``) of the payments landed
+    then. One row per date; at most one per calendar day, so it is small.
+    """
+    lo, hi = wallclock_literal(after), wallclock_literal(until)
+    window = (F.col("loaded_at") > lo) & (F.col("loaded_at") <= hi)
+    dated = orders.where(F.col("loaded_at") <= hi).select(
+        "order_id", "loaded_at", day_of(parse_wallclock(ORDER_TIME)).alias("order_date")
+    )
+    late_ids = payments.where(window).select("order_id")
+    from_orders = dated.where(window).select("order_date")
+    from_payments = dated.join(late_ids, ["order_id"], "left_semi").select("order_date")
+    return from_orders.unionByName(from_payments).distinct()
+
+
+def refresh_touched(
+    spark: SparkSession,
+    path: str,
+    orders: DataFrame,
+    customers: DataFrame,
+    payments: DataFrame,
+    after: dt.datetime | None,
+    until: dt.datetime,
+    run_folder: str,
+    states: DataFrame | None = None,
+) -> None:
+    """Bring gold at ``path``, exact for rows landed by ``after``, to exact for
+    rows landed by ``until``.
+
+    Unlike ``refresh_gold``, which recomputes from the latest stored date, this
+    recomputes every purchase date that a row landed in (``after``,
+    ``until``] touches, however old: a late payment or a re-sent order
+    repairs its own date. Each touched date is recomputed whole from all of
+    its orders landed by ``until`` and all of their payments (a semi join on
+    the few touched dates, then on their order ids), and upserted by (date,
+    state); other dates are not read or rewritten. ``after=None`` (or a
+    missing table) builds gold from everything landed by ``until``. Run
+    folders make a stopped refresh repeatable, as in ``refresh_gold``.
+    """
+    done = f"{run_folder}/_done"
+    if is_done(spark, done):
+        return
+    hi = wallclock_literal(until)
+    landed_orders = orders.where(F.col("loaded_at") <= hi)
+    landed_payments = payments.where(F.col("loaded_at") <= hi)
+
+    def recompute(current: DataFrame | None) -> DataFrame:
+        if current is None or after is None:
+            return daily_state_revenue(landed_orders, customers, landed_payments, states=states)
+        # Stored once: both the order and the payment side are cut by it.
+        dates = touched_dates(orders, payments, after, until).checkpoint()
+        dated = landed_orders.withColumn("_date", day_of(parse_wallclock(ORDER_TIME)))
+        left, right, cond = null_safe_match(dated, dates.withColumnRenamed("order_date", "_date"), ["_date"])
+        chosen = left.join(right, cond, "left_semi").drop("_date")
+        paid = landed_payments.join(chosen.select("order_id"), ["order_id"], "left_semi")
+        return daily_state_revenue(chosen, customers, paid, states=states)
+
+    # A gold date holds at most one row per state, so each date is written whole.
+    upsert_by_key(
+        spark, path, recompute, GOLD_KEYS, "order_date", GOLD, f"{run_folder}/stage",
+        GOLD_ROWS_PER_FILE, layout="cluster",
+    )
+    mark_done(spark, done)
+
+
 def publish(
     spark: SparkSession,
     orders: DataFrame,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
 from strata.operators.revenue import daily_state_revenue
 from strata.plans import gold
@@ -166,3 +167,42 @@ def test_late_arrivals(spark):
     o, _, p = frames(spark, orders=orders, payments=payments)
     got = {r[0]: (r[1], r[2]) for r in gold.late_arrivals(o, p, t(2023, 6, 30, 12)).collect()}
     assert got == {dt.date(2023, 6, 1): (0, 2), dt.date(2023, 6, 2): (1, 0)}
+
+
+def test_touched_refresh_repairs_old_dates_exactly(spark, folder):
+    t1, t2 = dt.datetime(2018, 3, 1), dt.datetime(2018, 4, 1)
+    orders = ORDER_ROWS + [
+        ("o1", "c1", "2018-01-01 10:00:00", t1),  # re-sent order row: counts again
+        ("o6", "c2", "2018-02-10 08:00:00", t1),  # new date
+        ("o7", "c2", "2018-2-10 08:00:00", t1),  # malformed time: NULL date
+        ("o8", "c1", "2018-03-01 08:00:00", t2),  # lands after the second cut
+    ]
+    payments = PAYMENT_ROWS + [
+        ("o3", 7.0, t1),  # late payment for an old date
+        ("o6", None, t1),
+        ("o7", 3.0, t1),
+        ("o8", 4.0, t2),
+        ("o2", 1.0, t2),
+    ]
+    o, c, p = frames(spark, orders=orders, payments=payments)
+    path = f"{folder}/gold"
+    gold.refresh_touched(spark, path, o, c, p, None, T0, f"{folder}/r0")
+    untouched = sorted(glob.glob(f"{path}/order_date=2018-01-01/*.parquet"))
+    gold.refresh_touched(spark, path, o, c, p, T0, t1, f"{folder}/r1")
+    assert sorted(glob.glob(f"{path}/order_date=2018-01-01/*.parquet")) != untouched
+    after_t1 = sorted(glob.glob(f"{path}/order_date=2018-01-02/*.parquet"))
+    landed = o.where(o.loaded_at <= t1), p.where(p.loaded_at <= t1)
+    assert stored(spark, path) == {
+        (r[0], r[1]): r[2] for r in daily_state_revenue(landed[0], c, landed[1]).collect()
+    }
+    gold.refresh_touched(spark, path, o, c, p, t1, t2, f"{folder}/r2")
+    assert sorted(glob.glob(f"{path}/order_date=2018-01-02/*.parquet")) == after_t1
+    assert stored(spark, path) == {(r[0], r[1]): r[2] for r in daily_state_revenue(o, c, p).collect()}
+
+
+def test_touched_dates_of_a_window(spark):
+    orders = ORDER_ROWS + [("o9", "c1", "junk", dt.datetime(2018, 2, 1))]
+    payments = PAYMENT_ROWS + [("o2", 1.0, dt.datetime(2018, 2, 1)), ("zz", 1.0, dt.datetime(2018, 2, 1))]
+    o, _, p = frames(spark, orders=orders, payments=payments)
+    got = {r[0] for r in gold.touched_dates(o, p, T0, dt.datetime(2018, 3, 1)).collect()}
+    assert got == {D1, None}
