@@ -35,7 +35,7 @@ def revenue(spark, orders=BASE_ORDERS, customers=BASE_CUSTOMERS, payments=BASE_P
     return {(r.order_date, r.customer_state): r.daily_revenue for r in df.collect()}
 
 
-def test_reference_example(spark):
+def test_worked_example(spark):
     assert revenue(spark) == {(D1, "SP"): 100.0, (D1, "RJ"): 200.0, (D2, "SP"): 150.0}
 
 
