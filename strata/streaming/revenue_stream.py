@@ -22,8 +22,10 @@ from strata.sources.schemas import columns
 from strata.functions.time import day_of, parse_wallclock
 from strata.operators.merge import is_done, mark_done, null_safe_match, upsert_by_key
 from strata.operators.revenue import GOLD_KEYS, ORDER_TIME, customer_states
+from strata.operators.joins import broadcast_if_small
 from strata.sources.readers import read_path
-from strata.sources.writers import GOLD_ROWS_PER_FILE
+from strata.sources.workspace import fresh_folder
+from strata.sources.writers import GOLD_ROWS_PER_FILE, write_path
 from strata.streaming.trigger import start
 
 # Stored streaming gold: the revenue plus the number of non-NULL payment
@@ -32,6 +34,9 @@ STREAM_GOLD = columns(
     "order_date date, customer_state string, daily_revenue double, paid_values bigint"
 )
 
+# Stored customer-state lookup of a run.
+STATES = columns("customer_id string, customer_state string")
+
 
 def _stream(spark: SparkSession, landing_dir: str, schema: StructType, max_files: int) -> DataFrame:
     return (
@@ -84,7 +89,8 @@ def keep_gold_current(
 ) -> StreamingQuery | None:
     """Fold every order and payment file that lands into stored gold.
 
-    ``customers`` is read whole and joined to the order stream for the state.
+    ``customers`` is read whole once per run into a state lookup, which every
+    micro-batch joins to its orders.
     A stopped run started again with the same ``checkpoint`` and ``gold_path``
     neither loses nor double-counts rows: the join state and progress are
     checkpointed, and each batch's upsert is staged under its batch id.
@@ -92,7 +98,12 @@ def keep_gold_current(
     is in; with one it keeps running. At scale the join state holds every
     row, so the RocksDB state store provider suits it.
     """
-    states = customer_states(customers)
+    # Built once per run and stored, since a static join side is evaluated
+    # again in every micro-batch; broadcast to the batches when its measured
+    # size allows, otherwise joined by shuffle.
+    states_path = f"{fresh_folder(spark, 'customer_states')}/states"
+    write_path(customer_states(customers), states_path)
+    states, _ = broadcast_if_small(read_path(spark, states_path, STATES))
     orders = _stream(spark, orders_landing, orders_schema, max_files_per_trigger).select(
         "order_id", "customer_id", day_of(parse_wallclock(ORDER_TIME)).alias("order_date")
     )
