@@ -94,25 +94,41 @@ def _orderable(df: DataFrame, column: str) -> Column:
     return c.cast("double")
 
 
-def zorder_value(df: DataFrame, columns: Sequence[str], buckets: int = ZORDER_BUCKETS) -> Column:
-    """Interleave the range-bucket bits of ``columns`` into one bigint.
+def _bucket_bits(key: Column, cuts: list, bits: int, slot: int, width: int) -> Column:
+    """The range bucket of ``key`` among ``cuts`` (NULL first, as bucket 0),
+    its ``bits`` low bits spread to positions ``slot``, ``slot + width``, ..."""
+    arr = F.array(*[F.lit(float(v)) for v in cuts]) if cuts else F.array().cast("array<double>")
+    bucket = F.coalesce(F.size(F.filter(arr, lambda x: x < key.cast("double"))), F.lit(0))
+    z: Column = F.lit(0).cast("long")
+    for b in range(bits):
+        bit = F.getbit(bucket.cast("long"), F.lit(b)).cast("long")
+        z = z + F.shiftleft(bit, b * width + slot)
+    return z
+
 
-    Each column maps to a bucket 0 to ``buckets - 1`` by counting the cut
-    points below its value (NULL sorts first, as bucket 0); bits are then
-    interleaved so rows close in every column get close values.
+def zorder_plan(
+    df: DataFrame, columns: Sequence[str], buckets: int = ZORDER_BUCKETS, accuracy: int = 10_000
+) -> tuple[Column, int]:
+    """The interleaved Z-value of ``columns`` as one bigint, and the row count.
+
+    Each column maps to a bucket 0 to ``buckets - 1`` by counting the
+    approximate quantile cut points below its value (NULL sorts first, as
+    bucket 0); bits are then interleaved so rows close in every column get
+    close values. The cut points of all columns and the row count come from
+    one aggregation over ``df``.
     """
     bits = max(1, math.ceil(math.log2(buckets)))
+    probs = [b / buckets for b in range(1, buckets)]
+    keys = [_orderable(df, name) for name in columns]
+    row = df.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.percentile_approx(k, probs, accuracy).alias(f"_q{i}") for i, k in enumerate(keys)],
+    ).first()
     z: Column = F.lit(0).cast("long")
-    k = len(columns)
-    for i, name in enumerate(columns):
-        key = _orderable(df, name)
-        cuts = [v for v in cut_points(df.select(key.alias("_v")), "_v", buckets) if v is not None]
-        arr = F.array(*[F.lit(float(v)) for v in cuts]) if cuts else F.array().cast("array<double>")
-        bucket = F.coalesce(F.size(F.filter(arr, lambda x: x < key.cast("double"))), F.lit(0))
-        for b in range(bits):
-            bit = F.getbit(bucket.cast("long"), F.lit(b)).cast("long")
-            z = z + F.shiftleft(bit, b * k + i)
-    return z
+    for i, key in enumerate(keys):
+        cuts = [v for v in (row[f"_q{i}"] or []) if v is not None]
+        z = z + _bucket_bits(key, cuts, bits, i, len(columns))
+    return z, int(row["_rows"])
 
 
 def zorder(
@@ -130,10 +146,10 @@ def zorder(
     within each task, so every file holds a narrow Z range: files of one
     partition overlap little in any of ``columns`` and scans can skip them by
     Parquet min/max statistics. Large partitions spread over many tasks, and
-    at least the session's shuffle width of tasks share the writing.
+    at least the session's shuffle width of tasks share the writing. The cut
+    points and the row count take one pass over ``df`` before the rewrite.
     """
-    z = zorder_value(df, columns, buckets)
-    rows = df.count()
+    z, rows = zorder_plan(df, columns, buckets)
     width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(width, math.ceil(rows / max_rows_per_file))
     clustered = (
