@@ -4,7 +4,7 @@ Commands:
   run SOURCE_DIR [--folder F] [--now T]   whole medallion run; repeat with the
                                           same --folder to resume after a stop
   daily SOURCE_DIR OUT                    daily revenue per state, written to OUT
-  refresh SOURCE_DIR GOLD RUN_FOLDER [--lookback-days N]
+  refresh SOURCE_DIR GOLD RUN_FOLDER [--lookback-days N] [--strict-mark] [--plain-keys]
                                           one incremental refresh of stored gold
   repair SOURCE_DIR GOLD RUN_FOLDER --after T --until T
                                           recompute every date that rows landed
@@ -42,6 +42,10 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("gold")
     refresh.add_argument("run_folder")
     refresh.add_argument("--lookback-days", type=int, default=0)
+    refresh.add_argument("--strict-mark", action="store_true",
+                         help="recompute only orders placed after midnight of the start date")
+    refresh.add_argument("--plain-keys", action="store_true",
+                         help="match keys with plain equality, so NULL states are inserted again")
     repair = sub.add_parser("repair")
     repair.add_argument("source_dir")
     repair.add_argument("gold")
@@ -67,7 +71,8 @@ def main(argv: list[str] | None = None) -> None:
                              args.run_folder)
     else:
         gold.refresh_gold(spark, args.gold, raw("purchases"), raw("shoppers"), raw("payments"),
-                          args.run_folder, args.lookback_days)
+                          args.run_folder, args.lookback_days, inclusive=not args.strict_mark,
+                          null_safe=not args.plain_keys)
 
 
 if __name__ == "__main__":

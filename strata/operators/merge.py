@@ -44,11 +44,13 @@ def is_done(spark: SparkSession, path: str) -> bool:
     return try_read(spark, path) is not None
 
 
-def null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    """Join condition equating ``keys`` of two aliased frames, NULL equal to NULL."""
+def null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool = True):
+    """Join condition equating ``keys`` of two aliased frames, NULL equal to
+    NULL (with ``null_safe=False``, plain equality: NULL matches nothing)."""
     cond = None
     for k in keys:
-        c = F.col(f"l.`{k}`").eqNullSafe(F.col(f"r.`{k}`"))
+        lk, rk = F.col(f"l.`{k}`"), F.col(f"r.`{k}`")
+        c = lk.eqNullSafe(rk) if null_safe else lk == rk
         cond = c if cond is None else cond & c
     return left.alias("l"), right.alias("r"), cond
 
@@ -101,9 +103,12 @@ def merge_rows(
     keys: Sequence[str],
     partition_col: str,
     touched: list | None = None,
+    null_safe: bool = True,
 ) -> DataFrame:
     """Rows of the touched partitions after the upsert: all source rows plus the
-    target rows of those partitions whose key the source does not have.
+    target rows of those partitions whose key the source does not have (keys
+    compared NULL-safe, or with plain equality when ``null_safe`` is False, so
+    a row with a NULL key is never replaced and comes back once more).
 
     With ``touched`` (the source's partition values) the target is pruned to
     those partition folders before the join; otherwise a NULL-safe semi join
@@ -114,7 +119,7 @@ def merge_rows(
     else:
         t, p, cond = null_safe_match(target, source.select(partition_col).distinct(), [partition_col])
         in_touched = t.join(p, cond, "left_semi")
-    t, s, cond = null_safe_match(in_touched, source, keys)
+    t, s, cond = null_safe_match(in_touched, source, keys, null_safe)
     kept = t.join(s, cond, "left_anti")
     return source.unionByName(kept.select(*source.columns))
 
@@ -133,6 +138,7 @@ def upsert_by_key(
     staging_path: str,
     max_rows_per_file: int | None = None,
     layout: str = "rebalance",
+    null_safe: bool = True,
 ) -> None:
     """Upsert ``source`` into the table at ``target_path``, replayably.
 
@@ -155,6 +161,9 @@ def upsert_by_key(
     default lets adaptive execution split a hot partition over several tasks;
     ``"cluster"`` writes each partition whole from one task, one file per
     partition, for tables whose partitions are known to stay small.
+    ``null_safe=False`` compares keys with plain equality, as a SQL
+    ``MERGE ... ON a.k = b.k`` does: a source row with a NULL key is then
+    inserted beside the stored one.
     """
     if partition_col not in keys:
         raise ValueError("the partition column must be one of the merge keys")
@@ -171,7 +180,7 @@ def upsert_by_key(
         if target is None:
             merged = source
         else:
-            merged = merge_rows(target, source, keys, partition_col, touched)
+            merged = merge_rows(target, source, keys, partition_col, touched, null_safe)
         write_path(merged, rows_path, [partition_col], max_rows_per_file, layout=layout)
         mark_done(spark, staged_mark)
     staged = read_path(spark, rows_path, schema)

@@ -42,8 +42,9 @@ def customer_states(customers: DataFrame) -> DataFrame:
     )
 
 
-def orders_since(orders: DataFrame, since: dt.date | None) -> DataFrame:
-    """Orders purchased at or after midnight of ``since`` (all when None).
+def orders_since(orders: DataFrame, since: dt.date | None, inclusive: bool = True) -> DataFrame:
+    """Orders purchased at or after midnight of ``since`` (all when None);
+    strictly after midnight when ``inclusive`` is False.
 
     When the orders carry the stored purchase month (``order_month``, as
     bronze and silver store them, one folder per month), a bound on it lets
@@ -56,9 +57,9 @@ def orders_since(orders: DataFrame, since: dt.date | None) -> DataFrame:
         return orders
     if MONTH_KEY in orders.columns:
         orders = orders.where(F.col(MONTH_KEY) >= F.lit(f"{since.year:04d}-{since.month:02d}"))
-    return orders.where(wallclock_text_at_or_after(ORDER_TIME, since)).where(
-        parse_wallclock(ORDER_TIME) >= midnight(since)
-    )
+    parsed = parse_wallclock(ORDER_TIME)
+    exact = parsed >= midnight(since) if inclusive else parsed > midnight(since)
+    return orders.where(wallclock_text_at_or_after(ORDER_TIME, since)).where(exact)
 
 
 def paid_orders(orders: DataFrame, payments: DataFrame, only_listed: bool = False) -> DataFrame:
@@ -86,6 +87,7 @@ def state_revenue(
     grain: str = "day",
     since: dt.date | None = None,
     states: DataFrame | None = None,
+    inclusive: bool = True,
 ) -> DataFrame:
     """Revenue per (period, customer_state) for ``grain`` ``day`` or ``month``.
 
@@ -107,7 +109,7 @@ def state_revenue(
         key = "order_month"
     else:
         raise ValueError(f"unknown grain {grain!r}")
-    paid = paid_orders(orders_since(orders, since), payments, only_listed=since is not None)
+    paid = paid_orders(orders_since(orders, since, inclusive), payments, only_listed=since is not None)
     lookup = customer_states(customers) if states is None else states
     with_state = paid.join(lookup, ["customer_id"], "left")
     return (
@@ -123,9 +125,10 @@ def daily_state_revenue(
     payments: DataFrame,
     since: dt.date | None = None,
     states: DataFrame | None = None,
+    inclusive: bool = True,
 ) -> DataFrame:
     """(order_date date, customer_state string, daily_revenue double)."""
-    return state_revenue(orders, customers, payments, "day", since, states)
+    return state_revenue(orders, customers, payments, "day", since, states, inclusive)
 
 
 def monthly_state_revenue(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:

@@ -62,6 +62,8 @@ def refresh_gold(
     run_folder: str,
     lookback_days: int = 0,
     states: DataFrame | None = None,
+    inclusive: bool = True,
+    null_safe: bool = True,
 ) -> None:
     """One incremental refresh of the gold table at ``path``.
 
@@ -76,6 +78,13 @@ def refresh_gold(
     after one uninterrupted run. A finished run is not applied twice.
     ``states`` optionally replaces ``customers`` with a prepared
     ``customer_states`` lookup.
+
+    Two switches reproduce a plainer refresh when results must match one:
+    ``inclusive=False`` recomputes only orders placed strictly after
+    midnight of the start date (orders at exactly midnight are then left out
+    of the recomputed groups), and ``null_safe=False`` matches keys with
+    plain equality, so a NULL-state group is inserted again by every refresh
+    that covers its date.
     """
     done = f"{run_folder}/_done"
     if is_done(spark, done):
@@ -84,7 +93,7 @@ def refresh_gold(
     def recompute(current: DataFrame | None) -> DataFrame:
         mark = gold_mark(current)
         since = None if mark is None else mark - dt.timedelta(days=lookback_days)
-        return daily_state_revenue(orders, customers, payments, since, states)
+        return daily_state_revenue(orders, customers, payments, since, states, inclusive)
 
     # A gold date holds at most one row per state, so each date is written whole.
     upsert_by_key(
@@ -97,6 +106,7 @@ def refresh_gold(
         f"{run_folder}/stage",
         GOLD_ROWS_PER_FILE,
         layout="cluster",
+        null_safe=null_safe,
     )
     mark_done(spark, done)
 

@@ -206,3 +206,26 @@ def test_touched_dates_of_a_window(spark):
     o, _, p = frames(spark, orders=orders, payments=payments)
     got = {r[0] for r in gold.touched_dates(o, p, T0, dt.datetime(2018, 3, 1)).collect()}
     assert got == {D1, None}
+
+
+def test_strict_bound_drops_midnight_orders_from_the_recomputed_group(spark, folder):
+    path = f"{folder}/gold"
+    orders = ORDER_ROWS + [("o4", "c1", "2018-01-02 00:00:00", T0)]
+    payments = PAYMENT_ROWS + [("o4", 10.0, T0)]
+    build(spark, path, orders=orders, payments=payments)
+    gold.refresh_gold(spark, path, *frames(spark, orders=orders, payments=payments), f"{folder}/r1",
+                      inclusive=False)
+    assert stored(spark, path)[(D2, "SP")] == 150.0
+
+
+def test_plain_key_equality_repeats_the_null_state_group(spark, folder):
+    path = f"{folder}/gold"
+    orders = ORDER_ROWS + [("o5", "nobody", "2018-01-02 08:00:00", T0)]
+    payments = PAYMENT_ROWS + [("o5", 5.0, T0)]
+    build(spark, path, orders=orders, payments=payments)
+    for run in ("r1", "r2"):
+        gold.refresh_gold(spark, path, *frames(spark, orders=orders, payments=payments), f"{folder}/{run}",
+                          null_safe=False)
+    rows = gold.read_gold(spark, path).where("customer_state IS NULL").collect()
+    assert [(r.order_date, r.daily_revenue) for r in rows] == [(D2, 5.0)] * 3
+    assert stored(spark, path)[(D2, "SP")] == 150.0
