@@ -55,6 +55,8 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"strata-{args.command}").getOrCreate()
+    # Run markers are probed by reading them; Spark warns about each one not written yet.
+    spark.sparkContext.setLogLevel("ERROR")
 
     def raw(name: str):
         return read_source(spark, args.source_dir, name)
