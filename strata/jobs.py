@@ -497,6 +497,19 @@ def refresh_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold.read_gold(spark, path)
 
 
+def repaired_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold kept exact by a touched-date refresh at the end of every month; final table."""
+    orders, customers, payments = _revenue_inputs(spark, source_dir)
+    last = orders.agg(F.max("loaded_at")).first()[0]
+    last_payment = payments.agg(F.max("loaded_at")).first()[0]
+    latest = max(t for t in (last, last_payment, dt.datetime(FIRST_REFRESH_MONTH.year, 1, 1)) if t)
+    cuts = gold.month_end_cuts(latest, FIRST_REFRESH_MONTH)
+    folder = fresh_folder(spark, "repaired_sequence")
+    path = f"{folder}/gold"
+    gold.replay_touched(spark, path, orders, customers, payments, cuts, f"{folder}/runs")
+    return gold.read_gold(spark, path)
+
+
 def gold_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     """The gold job over the curated tables: build, store, refresh, cluster; final gold."""
     raw = {n: _src(spark, source_dir, n) for n in ("purchases", "shoppers", "payments")}

@@ -234,6 +234,36 @@ def refresh_touched(
     mark_done(spark, done)
 
 
+def replay_touched(
+    spark: SparkSession,
+    path: str,
+    orders: DataFrame,
+    customers: DataFrame,
+    payments: DataFrame,
+    cuts: Sequence[dt.datetime],
+    run_folder: str,
+) -> None:
+    """Run ``refresh_touched`` once per landing cut, each from the one before.
+
+    The first run builds gold from the rows landed by the first cut; every
+    later run recomputes only the dates touched by rows landed since the
+    previous cut. After each run gold equals a full build over the rows
+    landed by its cut. As in ``replay_refreshes``, the customer-state lookup
+    is built once and stored, and a stopped replay resumes where it stopped.
+    """
+    states_path = f"{run_folder}/customer_states"
+    if not is_done(spark, f"{run_folder}/_states"):
+        write_path(customer_states(customers), states_path)
+        mark_done(spark, f"{run_folder}/_states")
+    states = read_path(spark, states_path, STATES)
+    previous = None
+    for i, cut in enumerate(cuts):
+        refresh_touched(
+            spark, path, orders, customers, payments, previous, cut, f"{run_folder}/run-{i:05d}", states
+        )
+        previous = cut
+
+
 def publish(
     spark: SparkSession,
     orders: DataFrame,

@@ -229,3 +229,16 @@ def test_plain_key_equality_repeats_the_null_state_group(spark, folder):
     rows = gold.read_gold(spark, path).where("customer_state IS NULL").collect()
     assert [(r.order_date, r.daily_revenue) for r in rows] == [(D2, 5.0)] * 3
     assert stored(spark, path)[(D2, "SP")] == 150.0
+
+
+def test_touched_replay_equals_full_build_after_every_cut(spark, folder):
+    cuts = [T0, dt.datetime(2018, 3, 1), dt.datetime(2018, 4, 1)]
+    orders = ORDER_ROWS + [("o6", "c2", "2018-02-10 08:00:00", cuts[1]), ("o1", "c1", "2018-01-01 10:00:00", cuts[2])]
+    payments = PAYMENT_ROWS + [("o6", 2.0, cuts[2]), ("o3", 7.0, cuts[1]), ("zz", 1.0, cuts[1])]
+    o, c, p = frames(spark, orders=orders, payments=payments)
+    for n in range(1, len(cuts) + 1):
+        path = f"{folder}/gold{n}"
+        gold.replay_touched(spark, path, o, c, p, cuts[:n], f"{folder}/runs{n}")
+        hi = cuts[n - 1]
+        want = daily_state_revenue(o.where(o.loaded_at <= hi), c, p.where(p.loaded_at <= hi))
+        assert stored(spark, path) == {(r[0], r[1]): r[2] for r in want.collect()}
