@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.time import day_of, parse_wallclock, wallclock_literal
-from strata.operators.merge import is_done, mark_done, null_safe_match, upsert_by_key
+from strata.functions.time import day_of, month_of, parse_wallclock, wallclock_literal
+from strata.operators.columns import MONTH_KEY
+from strata.operators.merge import in_partitions, is_done, mark_done, null_safe_match, upsert_by_key
 from strata.operators.revenue import GOLD_KEYS, ORDER_TIME, customer_states, daily_state_revenue
 from strata.operators.upkeep import zorder
 from strata.sources.readers import read_path
@@ -184,6 +185,23 @@ def touched_dates(
     return from_orders.unionByName(from_payments).distinct()
 
 
+def orders_of_dates(orders: DataFrame, dates: DataFrame) -> DataFrame:
+    """Order rows whose purchase date (NULL for malformed times) is among
+    ``dates`` (column ``order_date``, one row per date).
+
+    When the orders carry their stored purchase month, the months of those
+    dates (a calendar-bounded list) prune the scan to their folders first;
+    the dates then select rows through a NULL-safe semi join, which Spark
+    plans as a hash join on the few dates.
+    """
+    if MONTH_KEY in orders.columns:
+        months = [r[0] for r in dates.select(month_of(F.col("order_date"))).distinct().collect()]
+        orders = in_partitions(orders, MONTH_KEY, months)
+    dated = orders.withColumn("_date", day_of(parse_wallclock(ORDER_TIME)))
+    left, right, cond = null_safe_match(dated, dates.withColumnRenamed("order_date", "_date"), ["_date"])
+    return left.join(right, cond, "left_semi").drop("_date")
+
+
 def refresh_touched(
     spark: SparkSession,
     path: str,
@@ -220,9 +238,7 @@ def refresh_touched(
             return daily_state_revenue(landed_orders, customers, landed_payments, states=states)
         # Stored once: both the order and the payment side are cut by it.
         dates = touched_dates(orders, payments, after, until).checkpoint()
-        dated = landed_orders.withColumn("_date", day_of(parse_wallclock(ORDER_TIME)))
-        left, right, cond = null_safe_match(dated, dates.withColumnRenamed("order_date", "_date"), ["_date"])
-        chosen = left.join(right, cond, "left_semi").drop("_date")
+        chosen = orders_of_dates(landed_orders, dates)
         paid = landed_payments.join(chosen.select("order_id"), ["order_id"], "left_semi")
         return daily_state_revenue(chosen, customers, paid, states=states)
 

@@ -242,3 +242,20 @@ def test_touched_replay_equals_full_build_after_every_cut(spark, folder):
         hi = cuts[n - 1]
         want = daily_state_revenue(o.where(o.loaded_at <= hi), c, p.where(p.loaded_at <= hi))
         assert stored(spark, path) == {(r[0], r[1]): r[2] for r in want.collect()}
+
+
+def test_orders_of_dates_prunes_month_folders(spark, folder):
+    from strata.operators.columns import add_month_key
+    from strata.sources.readers import read_path
+    from strata.sources.writers import write_path
+    from tests.helpers import plan_text
+
+    orders = ORDER_ROWS + [("o6", "c2", "2018-02-10 08:00:00", T0), ("o7", "c2", "junk", T0)]
+    o = add_month_key(frames(spark, orders=orders)[0], "order_purchase_timestamp")
+    write_path(o, f"{folder}/o", ["order_month"])
+    stored_orders = read_path(spark, f"{folder}/o")
+    dates = spark.createDataFrame([(D2,), (None,)], "order_date date")
+    chosen = gold.orders_of_dates(stored_orders, dates)
+    assert sorted(r.order_id for r in chosen.collect()) == ["o3", "o7"]
+    partition_filters = plan_text(chosen).split("PartitionFilters:")[1].split("\n")[0]
+    assert "2018-01" in partition_filters and "2018-02" not in partition_filters
