@@ -124,3 +124,26 @@ def test_month_folders_are_pruned_and_rows_unchanged(spark, folder):
     assert "(order_month" in plan_text(recent).split("PartitionFilters:")[1].split("\n")[0]
     assert sorted(r.order_id for r in recent.collect()) == ["o4", "o5"]
     assert sorted(r.order_id for r in orders_since(orders, since).collect()) == ["o4", "o5"]
+
+
+def test_flagship_plan_reads_only_needed_columns_and_sums_map_side(spark, sf001):
+    from strata.sources.readers import read_source
+
+    o, c, p = (read_source(spark, sf001, n) for n in ("purchases", "shoppers", "payments"))
+    plan = plan_text(daily_state_revenue(o, c, p))
+    schemas = sorted(line.split("ReadSchema:")[1].strip() for line in plan.splitlines() if "ReadSchema:" in line)
+    assert schemas == sorted([
+        "struct<order_id:string,customer_id:string,order_purchase_timestamp:string>",
+        "struct<customer_id:string,customer_state:string>",
+        "struct<order_id:string,payment_value:double>",
+    ])
+    assert plan.count("partial_sum") == 2
+
+
+def test_refresh_bound_is_pushed_to_the_scan(spark, sf001):
+    from strata.sources.readers import read_source
+
+    o, c, p = (read_source(spark, sf001, n) for n in ("purchases", "shoppers", "payments"))
+    plan = plan_text(daily_state_revenue(o, c, p, since=dt.date(2023, 6, 30)))
+    pushed = [line for line in plan.splitlines() if "PushedFilters:" in line and "order_purchase_timestamp" in line]
+    assert pushed and "GreaterThanOrEqual(order_purchase_timestamp" in pushed[0]
