@@ -43,7 +43,7 @@ from strata.operators.revenue import (
     seller_month_revenue,
 )
 from strata.operators.quality import profile
-from strata.operators.upkeep import ZORDER_BUCKETS, cut_points, expired_files, file_layout, zorder
+from strata.operators.upkeep import ZORDER_BUCKETS, expired_files, file_layout, zorder
 from strata.plans import bronze, gold, silver
 from strata.plans.run import run_all
 from strata.plans.specs import SPECS
@@ -259,9 +259,11 @@ def late_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def revenue_cut_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate 1/16 to 15/16 quantiles of daily revenue, the Z-order range bounds."""
     daily = daily_state_revenue(*_revenue_inputs(spark, source_dir))
-    cuts = cut_points(daily, "daily_revenue", ZORDER_BUCKETS)
-    rows = [(b, float(v)) for b, v in enumerate(cuts, start=1)]
-    return spark.createDataFrame(rows, "bucket int, cut_point double")
+    probs = [b / ZORDER_BUCKETS for b in range(1, ZORDER_BUCKETS)]
+    sketch = daily.agg(F.percentile_approx("daily_revenue", probs, 10_000).alias("q"))
+    return sketch.select(F.posexplode("q").alias("pos", "cut_point")).select(
+        (F.col("pos") + 1).cast("int").alias("bucket"), F.col("cut_point").cast("double")
+    )
 
 
 # ---------------------------------------------------------------- joins
