@@ -225,6 +225,8 @@ def refresh_touched(
     state); other dates are not read or rewritten. ``after=None`` (or a
     missing table) builds gold from everything landed by ``until``. Run
     folders make a stopped refresh repeatable, as in ``refresh_gold``.
+    Customers carry no landing time and are taken as they are: a changed
+    customer state repairs no date by itself; a full build takes it in.
     """
     done = f"{run_folder}/_done"
     if is_done(spark, done):
