@@ -104,3 +104,25 @@ def test_revenue_stream_equals_batch_with_late_rows(spark, folder):
                           f"{folder}/gold", f"{folder}/ck", 1)
     got = read_stream_gold(spark, f"{folder}/gold")
     assert spark_rows(got) == spark_rows(daily_state_revenue(o, customers, p))
+
+
+def test_unfinished_snapshot_is_ignored_and_folds_repeat_safely(spark, folder):
+    from pyspark.sql import functions as F
+
+    from strata.sources.writers import write_path
+    from strata.streaming.payment_totals import SNAPSHOTS, fold_totals
+
+    src = payments(spark)
+    for _ in land_in_waves(src, f"{folder}/landing", CUTS):
+        keep_payment_totals(spark, f"{folder}/landing", PAYMENTS, f"{folder}/totals", f"{folder}/ck", 1,
+                            fold_every=1000)
+    want = {"a": (2, 15.0), "b": (1, None), "c": (1, 7.0), "x": (1, 1.0), "zz": (1, 9.0)}
+    last = spark.read.parquet(f"{folder}/totals/updates").agg(F.max("batch")).first()[0]
+    for _ in range(2):
+        fold_totals(spark, f"{folder}/totals", last)
+    assert spark.read.parquet(f"{folder}/totals/_snapshots").count() == 1
+    # Made-up rows of a snapshot whose fold stopped before its finishing row was written.
+    stray = spark.createDataFrame([("a", 99, 99.0, last + 5, last + 5)], SNAPSHOTS)
+    write_path(stray, f"{folder}/totals/snapshots", ["upto"], dynamic=True, layout="keep")
+    got = {r[0]: (r[1], r[2]) for r in read_totals(spark, f"{folder}/totals").collect()}
+    assert got == want
