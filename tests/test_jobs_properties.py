@@ -83,3 +83,32 @@ def test_gold_is_partitioned_by_date_with_a_null_folder(spark, sf001):
     assert any("order_date=__HIVE_DEFAULT_PARTITION__" in f for f in files)
     root = files[0].split("/order_date=")[0]
     assert len(glob.glob(f"{root}/order_date=*")) == out.select("order_date").distinct().count()
+
+
+def test_stopped_run_resumes_without_redoing_finished_steps(spark, data_root, folder):
+    import datetime as dt
+
+    import pytest
+
+    from strata.operators.revenue import daily_state_revenue
+    from strata.plans import gold
+    from strata.plans.run import run_all
+    from tests.helpers import spark_rows
+
+    sf = f"{data_root}/sf0.001"
+    now = dt.datetime(2024, 1, 7)
+    run = f"{folder}/run"
+    with pytest.raises(Exception):
+        run_all(spark, sf, run, now, inventory_table="no_such_table")
+    layers = sorted(glob.glob(f"{run}/bronze/**/*.parquet", recursive=True)
+                    + glob.glob(f"{run}/silver/**/*.parquet", recursive=True)
+                    + glob.glob(f"{run}/gold_job/**/*.parquet", recursive=True))
+    assert layers
+    path = run_all(spark, sf, run, now)
+    again = sorted(glob.glob(f"{run}/bronze/**/*.parquet", recursive=True)
+                   + glob.glob(f"{run}/silver/**/*.parquet", recursive=True)
+                   + glob.glob(f"{run}/gold_job/**/*.parquet", recursive=True))
+    assert again == layers
+    raw = [read_source(spark, sf, n) for n in ("purchases", "shoppers", "payments")]
+    assert spark_rows(gold.read_gold(spark, path)) == spark_rows(daily_state_revenue(*raw))
+    assert glob.glob(f"{run}/expired_files/*.parquet")
