@@ -99,3 +99,37 @@ def test_refresh_after_in_order_appends_equals_full_build(spark, tmp_path_factor
     gold.refresh_gold(spark, path, o, customers, p, f"{folder}/run")
     full = daily_state_revenue(o, customers, p)
     assert spark_rows(gold.read_gold(spark, path)) == spark_rows(full)
+
+
+# Made-up orders and payments, each with a landing day among three cuts.
+land_days = st.sampled_from([1, 2, 3])
+order_gen = st.lists(
+    st.tuples(
+        st.sampled_from(["o1", "o2", "o3", "o4"]),
+        st.sampled_from(["c1", "c2", "c9"]),
+        st.sampled_from(["2021-01-01 10:00:00", "2021-01-02 00:00:00", "2021-01-03 23:59:59", "bad", None]),
+        land_days,
+    ),
+    max_size=10,
+)
+payment_gen = st.lists(
+    st.tuples(st.sampled_from(["o1", "o2", "o3", "o4", "o5"]), values, land_days), max_size=10
+)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(orders=order_gen, payments=payment_gen)
+def test_touched_replay_is_exact_for_any_landing_order(spark, tmp_path_factory, orders, payments):
+    folder = str(tmp_path_factory.mktemp("touched"))
+    at = [dt.datetime(2021, 2, d) for d in (1, 2, 3)]
+    o = spark.createDataFrame(
+        [(i, c, t, at[d - 1]) for i, c, t, d in orders],
+        "order_id string, customer_id string, order_purchase_timestamp string, loaded_at timestamp_ntz",
+    )
+    p = spark.createDataFrame(
+        [(i, v, at[d - 1]) for i, v, d in payments], "order_id string, payment_value double, loaded_at timestamp_ntz"
+    )
+    c = spark.createDataFrame([("c1", "sp"), ("c2", "RJ")], "customer_id string, customer_state string")
+    gold.replay_touched(spark, f"{folder}/gold", o, c, p, at, f"{folder}/runs")
+    got = gold.read_gold(spark, f"{folder}/gold")
+    assert spark_rows(got) == spark_rows(daily_state_revenue(o, c, p))
