@@ -1,0 +1,175 @@
+"""Gold daily state revenue from the order and payment streams, with bounded join state.
+
+The exact stream (``revenue_stream``) keeps every row in its join state for
+ever, since a payment may land any time after its order. This stream bounds
+the state instead: both streams carry a watermark on their landing time, and
+an order row and a payment meet only when they landed within ``max_gap`` of
+each other, so Spark drops rows from the join state once the watermark has
+passed them by the gap. Pairs that land further apart, and rows that arrive
+later than the watermark allows, are not joined by the stream.
+
+Exactness comes from the batch side. ``plans.gold.refresh_touched``, run for
+example every night, keeps a gold table exact for every row landed by a cut.
+The stream stores, per micro-batch, the sums of the pairs it joined per
+(purchase date, state, landing time of the pair: the later of its two rows).
+The served gold is the exact table plus the stream sums of pairs that landed
+after its cut: exact up to the cut, and as current as the stream after it.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from strata.functions.time import day_of, parse_wallclock, wallclock_literal
+from strata.operators.joins import broadcast_if_small
+from strata.operators.merge import null_safe_match, try_read
+from strata.operators.revenue import GOLD_KEYS, ORDER_TIME, customer_states
+from strata.sources.readers import read_path
+from strata.sources.schemas import GOLD, columns
+from strata.sources.workspace import fresh_folder
+from strata.sources.writers import write_path
+from strata.streaming.trigger import start
+
+# Pair sums one micro-batch stored, per purchase date, state and landing time.
+PAIR_SUMS = columns(
+    "order_date date, customer_state string, landed_at timestamp_ntz, value_sum double, "
+    "paid_values bigint, landed_day date, batch bigint"
+)
+
+STATES = columns("customer_id string, customer_state string")
+
+
+def event_time(c: str) -> Column:
+    """The wall-clock landing time ``c`` (timestamp_ntz) as the UTC instant,
+    to the second, that Spark's watermarks need, whatever the session time
+    zone. The exact landing time is kept beside it."""
+    t = F.col(c)
+    return F.make_timestamp(
+        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t),
+        F.second(t).cast("decimal(16,6)"), F.lit("UTC"),
+    )
+
+
+def _stream(spark: SparkSession, landing_dir: str, schema: StructType, max_files: int) -> DataFrame:
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", max_files)
+        .option("recursiveFileLookup", True)
+        .parquet(landing_dir)
+    )
+
+
+def keep_gold_bounded(
+    spark: SparkSession,
+    orders_landing: str,
+    orders_schema: StructType,
+    payments_landing: str,
+    payments_schema: StructType,
+    customers: DataFrame,
+    sums_path: str,
+    checkpoint: str,
+    max_gap: str = "30 days",
+    lateness: str = "1 day",
+    max_files_per_trigger: int = 8,
+    trigger_interval: str | None = None,
+) -> StreamingQuery | None:
+    """Join the order and payment streams with bounded state and store each
+    micro-batch's pair sums below ``sums_path``.
+
+    ``max_gap`` bounds how far apart in landing time an order row and a
+    payment may land and still be joined; ``lateness`` is how far behind the
+    latest landing time a row may arrive. Sums are stored partitioned by the
+    pair's landing day and the batch id; a batch replayed after a stop
+    rewrites its own partitions with the same rows.
+    """
+    states_path = f"{fresh_folder(spark, 'customer_states')}/states"
+    write_path(customer_states(customers), states_path)
+    states, _ = broadcast_if_small(read_path(spark, states_path, STATES))
+    orders = (
+        _stream(spark, orders_landing, orders_schema, max_files_per_trigger)
+        .withColumn("o_at", event_time("loaded_at"))
+        .withWatermark("o_at", lateness)
+        .join(states, ["customer_id"], "left")
+        .select(
+            F.col("order_id").alias("o_id"),
+            day_of(parse_wallclock(ORDER_TIME)).alias("order_date"),
+            "customer_state",
+            "o_at",
+            F.col("loaded_at").alias("o_loaded"),
+        )
+    )
+    payments = (
+        _stream(spark, payments_landing, payments_schema, max_files_per_trigger)
+        .withColumn("p_at", event_time("loaded_at"))
+        .withWatermark("p_at", lateness)
+        .select(
+            F.col("order_id").alias("p_id"),
+            "payment_value",
+            "p_at",
+            F.col("loaded_at").alias("p_loaded"),
+        )
+    )
+    gap = F.expr(f"INTERVAL {max_gap}")
+    pairs = orders.join(
+        payments,
+        (F.col("o_id") == F.col("p_id"))
+        & (F.col("p_at") >= F.col("o_at") - gap)
+        & (F.col("p_at") <= F.col("o_at") + gap),
+        "inner",
+    ).select(*GOLD_KEYS, F.greatest("o_loaded", "p_loaded").alias("landed_at"), "payment_value")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        sums = (
+            batch.groupBy(*GOLD_KEYS, "landed_at")
+            .agg(F.sum("payment_value").alias("value_sum"), F.count("payment_value").alias("paid_values"))
+            .withColumn("landed_day", F.to_date("landed_at"))
+            .withColumn("batch", F.lit(batch_id).cast("long"))
+        )
+        write_path(sums, sums_path, ["landed_day", "batch"], dynamic=True, layout="rebalance")
+
+    writer = pairs.writeStream.outputMode("append").foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return start(writer, trigger_interval)
+
+
+def served_gold(spark: SparkSession, exact_path: str, cut: dt.datetime | None, sums_path: str) -> DataFrame:
+    """(order_date, customer_state, daily_revenue): the exact gold at
+    ``exact_path`` (exact for rows landed by ``cut``; none when ``cut`` is
+    None) plus the stream's sums of pairs landed after ``cut``.
+
+    Only the landing-day folders from the cut's day on are read. A group is
+    NULL only when neither side has a non-NULL payment value.
+    """
+    sums = try_read(spark, sums_path, PAIR_SUMS)
+    if sums is not None and cut is not None:
+        sums = sums.where(
+            (F.col("landed_day") >= F.lit(cut.date())) & (F.col("landed_at") > wallclock_literal(cut))
+        )
+    recent = None
+    if sums is not None:
+        recent = sums.groupBy(*GOLD_KEYS).agg(
+            F.sum("value_sum").alias("s"), F.sum("paid_values").alias("n")
+        )
+    exact = try_read(spark, exact_path, GOLD) if cut is not None else None
+    if exact is None and recent is None:
+        return spark.createDataFrame([], GOLD)
+    if recent is None:
+        return exact
+    streamed = F.when(F.col("n") > 0, F.col("s"))
+    if exact is None:
+        return recent.select(*GOLD_KEYS, streamed.alias("daily_revenue"))
+    e = exact.withColumn("_e", F.lit(True))
+    r = recent.withColumn("_r", F.lit(True))
+    left, right, cond = null_safe_match(e, r, GOLD_KEYS)
+    joined = left.join(right, cond, "full")
+    stored, added = F.col("l.daily_revenue"), F.when(F.col("r.n") > 0, F.col("r.s"))
+    return joined.select(
+        *[F.when(F.col("_e").isNotNull(), F.col(f"l.{k}")).otherwise(F.col(f"r.{k}")).alias(k) for k in GOLD_KEYS],
+        F.when(stored.isNull() & added.isNull(), F.lit(None).cast("double"))
+        .otherwise(F.coalesce(stored, F.lit(0.0)) + F.coalesce(added, F.lit(0.0)))
+        .alias("daily_revenue"),
+    )

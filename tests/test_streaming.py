@@ -126,3 +126,29 @@ def test_unfinished_snapshot_is_ignored_and_folds_repeat_safely(spark, folder):
     write_path(stray, f"{folder}/totals/snapshots", ["upto"], dynamic=True, layout="keep")
     got = {r[0]: (r[1], r[2]) for r in read_totals(spark, f"{folder}/totals").collect()}
     assert got == want
+
+
+def test_bounded_stream_served_on_exact_gold(spark, folder):
+    from strata.plans import gold
+    from strata.streaming.bounded_revenue import keep_gold_bounded, served_gold
+
+    o, p = orders(spark), payments(spark)
+    customers = spark.createDataFrame(
+        [("c1", "u1", "01000", "x", "sp"), ("c2", "u2", "02000", "y", "RJ")], SHOPPERS
+    )
+    full = spark_rows(daily_state_revenue(o, customers, p))
+    for gap, complete_at_first_cut in (("90 days", True), ("30 days", False)):
+        base = f"{folder}/{gap.split()[0]}"
+        waves = zip(land_in_waves(o, f"{base}/lo", CUTS), land_in_waves(p, f"{base}/lp", CUTS))
+        for _ in waves:
+            keep_gold_bounded(spark, f"{base}/lo", PURCHASES, f"{base}/lp", PAYMENTS, customers,
+                              f"{base}/sums", f"{base}/ck", max_gap=gap, max_files_per_trigger=1)
+        gold.refresh_touched(spark, f"{base}/exact", o, customers, p, None, CUTS[0], f"{base}/n0")
+        first = spark_rows(served_gold(spark, f"{base}/exact", CUTS[0], f"{base}/sums"))
+        assert (first == full) == complete_at_first_cut
+        if not complete_at_first_cut:
+            # The payment landing 51 days after its order is beyond the gap.
+            by_group = {(r[0], r[1]): r[2] for r in served_gold(spark, f"{base}/exact", CUTS[0], f"{base}/sums").collect()}
+            assert by_group[(dt.date(2021, 1, 10), "SP")] == 10.0
+        gold.refresh_touched(spark, f"{base}/exact", o, customers, p, CUTS[0], CUTS[-1], f"{base}/n1")
+        assert spark_rows(served_gold(spark, f"{base}/exact", CUTS[-1], f"{base}/sums")) == full
