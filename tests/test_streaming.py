@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from strata.operators.columns import add_month_key
 from strata.operators.revenue import daily_state_revenue
 from strata.sources.readers import read_path
@@ -107,8 +109,6 @@ def test_revenue_stream_equals_batch_with_late_rows(spark, folder):
 
 
 def test_unfinished_snapshot_is_ignored_and_folds_repeat_safely(spark, folder):
-    from pyspark.sql import functions as F
-
     from strata.sources.writers import write_path
     from strata.streaming.payment_totals import SNAPSHOTS, fold_totals
 
@@ -152,3 +152,21 @@ def test_bounded_stream_served_on_exact_gold(spark, folder):
             assert by_group[(dt.date(2021, 1, 10), "SP")] == 10.0
         gold.refresh_touched(spark, f"{base}/exact", o, customers, p, CUTS[0], CUTS[-1], f"{base}/n1")
         assert spark_rows(served_gold(spark, f"{base}/exact", CUTS[-1], f"{base}/sums")) == full
+
+
+def test_event_time_ignores_the_session_time_zone(spark):
+    from strata.streaming.bounded_revenue import event_time
+
+    df = spark.createDataFrame(
+        [(T(2021, 1, 1, 0, 0, 0),), (T(2021, 10, 17, 0, 30, 0),), (T(2021, 3, 14, 2, 30, 0),)],
+        "loaded_at timestamp_ntz",
+    )
+    before = spark.conf.get("spark.sql.session.timeZone")
+    seen = []
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            seen.append([r[0] for r in df.select(F.unix_seconds(event_time("loaded_at"))).collect()])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert seen[0] == seen[1] == [1609459200, 1634430600, 1615689000]
