@@ -143,6 +143,9 @@ def test_bounded_stream_served_on_exact_gold(spark, folder):
         for _ in waves:
             keep_gold_bounded(spark, f"{base}/lo", PURCHASES, f"{base}/lp", PAYMENTS, customers,
                               f"{base}/sums", f"{base}/ck", max_gap=gap, max_files_per_trigger=1)
+        if complete_at_first_cut:
+            # Every pair here lands within 90 days, so the stream alone already has them all.
+            assert spark_rows(served_gold(spark, f"{base}/exact", None, f"{base}/sums")) == full
         gold.refresh_touched(spark, f"{base}/exact", o, customers, p, None, CUTS[0], f"{base}/n0")
         first = spark_rows(served_gold(spark, f"{base}/exact", CUTS[0], f"{base}/sums"))
         assert (first == full) == complete_at_first_cut
