@@ -133,3 +133,33 @@ def test_touched_replay_is_exact_for_any_landing_order(spark, tmp_path_factory,
     gold.replay_touched(spark, f"{folder}/gold", o, c, p, at, f"{folder}/runs")
     got = gold.read_gold(spark, f"{folder}/gold")
     assert spark_rows(got) == spark_rows(daily_state_revenue(o, c, p))
+
+
+rewrite_rows = st.lists(st.tuples(days, states, values), max_size=40)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=rewrite_rows, cap=st.sampled_from([1, 3, 50]))
+def test_rewrites_keep_the_same_rows(spark, tmp_path_factory, rows, cap):
+    import glob
+    import os
+
+    import pyarrow.parquet as pq
+
+    from strata.operators.upkeep import compact, zorder
+    from strata.sources.writers import write_path
+
+    folder = str(tmp_path_factory.mktemp("rewrite"))
+    df = spark.createDataFrame(rows, GOLD)
+    write_path(df.repartition(3), f"{folder}/src", ["order_date"], max_rows_per_file=2, layout="keep")
+    src = read_path(spark, f"{folder}/src", GOLD)
+    compact(src, f"{folder}/compact", "order_date", cap)
+    zorder(src, f"{folder}/z", "order_date", ["customer_state", "daily_revenue"], cap)
+    for out in ("compact", "z"):
+        assert spark_rows(read_path(spark, f"{folder}/{out}", GOLD)) == spark_rows(df)
+    per_date = {}
+    for f in glob.glob(f"{folder}/compact/*/*.parquet"):
+        assert pq.ParquetFile(f).metadata.num_rows <= cap
+        per_date.setdefault(os.path.dirname(f), []).append(f)
+    if cap >= 40:
+        assert all(len(files) == 1 for files in per_date.values())
