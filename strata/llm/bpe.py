@@ -31,7 +31,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from strata.llm.words import pieces
 
 #: Words remembered by each worker; the memory is emptied when it is full.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 250_000
 
 #: Characters that ``str.split`` takes for white space, but Unicode does not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")

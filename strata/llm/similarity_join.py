@@ -1,27 +1,31 @@
 """Exact n-gram Jaccard join of a whole corpus by pivots and regions.
 
 A document is the set of its distinct word n-grams. Sets form a metric space
-(Jaccard distance, and the size of the symmetric difference), and the join
-uses both metrics so that no pair within reach is missed:
+under the size of their symmetric difference, and the join rests on it:
 
 1. Documents with equal sets form one class; only its smallest id goes on.
 2. A pair within reach differs in at most ``t`` n-grams. The n-gram universe
    is cut into ``t + 2`` blocks, so at least two blocks hold equal parts of
-   both sets. Documents with an equal part form a *region*. A passage or line
-   that many documents share puts nobody into a region, because a block
-   draws its n-grams from all over the text.
-3. Each region has two *pivot* documents, and every member is compared with
-   both. Members go to the Voronoi region of the nearer pivot, and also to the
-   other one if their two distances differ by at most twice the reach: by the
-   triangle inequality no pair is separated. The new regions are joined the
-   same way, recursively, without their pivots.
-4. A region whose members are already connected is done. Groups of near copies
-   so end after a few comparisons per member, not after all pairs. What
-   remains of a small region is compared inside one task.
-
-Pivots are chosen inside regions of step 2 and not for the whole corpus,
-because unrelated texts all lie at a distance close to 1 from any pivot: the
-window of every boundary would then hold the whole corpus.
+   both sets, and documents with an equal part form a *region*. Documents near
+   a border stand in many regions, so no pair is separated. A passage or line
+   that many documents share puts nobody into a region, because a block draws
+   its n-grams from all over the text.
+3. Each region has a *pivot*, its smallest id, and a member is kept as the few
+   n-grams in which it differs from the pivot. The pivot then moves to the
+   region's consensus, the set of n-grams that more than half of the members
+   hold; only the small difference sets are needed for that.
+4. Let ``d`` be a member's distance from the pivot. Two members that differ from
+   it in disjoint n-grams are exactly ``d + d'`` apart, and by the triangle
+   inequality no two members are further apart. So one member, the best placed
+   one, is linked to all that such a pair could link.
+5. All remaining pairs share a difference from the pivot: members with a common
+   difference form the next regions. Each holds at most half of the members, and
+   regions are joined the same way, recursively, until they are connected.
+
+Groups of near copies so end after a few steps per member, not after all pairs.
+Pivots are chosen inside regions, not for the whole corpus, because unrelated
+texts all lie at a distance close to 1 from any pivot: a window wide enough to
+lose no pair would then copy the whole corpus into every region.
 """
 
 from __future__ import annotations
@@ -29,18 +33,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected
 from strata.llm.tables import stored
 from strata.llm.words import SPACED_FOLDED, mix, pieces, shingles, split
 
-#: Regions of at most this many documents are finished inside one task.
-SMALL_REGION = 64
-#: Up to this many ids (16 MB) are broadcast; more are joined by a shuffle.
+#: Up to this many rows of one or two ids (16 MB) are broadcast; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
 
@@ -118,78 +119,87 @@ def shingle_sets(docs: DataFrame, length: int, percent: int | None = None) -> Da
     return docs.mapInArrow(run, "id bigint, size bigint, low bigint, high bigint, values array<bigint>")
 
 
-def _restrict(df: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join on ``id``; the ids are broadcast only if few."""
-    return df.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", how)
+def _if_few(ids: DataFrame) -> DataFrame:
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
-def _distances(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(a, b, distance, linked) for pairs of ids."""
-    left = sets.select(F.col("id").alias("a"), F.col("values").alias("s"))
-    right = sets.select(F.col("id").alias("b"), F.col("values").alias("t"))
-    both = F.size(F.array_intersect("s", "t"))
-    counted = pairs.join(left, "a").join(right, "b").select(
-        "a", "b", both.alias("both"), (F.size("s") + F.size("t") - both).alias("all")
-    )
-    return counted.select(
-        "a", "b", (1 - F.col("both") / F.col("all")).alias("distance"),
-        (F.col("both") * 100 >= F.col("all") * percent).alias("linked"),
-    )
+def _differences(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(region, id, size, differ): how the sets of ids differ from those of their pivots."""
+    pivots = sets.join(_if_few(pairs.select(F.col("pivot").alias("id")).distinct()), "id", "left_semi")
+    both = sets.join(_if_few(pairs), "id").join(pivots.toDF("pivot", "center"), "pivot")
+    return both.select(F.col("pivot").alias("region"), "id", F.size("values").alias("size"), _differ("values", "center"))
+
+
+def _differ(one: str, other: str) -> Column:
+    return F.concat(F.array_except(one, other), F.array_except(other, one)).alias("differ")
+
 
+def _centered(members: DataFrame, percent: int) -> DataFrame:
+    """Members seen from their region's consensus instead of its first pivot.
 
-def _small_region_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between differently labelled members of regions of bounded size."""
+    ``room`` is negative for members near the consensus; two members with
+    disjoint differences are within reach if the sum of theirs is at most 0.
+    """
+    held = members.select("region", F.explode("differ").alias("gram")).groupBy("region", "gram").count()
+    consensus = (
+        held.join(members.groupBy("region").agg(F.count("*").alias("members")), "region")
+        .where("2 * count > members")
+        .groupBy("region")
+        .agg(F.collect_list("gram").alias("center"))
+    )
+    none = F.array().cast("array<bigint>")
+    return (
+        members.join(consensus, "region", "left")
+        .withColumn("center", F.coalesce("center", none))
+        .select("region", "id", "size", _differ("differ", "center"))
+        .withColumn("room", F.size("differ") * (100 + percent) - F.col("size") * (100 - percent))
+    )
 
-    def run(group):
-        rows = [(i, c, np.asarray(v)) for i, c, v in zip(group["id"], group["label"], group["values"], strict=True)]
-        out = []
-        for k, (i, c, s) in enumerate(rows):
-            for j, e, t in rows[k + 1 :]:
-                if c != e and min(len(s), len(t)) * 100 >= percent * max(len(s), len(t)):
-                    both = len(np.intersect1d(s, t, assume_unique=True))
-                    if both * 100 >= percent * (len(s) + len(t) - both):
-                        out.append((min(i, j), max(i, j)))
-        return pd.DataFrame(np.array(out, np.int64).reshape(-1, 2), columns=["a", "b"])
 
-    return members.join(sets.select("id", "values"), "id").groupBy("region").applyInPandas(run, "a bigint, b bigint")
+def _links(members: DataFrame) -> DataFrame:
+    """Links of each region's best placed member, all proven by the triangle inequality."""
+    best = members.groupBy("region").agg(F.min(F.struct("room", "id")).alias("best"))
+    return (
+        members.join(best, "region")
+        .where("room + best.room <= 0 AND id <> best.id")
+        .select(F.least("id", "best.id").alias("a"), F.greatest("id", "best.id").alias("b"))
+    )
 
 
-def _open_regions(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Members of regions that still hold different labels; equal regions once.
+def _next_regions(members: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Members with a common difference, where they are not connected yet.
 
-    Adds the label, the region's size and its two pivots.
+    A member can only be within reach of another if they share so many
+    differences that their joint ``room`` falls to 0. So it may leave out that
+    many of them, less one, and leaves out those that most members have.
+    Regions with the same members are taken once.
     """
-    labelled = members.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    shared = F.ceil((F.col("room") + F.col("least_room")) / (2 * (100 + percent)))
+    each = (
+        members.join(members.groupBy("region").agg(F.min("room").alias("least_room")), "region")
+        .join(labels, "id", "left")
+        .withColumn("label", F.coalesce("label", "id"))
+        .withColumn("kept", F.size("differ") - F.greatest(shared, F.lit(1)) + 1)
+        .where("kept > 0")
+        .select("region", "id", "label", "kept", F.explode("differ").alias("gram"))
+        .withColumn("holders", F.count("*").over(Window.partitionBy("region", "gram")))
+        .withColumn("place", F.row_number().over(Window.partitionBy("region", "id").orderBy("holders", "gram")))
+        .where("place <= kept AND holders > 1")
+    )
     regions = (
-        labelled.groupBy("region")
+        each.groupBy("region", "gram")
         .agg(
             F.min("label").alias("least"), F.max("label").alias("most"), F.count("*").alias("members"),
-            F.min("id").alias("p"), F.max("id").alias("q"), F.bit_xor(F.xxhash64("id")).alias("content"),
+            F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("content"),
         )
         .where("least < most")
-        .groupBy("members", "p", "q", "content")
-        .agg(F.min("region").alias("region"))
+        .groupBy("members", "first", "content")
+        .agg(F.min(F.struct("region", "gram")).alias("kept"))
+        .select("kept.region", "kept.gram")
     )
-    return labelled.join(regions.drop("content"), "region")
-
-
-def _voronoi(members: DataFrame, distances: DataFrame, percent: int) -> DataFrame:
-    """Members, without pivots, in the region of the nearer pivot or of both."""
-
-    def to(pivot: str) -> DataFrame:
-        other = distances.select("a", "b", F.col("distance").alias(f"to_{pivot}"))
-        either = other.unionByName(other.select(F.col("b").alias("a"), F.col("a").alias("b"), f"to_{pivot}"))
-        return either.select(F.col("a").alias("id"), F.col("b").alias(pivot), f"to_{pivot}")
-
-    window = 2 * (1 - percent / 100) + 1e-9
-    gap = F.col("to_p") - F.col("to_q")
-    sides = F.array_compact(F.array(F.when(gap <= window, 0), F.when(gap >= -window, 1)))
-    return (
-        members.where("id <> p AND id <> q")
-        .join(to("p"), ["id", "p"])
-        .join(to("q"), ["id", "q"])
-        .select("id", "region", F.explode(sides).alias("side"))
-        .select("id", F.xxhash64("region", "side").alias("region"))
+    chosen = each.join(regions, ["region", "gram"]).select("region", "id", "gram")
+    return members.join(chosen, ["region", "id"]).select(
+        F.xxhash64("region", "gram").alias("region"), "id", "size", "differ"
     )
 
 
@@ -218,37 +228,26 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
         "similar-classed",
     )
     copies = classed.where("id <> class_id").select("id").distinct()
-    parts = _restrict(every.where("size > 0 AND id IS NOT NULL").select("id", "values"), copies, "left_anti")
+    parts = every.where("size > 0 AND id IS NOT NULL").join(_if_few(copies), "id", "left_anti")
     region = Window.partitionBy("region")
-    members = (
+    pairs = (
         parts.select("id", F.explode("values").alias("region"))
-        .select("id", "region", F.min("id").over(region).alias("p"), F.max("id").over(region).alias("q"))
-        .where("p < q")
-        .select("id", "region")
+        .select("id", F.min("id").over(region).alias("pivot"), F.max("id").over(region).alias("most"))
+        .where("pivot < most")
+        .select("id", "pivot")
     )
-    members = stored(members.distinct(), "similar-regions")
-    texts = _restrict(docs, members.select("id").distinct(), "left_semi")
-    sets = stored(shingle_sets(texts, length), "similar-sets").select("id", "values")
-
-    links, first = None, True
-    labels = docs.sparkSession.createDataFrame([], "id bigint, label bigint")
+    pairs = stored(pairs.distinct(), "similar-pairs")
+    texts = docs.join(_if_few(pairs.select("id").distinct()), "id", "left_semi")
+    sets = stored(shingle_sets(texts, length).select("id", "values"), "similar-sets")
+    members, links = stored(_differences(pairs, sets), "similar-regions"), None
     while True:
-        opened = stored(_open_regions(members, labels), "similar-open")
-        if opened.isEmpty():
-            break
-        small_regions = opened.where(F.lit(not first) & (F.col("members") <= SMALL_REGION))
-        large = opened.where(F.lit(first) | (F.col("members") > SMALL_REGION))
-        pairs = large.select("id", F.explode(F.array("p", "q")).alias("pivot")).where("id <> pivot")
-        pairs = pairs.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
-        distances = stored(_distances(pairs, sets, percent).distinct(), "similar-distances")
-        found = distances.where("linked").select("a", "b")
-        if not first:
-            found = found.unionByName(_small_region_links(small_regions, sets, percent))
-        links = found if links is None else links.unionByName(found)
-        links = stored(links.distinct(), "similar-links")
+        members = stored(_centered(members, percent), "similar-centered")
+        found = _links(members)
+        links = stored((found if links is None else links.unionByName(found)).distinct(), "similar-links")
         labels = connected(links)
-        members = stored(_voronoi(large, distances, percent), "similar-regions")
-        first = False
+        members = stored(_next_regions(members, labels, percent), "similar-regions")
+        if members.isEmpty():
+            break
     return (
         classed.join(labels.withColumnRenamed("id", "class_id"), "class_id", "left")
         .select("id", "size", "class_id", F.coalesce("label", "class_id").alias("group_id"))
@@ -266,6 +265,4 @@ def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: st
         docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), length, percent
     )
     dropped = groups.where("id <> group_id").select("id").distinct()
-    few = dropped.count() <= BROADCAST_IDS
-    gone = dropped.select(F.col("id").alias("_dropped_id"))
-    return docs.join(F.broadcast(gone) if few else gone, docs[id_column] == gone["_dropped_id"], "left_anti")
+    return docs.join(_if_few(dropped.withColumnRenamed("id", id_column)), id_column, "left_anti").select(docs.columns)
