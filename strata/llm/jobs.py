@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import bpe
+from strata.llm.contamination import find_leaks
+from strata.llm.language import identify, learn
 from strata.llm.similarity_join import similar_groups
 
 
@@ -32,3 +34,23 @@ def token_round_trip(spark: SparkSession, source: str) -> DataFrame:
         F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def leaked_documents(spark: SparkSession, source: str) -> DataFrame:
+    """What each document shares with the test items, at ten words in a row."""
+    docs = spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text")
+    found = find_leaks(docs, spark.read.parquet(f"{source}/benchmark.parquet"))
+    return found.select(
+        "doc_id", "n_words", "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def languages(spark: SparkSession, source: str) -> DataFrame:
+    """The language of each document, learned from three quarters of them."""
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = learn(docs.where(~held_out))
+    return identify(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
