@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from strata.llm import bpe
 from strata.llm.contamination import find_leaks
 from strata.llm.language import identify, learn
+from strata.llm.pseudonyms import pseudonymise
 from strata.llm.similarity_join import similar_groups
 
 
@@ -54,3 +55,9 @@ def languages(spark: SparkSession, source: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = learn(docs.where(~held_out))
     return identify(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
+
+
+def pseudonymised_documents(spark: SparkSession, source: str, key: str = "example key") -> DataFrame:
+    """All documents with pseudonyms in place of personal values; pass a secret key."""
+    docs = spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text")
+    return pseudonymise(docs, key)
