@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from strata.llm import bpe
 from strata.llm.contamination import find_leaks
 from strata.llm.language import identify, learn
+from strata.llm.licences import find_licences, known_licences
 from strata.llm.pseudonyms import pseudonymise
+from strata.llm.quality import judge_quality
 from strata.llm.similarity_join import similar_groups
 
 
@@ -61,3 +63,15 @@ def pseudonymised_documents(spark: SparkSession, source: str, key: str = "exampl
     """All documents with pseudonyms in place of personal values; pass a secret key."""
     docs = spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text")
     return pseudonymise(docs, key)
+
+
+def judged_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Quality measures of all documents, and which to keep."""
+    docs = spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text", "source")
+    return judge_quality(docs).drop("source")
+
+
+def licensed_documents(spark: SparkSession, source: str) -> DataFrame:
+    """The licences that each document states."""
+    docs = spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text")
+    return find_licences(docs, known_licences(spark))
