@@ -13,6 +13,7 @@ from strata.llm.language import identify, learn
 from strata.llm.licences import find_licences, known_licences
 from strata.llm.pseudonyms import pseudonymise
 from strata.llm.quality import judge_quality
+from strata.llm.repeats import remove_repeats
 from strata.llm.similarity_join import similar_groups
 
 
@@ -75,3 +76,15 @@ def licensed_documents(spark: SparkSession, source: str) -> DataFrame:
     """The licences that each document states."""
     docs = spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text")
     return find_licences(docs, known_licences(spark))
+
+
+def without_repeats(spark: SparkSession, source: str) -> DataFrame:
+    """What is left of each document without passages that occur elsewhere."""
+    docs = spark.read.parquet(f"{source}/documents.parquet").select(F.col("doc_id").alias("id"), "text")
+    lengths = F.transform("removed", lambda r: r["stop"] - r["start"])
+    return remove_repeats(docs).select(
+        F.col("id").alias("doc_id"), "n_bytes",
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

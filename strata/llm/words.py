@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 _MASK = (1 << 64) - 1
-_BASE = 0x9E3779B97F4A7C13 | 3
+BASE = 0x9E3779B97F4A7C13 | 3
 _SPAN = 1 << 12
 
 
@@ -47,16 +47,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base & _MASK, dtype=np.uint64)
     out[0] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
-_POWERS = _powers(_BASE, _SPAN)
+_POWERS = powers(BASE, _SPAN)
 
 
 @dataclass
@@ -109,9 +109,9 @@ def _hashes(folded: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarra
         j = max(i + 1, int(np.searchsorted(total, total[i] + 1_000_000, "right")) - 1)
         begin = total[i:j] - total[i]
         place = np.arange(total[j] - total[i]) - np.repeat(begin, size[i:j])
-        value = _BYTE_VALUES[folded[place + np.repeat(start[i:j], size[i:j])]]
+        value = BYTE_VALUES[folded[place + np.repeat(start[i:j], size[i:j])]]
         if size[i:j].max() > _SPAN:
-            value *= _powers(int(_POWERS[-1]) * _BASE, int(size[i:j].max()) // _SPAN + 1)[place // _SPAN]
+            value *= powers(int(_POWERS[-1]) * BASE, int(size[i:j].max()) // _SPAN + 1)[place // _SPAN]
             place %= _SPAN
         value *= _POWERS[place]
         out[i:j] = np.add.reduceat(value, begin)
