@@ -5,8 +5,8 @@ under the size of their symmetric difference, and the join rests on it:
 
 1. Documents with equal sets form one class; only its smallest id goes on.
 2. A pair within reach differs in at most ``t`` n-grams. The n-gram universe
-   is cut into ``t + 2`` blocks, so at least two blocks hold equal parts of
-   both sets, and documents with an equal part form a *region*. Documents near
+   is cut into more than ``t`` blocks, so some blocks hold equal parts of both
+   sets, and documents with an equal part form a *region*. Documents near
    a border stand in many regions, so no pair is separated. A passage or line
    that many documents share puts nobody into a region, because a block draws
    its n-grams from all over the text.
@@ -46,7 +46,7 @@ BROADCAST_IDS = 1_000_000
 
 
 def size_levels(longest: int, percent: int) -> Iterator[tuple[int, int, int]]:
-    """(smallest size, next level's smallest size, blocks) of each size level.
+    """(smallest size, next level's smallest size, differences) of each size level.
 
     A pair belongs to the level of its smaller set; the larger one has at most
     ``100 / percent`` times its size. Levels without room for a difference are
@@ -58,29 +58,37 @@ def size_levels(longest: int, percent: int) -> Iterator[tuple[int, int, int]]:
         small = high - 1
         differ = (small + small * 100 // percent) * (100 - percent) // (100 + percent)
         if differ:
-            yield low, high, differ + 2
+            yield low, high, differ
         low = high
 
 
-def part_hashes(grams: np.ndarray, percent: int) -> np.ndarray:
-    """One hash for each block of the set's parts, for every level it may meet.
+def part_hashes(grams: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """One hash for each part of the set, for every level it may meet, and how many
+    of them any set within reach shares at least.
 
-    ``grams`` is sorted and distinct; blocks are ranges of hash values. With
-    two more blocks than differences two parts are equal, so a part may be
-    left out if it is the only empty one; more empty parts are all kept.
+    ``grams`` is sorted and distinct; blocks are ranges of hash values. Empty parts
+    are left out. There are ``spare`` more blocks than differences and one more, so
+    a pair with equal parts only where they are empty has more than ``spare`` empty
+    parts on both sides. Such sets also give their first n-grams, as many as two
+    sets within reach cannot all lack.
     """
-    n, out = len(grams), []
+    n, out, fewest = len(grams), [], len(grams) + 1
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams), dtype=np.uint64)])
     smallest_partner = -(-n * percent // 100)
-    for low, high, blocks in size_levels(n, percent):
+    for low, high, differ in size_levels(n, percent):
         if high <= smallest_partner:
             continue
-        edges = (np.arange(1, blocks, dtype=np.uint64) * np.uint64((1 << 64) // blocks)).astype(np.uint64)
+        spare = differ // 4 + 2
+        blocks = differ + 1 + spare
+        edges = np.arange(1, blocks, dtype=np.uint64) * np.uint64((1 << 64) // blocks)
         at = np.concatenate([[0], np.searchsorted(grams, edges), [n]])
-        part = mix(sums[at[1:]] - sums[at[:-1]]) + np.arange(blocks, dtype=np.uint64)
-        empty = at[1:] == at[:-1]
-        out.append(mix(part + np.uint64(low << 32))[~empty if empty.sum() == 1 else slice(None)])
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+        full = np.flatnonzero(at[1:] > at[:-1])
+        part = mix(sums[at[full + 1]] - sums[at[full]]) + full.astype(np.uint64)
+        out.append(mix(part + np.uint64(low << 32)))
+        fewest = min(fewest, max(1, spare + 1 - (blocks - len(full))))
+        if blocks - len(full) > spare:
+            out.append(mix(grams[: n - smallest_partner + 1] + np.uint64(low)))
+    return np.concatenate(out) if out else np.zeros(0, np.uint64), fewest
 
 
 def _list_array(values: list[np.ndarray]) -> pa.Array:
@@ -90,10 +98,11 @@ def _list_array(values: list[np.ndarray]) -> pa.Array:
 
 
 def shingle_sets(docs: DataFrame, length: int, percent: int | None = None) -> DataFrame:
-    """(id, size, low, high, values): each text's set of word n-grams.
+    """(id, size, low, high, fewest, values): each text's set of word n-grams.
 
     ``low`` and ``high`` are a 128-bit digest of the set. ``values`` holds the
-    hashes of the parts if ``percent`` is given, else the n-gram hashes.
+    hashes of the parts if ``percent`` is given, of which a set within reach shares
+    at least ``fewest``, else the n-gram hashes.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,6 +113,7 @@ def shingle_sets(docs: DataFrame, length: int, percent: int | None = None) -> Da
                 for a, b in zip(words.first[:-1], words.first[1:], strict=True)
             ]
             digest = [(mix(s).sum(dtype=np.uint64), mix(s * np.uint64(3)).sum(dtype=np.uint64)) for s in sets]
+            parts = [part_hashes(s, percent) if percent else (s, 0) for s in sets]
             digest = np.array(digest, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -111,12 +121,13 @@ def shingle_sets(docs: DataFrame, length: int, percent: int | None = None) -> Da
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(digest[:, 0]),
                     pa.array(digest[:, 1]),
-                    _list_array([part_hashes(s, percent) for s in sets] if percent else sets),
+                    pa.array([fewest for _, fewest in parts], pa.int64()),
+                    _list_array([values for values, _ in parts]),
                 ],
-                ["id", "size", "low", "high", "values"],
+                ["id", "size", "low", "high", "fewest", "values"],
             )
 
-    return docs.mapInArrow(run, "id bigint, size bigint, low bigint, high bigint, values array<bigint>")
+    return docs.mapInArrow(run, "id bigint, size bigint, low bigint, high bigint, fewest bigint, values array<bigint>")
 
 
 def _if_few(ids: DataFrame) -> DataFrame:
@@ -230,14 +241,16 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     copies = classed.where("id <> class_id").select("id").distinct()
     parts = every.where("size > 0 AND id IS NOT NULL").join(_if_few(copies), "id", "left_anti")
     region = Window.partitionBy("region")
-    pairs = (
-        parts.select("id", F.explode("values").alias("region"))
-        .select("id", F.min("id").over(region).alias("pivot"), F.max("id").over(region).alias("most"))
+    shared = (
+        parts.select("id", "fewest", F.explode("values").alias("region"))
+        .select("id", "fewest", F.min("id").over(region).alias("pivot"), F.max("id").over(region).alias("most"))
         .where("pivot < most")
-        .select("id", "pivot")
     )
-    pairs = stored(pairs.distinct(), "similar-pairs")
-    texts = docs.join(_if_few(pairs.select("id").distinct()), "id", "left_semi")
+    pairs = shared.groupBy("id", "pivot").agg(F.count("*").alias("regions"), F.first("fewest").alias("fewest"))
+    enough = F.sum("regions").over(Window.partitionBy("id")) >= F.col("fewest")
+    pairs = pairs.withColumn("enough", enough).where("enough").select("id", "pivot")
+    pairs = stored(pairs, "similar-pairs")
+    texts = docs.join(_if_few(pairs.select(F.explode(F.array("id", "pivot")).alias("id")).distinct()), "id", "left_semi")
     sets = stored(shingle_sets(texts, length).select("id", "values"), "similar-sets")
     members, links = stored(_differences(pairs, sets), "similar-regions"), None
     while True:
