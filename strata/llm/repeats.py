@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.tables import stored
@@ -115,9 +115,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 )
 
     each = _with_stretches(docs, compared, "inner").mapInArrow(strings, "id bigint, first bigint, string bigint")
-    each = stored(each, "repeat-strings")
-    again = each.groupBy("string").count().where("count > 1").select("string")
-    single = each.join(again, "string", "left_semi").select("id", "first", F.col("first").alias("final"))
+    again = F.count("*").over(Window.partitionBy("string")) > 1
+    single = each.select("id", "first", again.alias("again")).where("again").select("id", "first", F.col("first").alias("final"))
     stretches = stored(repeated.select("id", "first", "final").unionByName(single), "repeat-stretches")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
