@@ -174,9 +174,10 @@ def _identified(texts: pa.Array, model: Model, cost: float) -> list[pa.Array]:
     slot, start, end, offsets, data = _letters(texts)
     first = np.searchsorted(start, offsets)
     label = _labels(_word_scores(model, slot, start, end, data), first, cost)
+    letters = end - start
     names, scores, spans = [], [], []
     for doc, (a, b) in enumerate(zip(first[:-1], first[1:], strict=True)):
-        own, size = label[a:b], (end - start)[a:b]
+        own, size = label[a:b], letters[a:b]
         text = data[offsets[doc] : offsets[doc + 1]]
         if a == b or not model.languages or not _has_letter(text):
             names.append("und")
