@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -123,12 +124,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         for batch in pieces(batches, "text"):
             data, offsets = text_bytes(batch.column("text"))
             removed, kept = [], []
-            for i, stretches in enumerate(batch.column("stretches").to_pylist()):
+            stretches = batch.column("stretches")
+            ends = np.cumsum([0, *pc.list_value_length(stretches).fill_null(0).to_pylist()])
+            first, final = (f.to_numpy(zero_copy_only=False) for f in stretches.flatten().flatten())
+            for i, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
                 text = data[offsets[i] : offsets[i + 1]]
-                edge = np.zeros(len(text) + 2, np.int64)
-                for s in stretches or []:
-                    edge[s["first"] + 1] += 1
-                    edge[s["final"] + LENGTH + 1] -= 1
+                size = len(text) + 2
+                edge = np.bincount(first[a:b] + 1, minlength=size) - np.bincount(final[a:b] + LENGTH + 1, minlength=size)
                 gone = np.cumsum(edge) > 0
                 turn = np.flatnonzero(gone[1:] != gone[:-1])
                 removed.append([{"start": int(a), "stop": int(b)} for a, b in zip(turn[::2], turn[1::2], strict=True)])
