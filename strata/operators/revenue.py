@@ -35,10 +35,10 @@ GOLD_KEYS = ("order_date", "customer_state")
 
 
 def customer_states(customers: DataFrame) -> DataFrame:
-    """One cleaned state per customer id, taken from any one of the id's rows
-    that has a state (NULL only when none has)."""
+    """One cleaned state per customer id: the smallest of its rows' states (NULL
+    only when none has one), so that every run of a refresh chooses alike."""
     return customers.groupBy("customer_id").agg(
-        TEXT_RULES["upper"](F.any_value("customer_state", ignoreNulls=True)).alias("customer_state")
+        F.min(TEXT_RULES["upper"](F.col("customer_state"))).alias("customer_state")
     )
 
 

@@ -40,7 +40,7 @@ WITH tot AS (
   SELECT order_id, SUM(payment_value) AS t FROM payments WHERE {payment_filter} GROUP BY order_id
 ),
 st AS (
-  SELECT customer_id, upper(trim(any_value(customer_state), ' ')) AS s FROM shoppers GROUP BY customer_id
+  SELECT customer_id, min(upper(trim(customer_state, ' '))) AS s FROM shoppers GROUP BY customer_id
 ),
 o AS (
   SELECT order_id, customer_id, {period} AS p FROM purchases WHERE {order_filter}

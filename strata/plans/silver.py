@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.text import check_rules
+from strata.functions.text import TEXT_RULES, check_rules
 from strata.operators.cleaning import dedup_by_key, standardize_text
 from strata.operators.columns import MONTH_KEY
 from strata.plans.specs import MARKETPLACE, TableSpec
@@ -19,12 +19,11 @@ from strata.sources.writers import SILVER_ROWS_PER_FILE, write_table
 def curate(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Dedup on the spec's keys, then apply its text rules.
 
-    Any one raw row of a key survives, except that a row whose
-    ``prefer_present`` columns are all set wins over one missing them: a
-    customer listed once with and once without a state keeps the state, as
-    the gold revenue lookup over the raw rows does.
+    The row with the smallest cleaned ``prefer_present`` values survives, and a
+    missing value comes last: a customer listed with several states keeps the
+    one that the gold revenue lookup over the raw rows takes.
     """
-    prefer = [F.col(c).isNull() for c in spec.prefer_present] or None
+    prefer = [TEXT_RULES["upper"](F.col(c)).asc_nulls_last() for c in spec.prefer_present] or None
     return standardize_text(dedup_by_key(df, spec.dedup_keys, prefer), spec.text_rules)
 
 

@@ -22,24 +22,32 @@ SILVER_ROWS_PER_FILE = 1_000_000
 GOLD_ROWS_PER_FILE = 50_000
 
 
-def _normalise(path: str) -> str:
-    p = path.rstrip("/")
-    for prefix in ("file://", "file:"):
-        if p.startswith(prefix):
-            p = p[len(prefix):]
-            break
-    while p.startswith("//"):
-        p = p[1:]
-    return p
+def _qualified_path(spark: SparkSession, path: str) -> str:
+    """The full form of a path, whether given relative, as a URI or with spaces."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    full = hadoop.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).makeQualified(hadoop)
+    return full.toString().rstrip("/")
+
+
+def _read_roots(df: DataFrame) -> list[str]:
+    """The folders and files named in the scans of a plan (not every file below them)."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    roots = []
+    for leaf in (leaves.apply(i) for i in range(leaves.size())):
+        relation = leaf.relation() if leaf.getClass().getSimpleName() == "LogicalRelation" else None
+        if relation is not None and relation.getClass().getSimpleName() == "HadoopFsRelation":
+            paths = relation.location().rootPaths()
+            roots += [paths.apply(i).toString() for i in range(paths.size())]
+    return roots
 
 
 def refuse_overlap(df: DataFrame, path: str) -> None:
-    """Raise ValueError if ``df`` reads any file at or below ``path``."""
-    target = _normalise(path)
-    for f in df.inputFiles():
-        src = _normalise(f)
-        if src == target or src.startswith(target + "/"):
-            raise ValueError(f"refusing to overwrite {path}: the job reads {f}")
+    """Raise ValueError if ``df`` reads ``path``, or anything above or below it."""
+    target = _qualified_path(df.sparkSession, path)
+    for root in _read_roots(df):
+        source = _qualified_path(df.sparkSession, root)
+        if f"{source}/".startswith(f"{target}/") or f"{target}/".startswith(f"{source}/"):
+            raise ValueError(f"refusing to overwrite {path}: the job reads {root}")
 
 
 def write_path(

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from strata.operators.columns import add_month_key
-from strata.operators.revenue import daily_state_revenue, monthly_state_revenue, orders_since
+from strata.operators.revenue import customer_states, daily_state_revenue, monthly_state_revenue, orders_since
 from strata.sources.readers import read_path
 from strata.sources.writers import write_path
 from tests.helpers import plan_text
@@ -147,3 +147,10 @@ def test_refresh_bound_is_pushed_to_the_scan(spark, sf001):
     plan = plan_text(daily_state_revenue(o, c, p, since=dt.date(2023, 6, 30)))
     pushed = [line for line in plan.splitlines() if "PushedFilters:" in line and "order_purchase_timestamp" in line]
     assert pushed and "GreaterThanOrEqual(order_purchase_timestamp" in pushed[0]
+
+
+def test_a_customer_with_two_states_always_gets_the_smaller(spark):
+    rows = [("c", " sp"), ("c", "RJ "), ("c", None), ("d", None)]
+    for order in (rows, rows[::-1]):
+        customers = spark.createDataFrame(order, "customer_id string, customer_state string").coalesce(1)
+        assert dict(map(tuple, customer_states(customers).collect())) == {"c": "RJ", "d": None}

@@ -111,3 +111,15 @@ def test_silver_orders_from_bronze_keep_month_folders(spark, folder):
     assert got == {"o1": ("delivered", "2021-01"), "o2": ("shipped", "2021-02"), "o3": ("shipped", None)}
     plain = silver.store(spark, raw, spec, f"{folder}/silver_raw")
     assert "order_month" not in plain.columns
+
+
+@pytest.mark.parametrize("form", ["{0}", "file:{0}", "file://{0}/", "relative"])
+def test_overwriting_an_input_is_refused_in_every_spelling(spark, folder, form):
+    path = f"{folder}/with space"
+    spark.range(5).write.parquet(path)
+    named = os.path.relpath(path) if form == "relative" else form.format(path)
+    with pytest.raises(ValueError, match="refusing"):
+        write_path(spark.read.parquet(path), named)
+    with pytest.raises(ValueError, match="refusing"):
+        write_path(spark.read.parquet(named), path)
+    assert spark.read.parquet(path).count() == 5
