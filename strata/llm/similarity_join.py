@@ -185,11 +185,16 @@ def _next_regions(members: DataFrame, labels: DataFrame, percent: int) -> DataFr
     many of them, less one, and leaves out those that most members have.
     Regions with the same members are taken once.
     """
+    labelled = members.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    unconnected = (
+        labelled.groupBy("region")
+        .agg(F.min("room").alias("least_room"), F.min("label").alias("least"), F.max("label").alias("most"))
+        .where("least < most")
+        .select("region", "least_room")
+    )
     shared = F.ceil((F.col("room") + F.col("least_room")) / (2 * (100 + percent)))
     each = (
-        members.join(members.groupBy("region").agg(F.min("room").alias("least_room")), "region")
-        .join(labels, "id", "left")
-        .withColumn("label", F.coalesce("label", "id"))
+        labelled.join(unconnected, "region")
         .withColumn("kept", F.size("differ") - F.greatest(shared, F.lit(1)) + 1)
         .where("kept > 0")
         .select("region", "id", "label", "kept", F.explode("differ").alias("gram"))
