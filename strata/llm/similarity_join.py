@@ -182,8 +182,10 @@ def _next_regions(members: DataFrame, labels: DataFrame, percent: int) -> DataFr
 
     A member can only be within reach of another if they share so many
     differences that their joint ``room`` falls to 0. So it may leave out that
-    many of them, less one, and leaves out those that most members have.
-    Regions with the same members are taken once.
+    many of them, less one, and leaves out those that most members have. By the
+    triangle inequality a distant member has partners at a similar distance only,
+    so their ``room`` lies in a window below its own, and it shares most of its
+    differences with them. Regions with the same members are taken once.
     """
     labelled = members.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     unconnected = (
@@ -192,7 +194,9 @@ def _next_regions(members: DataFrame, labels: DataFrame, percent: int) -> DataFr
         .where("least < most")
         .select("region", "least_room")
     )
-    shared = F.ceil((F.col("room") + F.col("least_room")) / (2 * (100 + percent)))
+    window = F.col("size") * (2 * (100 - percent) * 100) / percent
+    least_room = F.greatest("least_room", F.floor(F.col("room") - window))
+    shared = F.ceil((F.col("room") + least_room) / (2 * (100 + percent)))
     each = (
         labelled.join(unconnected, "region")
         .withColumn("kept", F.size("differ") - F.greatest(shared, F.lit(1)) + 1)
