@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.tables import stored
+from strata.llm.tables import discard, stored
 from strata.llm.words import BASE, BYTE_VALUES, mix, pieces, powers, text_bytes
 
 #: Bytes of a passage that counts as repeated, and of the strings hashed inside it.
@@ -119,6 +119,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     again = F.count("*").over(Window.partitionBy("string")) > 1
     single = each.select("id", "first", again.alias("again")).where("again").select("id", "first", F.col("first").alias("final"))
     stretches = stored(repeated.select("id", "first", "final").unionByName(single), "repeat-stretches")
+    discard(runs)
+    discard(compared)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):

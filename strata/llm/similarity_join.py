@@ -38,7 +38,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected
-from strata.llm.tables import stored
+from strata.llm.tables import discard, stored
 from strata.llm.words import SPACED_FOLDED, mix, pieces, shingles, split
 
 #: Up to this many rows of one or two ids (16 MB) are broadcast; more are joined by a shuffle.
@@ -259,16 +259,20 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     enough = F.sum("regions").over(Window.partitionBy("id")) >= F.col("fewest")
     pairs = pairs.withColumn("enough", enough).where("enough").select("id", "pivot")
     pairs = stored(pairs, "similar-pairs")
+    discard(every)
     texts = docs.join(_if_few(pairs.select(F.explode(F.array("id", "pivot")).alias("id")).distinct()), "id", "left_semi")
     sets = stored(shingle_sets(texts, length).select("id", "values"), "similar-sets")
-    members, links = stored(_differences(pairs, sets), "similar-regions"), None
+    regions, links = stored(_differences(pairs, sets), "similar-regions"), None
+    discard(sets)
     while True:
-        members = stored(_centered(members, percent), "similar-centered")
+        members = stored(_centered(regions, percent), "similar-centered")
+        discard(regions)
         found = _links(members)
         links = stored((found if links is None else links.unionByName(found)).distinct(), "similar-links")
         labels = connected(links)
-        members = stored(_next_regions(members, labels, percent), "similar-regions")
-        if members.isEmpty():
+        regions = stored(_next_regions(members, labels, percent), "similar-regions")
+        discard(members)
+        if regions.isEmpty():
             break
     return (
         classed.join(labels.withColumnRenamed("id", "class_id"), "class_id", "left")
