@@ -139,6 +139,7 @@ def upsert_by_key(
     max_rows_per_file: int | None = None,
     layout: str = "rebalance",
     null_safe: bool = True,
+    whole_partitions: bool = False,
 ) -> None:
     """Upsert ``source`` into the table at ``target_path``, replayably.
 
@@ -163,7 +164,9 @@ def upsert_by_key(
     partition, for tables whose partitions are known to stay small.
     ``null_safe=False`` compares keys with plain equality, as a SQL
     ``MERGE ... ON a.k = b.k`` does: a source row with a NULL key is then
-    inserted beside the stored one.
+    inserted beside the stored one. ``whole_partitions=True`` says that the
+    source holds all rows of its partitions: they replace the stored ones, so
+    keys that the source lacks go.
     """
     if partition_col not in keys:
         raise ValueError("the partition column must be one of the merge keys")
@@ -177,7 +180,7 @@ def upsert_by_key(
         write_path(source, source_path)
         source = read_path(spark, source_path, schema)
         touched = check_and_list_partitions(source, keys, partition_col, MAX_LISTED_PARTITIONS)
-        if target is None:
+        if target is None or whole_partitions:
             merged = source
         else:
             merged = merge_rows(target, source, keys, partition_col, touched, null_safe)

@@ -221,8 +221,9 @@ def refresh_touched(
     ``until``] touches, however old: a late payment or a re-sent order
     repairs its own date. Each touched date is recomputed whole from all of
     its orders landed by ``until`` and all of their payments (a semi join on
-    the few touched dates, then on their order ids), and upserted by (date,
-    state); other dates are not read or rewritten. ``after=None`` (or a
+    the few touched dates, then on their order ids), and replaces what is
+    stored for it, so a group goes when its customers have another state by
+    now; other dates are not read or rewritten. ``after=None`` (or a
     missing table) builds gold from everything landed by ``until``. Run
     folders make a stopped refresh repeatable, as in ``refresh_gold``.
     Customers carry no landing time and are taken as they are: a changed
@@ -247,7 +248,7 @@ def refresh_touched(
     # A gold date holds at most one row per state, so each date is written whole.
     upsert_by_key(
         spark, path, recompute, GOLD_KEYS, "order_date", GOLD, f"{run_folder}/stage",
-        GOLD_ROWS_PER_FILE, layout="cluster",
+        GOLD_ROWS_PER_FILE, layout="cluster", whole_partitions=True,
     )
     mark_done(spark, done)
 

@@ -11,16 +11,20 @@ from strata.plans import gold
 ORDERS = "order_id string, customer_id string, order_purchase_timestamp string, loaded_at timestamp_ntz"
 CUSTOMERS = "customer_id string, customer_state string"
 PAYMENTS = "order_id string, payment_value double, loaded_at timestamp_ntz"
-T0 = dt.datetime(2018, 1, 3)
-D1, D2 = dt.date(2018, 1, 1), dt.date(2018, 1, 2)
+T0 = dt.datetime(2019, 7, 10)
+D1, D2 = dt.date(2019, 7, 4), dt.date(2019, 7, 9)
 
+# Made-up rows: one group of two orders, an unknown customer and a payment without an order.
 ORDER_ROWS = [
-    ("o1", "c1", "2018-01-01 10:00:00", T0),
-    ("o2", "c2", "2018-01-01 12:00:00", T0),
-    ("o3", "c1", "2018-01-02 09:00:00", T0),
+    ("k1", "mia", "2019-07-04 18:20:00", T0),
+    ("k2", "mia", "2019-07-04 19:45:00", T0),
+    ("k3", "noor", "2019-07-09 06:10:00", T0),
+    ("k4", "ghost", "2019-07-09 22:30:00", T0),
+]
+CUSTOMER_ROWS = [("mia", "CE"), ("noor", "GO")]
+PAYMENT_ROWS = [
+    ("k1", 40.0, T0), ("k1", 2.0, T0), ("k2", 8.0, T0), ("k3", 31.0, T0), ("k4", 6.0, T0), ("none", 99.0, T0),
 ]
-CUSTOMER_ROWS = [("c1", "SP"), ("c2", "RJ")]
-PAYMENT_ROWS = [("o1", 100.0, T0), ("o2", 200.0, T0), ("o3", 150.0, T0)]
 
 
 def frames(spark, orders=ORDER_ROWS, customers=CUSTOMER_ROWS, payments=PAYMENT_ROWS):
@@ -41,38 +45,36 @@ def build(spark, path, **kw):
 
 def test_refresh_keeps_midnight_orders(spark, folder):
     path = f"{folder}/gold"
-    orders = ORDER_ROWS + [("o4", "c1", "2018-01-02 00:00:00", T0)]
-    payments = PAYMENT_ROWS + [("o4", 10.0, T0)]
+    orders = ORDER_ROWS + [("k5", "noor", "2019-07-09 00:00:00", T0)]
+    payments = PAYMENT_ROWS + [("k5", 10.0, T0)]
     build(spark, path, orders=orders, payments=payments)
-    assert stored(spark, path)[(D2, "SP")] == 160.0
+    assert stored(spark, path)[(D2, "GO")] == 41.0
     gold.refresh_gold(spark, path, *frames(spark, orders=orders, payments=payments), f"{folder}/r1")
-    assert stored(spark, path)[(D2, "SP")] == 160.0
+    assert stored(spark, path)[(D2, "GO")] == 41.0
 
 
 def test_null_state_group_is_upserted_not_repeated(spark, folder):
     path = f"{folder}/gold"
-    orders = ORDER_ROWS + [("o5", "nobody", "2018-01-02 08:00:00", T0)]
-    payments = PAYMENT_ROWS + [("o5", 5.0, T0)]
-    build(spark, path, orders=orders, payments=payments)
+    build(spark, path)
     for run in ("r1", "r2"):
-        gold.refresh_gold(spark, path, *frames(spark, orders=orders, payments=payments), f"{folder}/{run}")
+        gold.refresh_gold(spark, path, *frames(spark), f"{folder}/{run}")
     rows = gold.read_gold(spark, path).where("customer_state IS NULL").collect()
-    assert [(r.order_date, r.daily_revenue) for r in rows] == [(D2, 5.0)]
+    assert [(r.order_date, r.daily_revenue) for r in rows] == [(D2, 6.0)]
 
 
 def test_missing_target_gets_a_full_build(spark, folder):
     path = f"{folder}/gold"
     gold.refresh_gold(spark, path, *frames(spark), f"{folder}/r1")
-    assert stored(spark, path) == {(D1, "SP"): 100.0, (D1, "RJ"): 200.0, (D2, "SP"): 150.0}
+    assert stored(spark, path) == {(D1, "CE"): 50.0, (D2, "GO"): 31.0, (D2, None): 6.0}
 
 
 def test_late_payment_needs_a_lookback(spark, folder):
-    late = PAYMENT_ROWS + [("o1", 25.0, T0)]
-    for lookback, want in ((0, 100.0), (1, 125.0)):
+    late = PAYMENT_ROWS + [("k1", 25.0, T0)]
+    for lookback, want in ((0, 50.0), (5, 75.0)):
         path = f"{folder}/gold{lookback}"
         build(spark, path)
         gold.refresh_gold(spark, path, *frames(spark, payments=late), f"{folder}/r{lookback}", lookback)
-        assert stored(spark, path)[(D1, "SP")] == want
+        assert stored(spark, path)[(D1, "CE")] == want
 
 
 def test_second_refresh_changes_nothing(spark, folder):
@@ -87,10 +89,10 @@ def test_second_refresh_changes_nothing(spark, folder):
 def test_finished_run_is_not_applied_again(spark, folder):
     path = f"{folder}/gold"
     build(spark, path)
-    more = PAYMENT_ROWS + [("o3", 1.0, T0)]
+    more = PAYMENT_ROWS + [("k3", 1.0, T0)]
     gold.refresh_gold(spark, path, *frames(spark, payments=more), f"{folder}/r1")
     after = stored(spark, path)
-    gold.refresh_gold(spark, path, *frames(spark, payments=more + [("o3", 50.0, T0)]), f"{folder}/r1")
+    gold.refresh_gold(spark, path, *frames(spark, payments=more + [("k3", 50.0, T0)]), f"{folder}/r1")
     assert stored(spark, path) == after
 
 
@@ -170,71 +172,69 @@ def test_late_arrivals(spark):
 
 
 def test_touched_refresh_repairs_old_dates_exactly(spark, folder):
-    t1, t2 = dt.datetime(2018, 3, 1), dt.datetime(2018, 4, 1)
+    t1, t2 = dt.datetime(2019, 9, 1), dt.datetime(2019, 10, 1)
     orders = ORDER_ROWS + [
-        ("o1", "c1", "2018-01-01 10:00:00", t1),  # re-sent order row: counts again
-        ("o6", "c2", "2018-02-10 08:00:00", t1),  # new date
-        ("o7", "c2", "2018-2-10 08:00:00", t1),  # malformed time: NULL date
-        ("o8", "c1", "2018-03-01 08:00:00", t2),  # lands after the second cut
+        ("k1", "mia", "2019-07-04 18:20:00", t1),  # re-sent order row: counts again
+        ("k6", "noor", "2019-08-10 08:00:00", t1),  # new date
+        ("k7", "noor", "2019-8-10 08:00:00", t1),  # malformed time: NULL date
+        ("k8", "mia", "2019-09-01 08:00:00", t2),  # lands after the second cut
     ]
     payments = PAYMENT_ROWS + [
-        ("o3", 7.0, t1),  # late payment for an old date
-        ("o6", None, t1),
-        ("o7", 3.0, t1),
-        ("o8", 4.0, t2),
-        ("o2", 1.0, t2),
+        ("k3", 7.0, t1),  # late payment for an old date
+        ("k6", None, t1),
+        ("k7", 3.0, t1),
+        ("k8", 4.0, t2),
+        ("k2", 1.0, t2),
     ]
     o, c, p = frames(spark, orders=orders, payments=payments)
     path = f"{folder}/gold"
     gold.refresh_touched(spark, path, o, c, p, None, T0, f"{folder}/r0")
-    untouched = sorted(glob.glob(f"{path}/order_date=2018-01-01/*.parquet"))
+    untouched = sorted(glob.glob(f"{path}/order_date=2019-07-04/*.parquet"))
     gold.refresh_touched(spark, path, o, c, p, T0, t1, f"{folder}/r1")
-    assert sorted(glob.glob(f"{path}/order_date=2018-01-01/*.parquet")) != untouched
-    after_t1 = sorted(glob.glob(f"{path}/order_date=2018-01-02/*.parquet"))
+    assert sorted(glob.glob(f"{path}/order_date=2019-07-04/*.parquet")) != untouched
+    after_t1 = sorted(glob.glob(f"{path}/order_date=2019-07-09/*.parquet"))
     landed = o.where(o.loaded_at <= t1), p.where(p.loaded_at <= t1)
     assert stored(spark, path) == {
         (r[0], r[1]): r[2] for r in daily_state_revenue(landed[0], c, landed[1]).collect()
     }
     gold.refresh_touched(spark, path, o, c, p, t1, t2, f"{folder}/r2")
-    assert sorted(glob.glob(f"{path}/order_date=2018-01-02/*.parquet")) == after_t1
+    assert sorted(glob.glob(f"{path}/order_date=2019-07-09/*.parquet")) == after_t1
     assert stored(spark, path) == {(r[0], r[1]): r[2] for r in daily_state_revenue(o, c, p).collect()}
 
 
 def test_touched_dates_of_a_window(spark):
-    orders = ORDER_ROWS + [("o9", "c1", "junk", dt.datetime(2018, 2, 1))]
-    payments = PAYMENT_ROWS + [("o2", 1.0, dt.datetime(2018, 2, 1)), ("zz", 1.0, dt.datetime(2018, 2, 1))]
+    orders = ORDER_ROWS + [("k9", "mia", "junk", dt.datetime(2019, 8, 1))]
+    payments = PAYMENT_ROWS + [("k2", 1.0, dt.datetime(2019, 8, 1)), ("zz", 1.0, dt.datetime(2019, 8, 1))]
     o, _, p = frames(spark, orders=orders, payments=payments)
-    got = {r[0] for r in gold.touched_dates(o, p, T0, dt.datetime(2018, 3, 1)).collect()}
+    got = {r[0] for r in gold.touched_dates(o, p, T0, dt.datetime(2019, 9, 1)).collect()}
     assert got == {D1, None}
 
 
 def test_strict_bound_drops_midnight_orders_from_the_recomputed_group(spark, folder):
     path = f"{folder}/gold"
-    orders = ORDER_ROWS + [("o4", "c1", "2018-01-02 00:00:00", T0)]
-    payments = PAYMENT_ROWS + [("o4", 10.0, T0)]
+    orders = ORDER_ROWS + [("k5", "noor", "2019-07-09 00:00:00", T0)]
+    payments = PAYMENT_ROWS + [("k5", 10.0, T0)]
     build(spark, path, orders=orders, payments=payments)
     gold.refresh_gold(spark, path, *frames(spark, orders=orders, payments=payments), f"{folder}/r1",
                       inclusive=False)
-    assert stored(spark, path)[(D2, "SP")] == 150.0
+    assert stored(spark, path)[(D2, "GO")] == 31.0
 
 
 def test_plain_key_equality_repeats_the_null_state_group(spark, folder):
     path = f"{folder}/gold"
-    orders = ORDER_ROWS + [("o5", "nobody", "2018-01-02 08:00:00", T0)]
-    payments = PAYMENT_ROWS + [("o5", 5.0, T0)]
-    build(spark, path, orders=orders, payments=payments)
+    build(spark, path)
     for run in ("r1", "r2"):
-        gold.refresh_gold(spark, path, *frames(spark, orders=orders, payments=payments), f"{folder}/{run}",
+        gold.refresh_gold(spark, path, *frames(spark), f"{folder}/{run}",
                           null_safe=False)
     rows = gold.read_gold(spark, path).where("customer_state IS NULL").collect()
-    assert [(r.order_date, r.daily_revenue) for r in rows] == [(D2, 5.0)] * 3
-    assert stored(spark, path)[(D2, "SP")] == 150.0
+    assert [(r.order_date, r.daily_revenue) for r in rows] == [(D2, 6.0)] * 3
+    assert stored(spark, path)[(D2, "GO")] == 31.0
 
 
 def test_touched_replay_equals_full_build_after_every_cut(spark, folder):
-    cuts = [T0, dt.datetime(2018, 3, 1), dt.datetime(2018, 4, 1)]
-    orders = ORDER_ROWS + [("o6", "c2", "2018-02-10 08:00:00", cuts[1]), ("o1", "c1", "2018-01-01 10:00:00", cuts[2])]
-    payments = PAYMENT_ROWS + [("o6", 2.0, cuts[2]), ("o3", 7.0, cuts[1]), ("zz", 1.0, cuts[1])]
+    cuts = [T0, dt.datetime(2019, 9, 1), dt.datetime(2019, 10, 1)]
+    orders = ORDER_ROWS + [("k6", "noor", "2019-08-10 08:00:00", cuts[1]), ("k1", "mia", "2019-07-04 18:20:00", cuts[2])]
+    payments = PAYMENT_ROWS + [("k6", 2.0, cuts[2]), ("k3", 7.0, cuts[1]), ("zz", 1.0, cuts[1])]
     o, c, p = frames(spark, orders=orders, payments=payments)
     for n in range(1, len(cuts) + 1):
         path = f"{folder}/gold{n}"
@@ -250,12 +250,23 @@ def test_orders_of_dates_prunes_month_folders(spark, folder):
     from strata.sources.writers import write_path
     from tests.helpers import plan_text
 
-    orders = ORDER_ROWS + [("o6", "c2", "2018-02-10 08:00:00", T0), ("o7", "c2", "junk", T0)]
+    orders = ORDER_ROWS + [("k6", "noor", "2019-08-10 08:00:00", T0), ("k7", "noor", "junk", T0)]
     o = add_month_key(frames(spark, orders=orders)[0], "order_purchase_timestamp")
     write_path(o, f"{folder}/o", ["order_month"])
     stored_orders = read_path(spark, f"{folder}/o")
     dates = spark.createDataFrame([(D2,), (None,)], "order_date date")
     chosen = gold.orders_of_dates(stored_orders, dates)
-    assert sorted(r.order_id for r in chosen.collect()) == ["o3", "o7"]
+    assert sorted(r.order_id for r in chosen.collect()) == ["k3", "k4", "k7"]
     partition_filters = plan_text(chosen).split("PartitionFilters:")[1].split("\n")[0]
-    assert "2018-01" in partition_filters and "2018-02" not in partition_filters
+    assert "2019-07" in partition_filters and "2019-08" not in partition_filters
+
+
+def test_touched_refresh_drops_groups_that_are_gone(spark, folder):
+    # The unknown customer's row arrives after the first build, then a late payment touches the date.
+    path, late = f"{folder}/gold", dt.datetime(2019, 9, 1)
+    o, c, p = frames(spark, payments=PAYMENT_ROWS + [("k3", 1.0, late)])
+    gold.refresh_touched(spark, path, o, c, p, None, T0, f"{folder}/r0")
+    assert stored(spark, path)[(D2, None)] == 6.0
+    known = frames(spark, customers=CUSTOMER_ROWS + [("ghost", "GO")])[1]
+    gold.refresh_touched(spark, path, o, known, p, T0, late, f"{folder}/r1")
+    assert stored(spark, path) == {(D1, "CE"): 50.0, (D2, "GO"): 38.0}
