@@ -7,8 +7,9 @@ from pyspark.sql.types import StructType
 
 from strata.sources.schemas import SOURCES
 
-# Marker read as NULL besides an unquoted empty field.
-CSV_NULL = "\\N"
+# Spark reads this text as NULL besides an unquoted empty field. Unicode bars the
+# character from texts, so no value is lost.
+CSV_NULL = "\ufdd0"
 
 
 def read_csv(
@@ -16,18 +17,20 @@ def read_csv(
     path: str,
     schema: StructType | None = None,
     header: bool = True,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read headed CSV text, as ``write_csv`` writes it.
 
     With a schema nothing is inferred, so values such as ``01001`` keep their
     leading zeros and no extra pass over the file is needed; without one the
     types are inferred. Outer spaces and tabs are kept; quotes inside values
-    are doubled. An unquoted empty field (or ``\\N``) reads as NULL, while a
-    quoted empty string stays empty.
+    are doubled. An unquoted empty field reads as NULL, while a quoted
+    empty string stays empty. ``multiline`` allows line breaks inside values;
+    each file is then read by one task, while others are split.
     """
     reader = (
         spark.read.option("header", header)
-        .option("multiLine", True)
+        .option("multiLine", multiline)
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", CSV_NULL)

@@ -70,22 +70,25 @@ def test_catalog_table_name_and_path_agree(spark, folder):
     assert read_table(spark, "strata_test_named").count() == 3
 
 
-def test_csv_round_trip_keeps_values(spark, folder):
+@pytest.mark.parametrize("multiline", [False, True])
+def test_csv_round_trip_keeps_values(spark, folder, multiline):
     # Made-up customer rows with awkward text, for the round trip only.
     rows = [
         ("c1", "u1", "01001", "  são paulo ", "SP"),
         ("c2", "u2", "00020", 'a, "quoted"\tcity', "rj"),
         ("c3", "u3", "99999", None, None),
         ("c4", "u4", "12345", "", " "),
+        ("c5", "u5", "\\N", "N", "\\N"),
     ]
     schema = columns(
         "customer_id string, customer_unique_id string, customer_zip_code_prefix string, "
         "customer_city string, customer_state string"
     )
+    rows += [("c6", "u6", "1", "two\nlines", "x")] if multiline else []
     df = spark.createDataFrame(rows, schema)
     path = f"{folder}/csv"
     write_csv(df, path)
-    back = read_csv(spark, path, schema)
+    back = read_csv(spark, path, schema, multiline=multiline)
     assert sorted(back.collect(), key=lambda r: r[0]) == sorted(df.collect(), key=lambda r: r[0])
     assert back.columns == schema.fieldNames()
 
