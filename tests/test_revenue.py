@@ -16,14 +16,17 @@ ORDERS = "order_id string, customer_id string, order_purchase_timestamp string"
 CUSTOMERS = "customer_id string, customer_state string"
 PAYMENTS = "order_id string, payment_value double"
 
+# Made-up orders: one group of two orders, one order paid in two parts.
 BASE_ORDERS = [
-    ("o1", "c1", "2018-01-01 10:00:00"),
-    ("o2", "c2", "2018-01-01 12:00:00"),
-    ("o3", "c1", "2018-01-02 09:00:00"),
+    ("north-1", "ana", "2021-03-08 07:15:00"),
+    ("north-2", "ana", "2021-03-08 21:40:00"),
+    ("south-1", "bo", "2021-03-08 13:05:00"),
+    ("south-2", "bo", "2021-03-11 16:30:00"),
 ]
-BASE_CUSTOMERS = [("c1", "SP"), ("c2", "RJ")]
-BASE_PAYMENTS = [("o1", 100.0), ("o2", 200.0), ("o3", 150.0)]
-D1, D2 = dt.date(2018, 1, 1), dt.date(2018, 1, 2)
+BASE_CUSTOMERS = [("ana", "PA"), ("bo", "RS")]
+BASE_PAYMENTS = [("north-1", 12.5), ("north-1", 7.5), ("north-2", 30.0), ("south-1", 64.0), ("south-2", 9.0)]
+D1, D2 = dt.date(2021, 3, 8), dt.date(2021, 3, 11)
+BASE_REVENUE = {(D1, "PA"): 50.0, (D1, "RS"): 64.0, (D2, "RS"): 9.0}
 
 
 def revenue(spark, orders=BASE_ORDERS, customers=BASE_CUSTOMERS, payments=BASE_PAYMENTS):
@@ -35,41 +38,41 @@ def revenue(spark, orders=BASE_ORDERS, customers=BASE_CUSTOMERS, payments=BASE_P
     return {(r.order_date, r.customer_state): r.daily_revenue for r in df.collect()}
 
 
-def test_worked_example(spark):
-    assert revenue(spark) == {(D1, "SP"): 100.0, (D1, "RJ"): 200.0, (D2, "SP"): 150.0}
+def test_groups_sum_all_payments_of_all_orders(spark):
+    assert revenue(spark) == BASE_REVENUE
 
 
 def test_split_payment_adds_up(spark):
-    assert revenue(spark, payments=BASE_PAYMENTS + [("o1", 25.0)])[(D1, "SP")] == 125.0
+    assert revenue(spark, payments=BASE_PAYMENTS + [("south-1", 25.0)])[(D1, "RS")] == 89.0
 
 
-def test_two_orders_in_one_group(spark):
-    got = revenue(spark, orders=BASE_ORDERS + [("o4", "c1", "2018-01-01 11:00:00")],
-                  payments=BASE_PAYMENTS + [("o4", 5.0)])
-    assert got[(D1, "SP")] == 105.0
+def test_another_order_joins_its_group(spark):
+    got = revenue(spark, orders=BASE_ORDERS + [("north-3", "ana", "2021-03-08 11:00:00")],
+                  payments=BASE_PAYMENTS + [("north-3", 5.0)])
+    assert got[(D1, "PA")] == 55.0
 
 
 def test_unpaid_order_drops_out(spark):
-    assert (D2, "SP") not in revenue(spark, payments=BASE_PAYMENTS[:2])
+    assert (D2, "RS") not in revenue(spark, payments=BASE_PAYMENTS[:-1])
 
 
 def test_unknown_customer_gives_null_state(spark):
     got = revenue(spark, customers=BASE_CUSTOMERS[:1])
-    assert got[(D1, None)] == 200.0
+    assert got[(D1, None)] == 64.0
 
 
 def test_null_payment_gives_null_revenue(spark):
-    got = revenue(spark, payments=BASE_PAYMENTS[:2] + [("o3", None)])
-    assert (D2, "SP") in got and got[(D2, "SP")] is None
+    got = revenue(spark, payments=BASE_PAYMENTS[:-1] + [("south-2", None)])
+    assert (D2, "RS") in got and got[(D2, "RS")] is None
 
 
 def test_repeated_order_row_counts_twice(spark):
-    assert revenue(spark, orders=BASE_ORDERS + [BASE_ORDERS[1]])[(D1, "RJ")] == 400.0
+    assert revenue(spark, orders=BASE_ORDERS + [BASE_ORDERS[2]])[(D1, "RS")] == 128.0
 
 
 def test_malformed_time_is_a_null_date_group(spark):
-    got = revenue(spark, orders=BASE_ORDERS + [("o5", "c1", "junk")], payments=BASE_PAYMENTS + [("o5", 1.0)])
-    assert got[(None, "SP")] == 1.0
+    got = revenue(spark, orders=BASE_ORDERS + [("north-9", "ana", "junk")], payments=BASE_PAYMENTS + [("north-9", 1.0)])
+    assert got[(None, "PA")] == 1.0
 
 
 def test_payments_of_unknown_orders_are_ignored(spark):
@@ -77,8 +80,8 @@ def test_payments_of_unknown_orders_are_ignored(spark):
 
 
 def test_state_is_cleaned_and_one_row_per_customer(spark):
-    got = revenue(spark, customers=[("c1", " sp "), ("c1", " sp "), ("c2", "rj")])
-    assert got == {(D1, "SP"): 100.0, (D1, "RJ"): 200.0, (D2, "SP"): 150.0}
+    got = revenue(spark, customers=[("ana", " pa "), ("ana", " pa "), ("bo", "rs")])
+    assert got == BASE_REVENUE
 
 
 def test_monthly_equals_daily_summed_by_month(spark, sf001):
@@ -104,26 +107,26 @@ def test_month_grain_columns(spark):
         spark.createDataFrame(BASE_PAYMENTS, PAYMENTS),
     )
     assert df.columns == ["order_month", "customer_state", "monthly_revenue"]
-    assert {(r[0], r[1]): r[2] for r in df.collect()} == {("2018-01", "SP"): 250.0, ("2018-01", "RJ"): 200.0}
+    assert {(r[0], r[1]): r[2] for r in df.collect()} == {("2021-03", "PA"): 50.0, ("2021-03", "RS"): 73.0}
 
 
 def test_month_folders_are_pruned_and_rows_unchanged(spark, folder):
     orders = spark.createDataFrame(
         BASE_ORDERS + [
-            ("o4", "c2", "2018-01-31 23:59:59"),
-            ("o5", "c2", "2018-02-01 00:00:00"),
-            ("o6", "c1", "2018-1-02 09:00:00"),  # malformed
-            ("o7", "c1", None),
+            ("late-1", "bo", "2021-03-31 23:59:59"),
+            ("late-2", "bo", "2021-04-01 00:00:00"),
+            ("odd-1", "ana", "2021-4-02 09:00:00"),  # malformed
+            ("odd-2", "ana", None),
         ],
         ORDERS,
     )
     write_path(add_month_key(orders, "order_purchase_timestamp"), f"{folder}/o", ["order_month"])
     stored = read_path(spark, f"{folder}/o")
-    since = dt.date(2018, 1, 31)
+    since = dt.date(2021, 3, 31)
     recent = orders_since(stored, since)
     assert "(order_month" in plan_text(recent).split("PartitionFilters:")[1].split("\n")[0]
-    assert sorted(r.order_id for r in recent.collect()) == ["o4", "o5"]
-    assert sorted(r.order_id for r in orders_since(orders, since).collect()) == ["o4", "o5"]
+    assert sorted(r.order_id for r in recent.collect()) == ["late-1", "late-2"]
+    assert sorted(r.order_id for r in orders_since(orders, since).collect()) == ["late-1", "late-2"]
 
 
 def test_flagship_plan_reads_only_needed_columns_and_sums_map_side(spark, sf001):
