@@ -14,11 +14,12 @@ def connected(links: DataFrame) -> DataFrame:
     ``links`` has ``a`` and ``b`` with ``a < b``. Each round points every id
     at the smallest id beside it, so long chains halve and every component
     ends as a star around its smallest member. The links are never collected:
-    a round is two shuffles, and its result is stored.
+    each round's result is stored, and rounds end when only stars are left.
     """
-    edges = links.select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u")).where("u < v").distinct()
-    before = None
-    while True:
+    edges = stored(
+        links.select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u")).where("u < v").distinct(), "component-links"
+    )
+    while not _only_stars(edges):
         # every larger neighbour of an id is tied to the smallest id beside it
         both = edges.unionByName(edges.select(F.col("u").alias("v"), F.col("v").alias("u")))
         least = both.groupBy("v").agg(F.least(F.min("u"), F.col("v")).alias("m"))
@@ -29,9 +30,14 @@ def connected(links: DataFrame) -> DataFrame:
             low.select("v", F.col("m").alias("u"))
         )
         edges = stored(small.where("u < v").distinct(), "component-links")
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if now == before:
-            break
-        before = now
     ids = edges.select(F.col("v").alias("id"), F.col("u").alias("label"))
-    return stored(ids.unionByName(edges.select(F.col("u").alias("id"), F.col("u").alias("label")).distinct()), "components")
+    return ids.unionByName(edges.select(F.col("u").alias("id"), F.col("u").alias("label")).distinct())
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether each id is either tied to one smaller id and nothing else, or to larger ids only."""
+    ends = edges.select(F.col("v").alias("id"), F.lit(1).alias("smaller")).unionByName(
+        edges.select(F.col("u").alias("id"), F.lit(0).alias("smaller"))
+    )
+    ties = ends.groupBy("id").agg(F.sum("smaller").alias("smaller"), F.count("*").alias("all"))
+    return ties.where("smaller > 0 AND all > 1").isEmpty()

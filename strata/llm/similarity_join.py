@@ -262,13 +262,14 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     discard(every)
     texts = docs.join(_if_few(pairs.select(F.explode(F.array("id", "pivot")).alias("id")).distinct()), "id", "left_semi")
     sets = stored(shingle_sets(texts, length).select("id", "values"), "similar-sets")
-    regions, links = stored(_differences(pairs, sets), "similar-regions"), None
+    regions, labels = stored(_differences(pairs, sets), "similar-regions"), None
     discard(sets)
     while True:
         members = stored(_centered(regions, percent), "similar-centered")
         discard(regions)
-        found = _links(members)
-        links = stored((found if links is None else links.unionByName(found)).distinct(), "similar-links")
+        links = _links(members)
+        if labels is not None:  # groups found earlier are kept as links to their smallest ids
+            links = links.unionByName(labels.select(F.col("label").alias("a"), F.col("id").alias("b")))
         labels = connected(links)
         regions = stored(_next_regions(members, labels, percent), "similar-regions")
         discard(members)
