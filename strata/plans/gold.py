@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.time import day_of, month_of, parse_wallclock, wallclock_literal
@@ -176,12 +176,15 @@ def touched_dates(
     """
     lo, hi = wallclock_literal(after), wallclock_literal(until)
     window = (F.col("loaded_at") > lo) & (F.col("loaded_at") <= hi)
-    dated = orders.where(F.col("loaded_at") <= hi).select(
-        "order_id", "loaded_at", day_of(parse_wallclock(ORDER_TIME)).alias("order_date")
-    )
-    late_ids = payments.where(window).select("order_id")
-    from_orders = dated.where(window).select("order_date")
-    from_payments = dated.join(late_ids, ["order_id"], "left_semi").select("order_date")
+    return dates_changed_by(orders.where(F.col("loaded_at") <= hi), payments, window)
+
+
+def dates_changed_by(orders: DataFrame, payments: DataFrame, new: Column) -> DataFrame:
+    """Purchase dates of the orders that are ``new`` or have a ``new`` payment."""
+    dated = orders.withColumn("order_date", day_of(parse_wallclock(ORDER_TIME)))
+    from_orders = dated.where(new).select("order_date")
+    paid = payments.where(new).select("order_id")
+    from_payments = dated.join(paid, ["order_id"], "left_semi").select("order_date")
     return from_orders.unionByName(from_payments).distinct()
 
 
@@ -202,6 +205,16 @@ def orders_of_dates(orders: DataFrame, dates: DataFrame) -> DataFrame:
     return left.join(right, cond, "left_semi").drop("_date")
 
 
+def revenue_of_dates(
+    orders: DataFrame, customers: DataFrame | None, payments: DataFrame, dates: DataFrame, states: DataFrame | None = None
+) -> DataFrame:
+    """Daily revenue of the given purchase dates, from all of their orders and payments."""
+    dates = dates.checkpoint()  # both the order and the payment side are cut by it
+    chosen = orders_of_dates(orders, dates)
+    paid = payments.join(chosen.select("order_id"), ["order_id"], "left_semi")
+    return daily_state_revenue(chosen, customers, paid, states=states)
+
+
 def refresh_touched(
     spark: SparkSession,
     path: str,
@@ -239,11 +252,8 @@ def refresh_touched(
     def recompute(current: DataFrame | None) -> DataFrame:
         if current is None or after is None:
             return daily_state_revenue(landed_orders, customers, landed_payments, states=states)
-        # Stored once: both the order and the payment side are cut by it.
-        dates = touched_dates(orders, payments, after, until).checkpoint()
-        chosen = orders_of_dates(landed_orders, dates)
-        paid = landed_payments.join(chosen.select("order_id"), ["order_id"], "left_semi")
-        return daily_state_revenue(chosen, customers, paid, states=states)
+        dates = touched_dates(orders, payments, after, until)
+        return revenue_of_dates(landed_orders, customers, landed_payments, dates, states)
 
     # A gold date holds at most one row per state, so each date is written whole.
     upsert_by_key(

@@ -1,78 +1,45 @@
-"""Gold daily state revenue kept current from the order and payment streams.
+"""Gold daily state revenue kept current as order and payment files land.
 
-Every (order row, payment row) pair with the same order id adds the
-payment's value to the order row's (purchase date, customer state) group, so
-the sum over pairs equals the batch definition: each order row contributes
-its order's total. A stream-stream inner join on order id emits each pair
-exactly once, when the later of the two rows arrives, however late that is;
-no watermark drops anything, so the join keeps every row in its state store.
-Each micro-batch adds its pairs' sums to gold through a staged, replayable
-upsert of the touched date partitions.
+The stream holds no rows in state. Each micro-batch adds its orders and
+payments to stored tables and then recomputes, from those tables, every
+purchase date that its rows touch. So gold equals a full build over all rows
+landed so far after every batch, however late a payment or a re-sent order is.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from strata.sources.schemas import columns
-
-from strata.functions.time import day_of, parse_wallclock
-from strata.operators.merge import is_done, mark_done, null_safe_match, upsert_by_key
-from strata.operators.revenue import GOLD_KEYS, ORDER_TIME, customer_states
-from strata.operators.joins import broadcast_if_small
+from strata.operators.merge import is_done, mark_done, upsert_by_key
+from strata.operators.revenue import GOLD_KEYS, ORDER_TIME, customer_states, daily_state_revenue
+from strata.plans.gold import STATES, dates_changed_by, revenue_of_dates
 from strata.sources.readers import read_path
+from strata.sources.schemas import GOLD, columns
 from strata.sources.workspace import fresh_folder
 from strata.sources.writers import GOLD_ROWS_PER_FILE, write_path
 from strata.streaming.trigger import start
 
-# Stored streaming gold: the revenue plus the number of non-NULL payment
-# values behind it, so a group whose values are all NULL stays NULL.
-STREAM_GOLD = columns(
-    "order_date date, customer_state string, daily_revenue double, paid_values bigint"
-)
-
-# Stored customer-state lookup of a run.
-STATES = columns("customer_id string, customer_state string")
+# What is kept of the landed rows, with the micro-batch that brought them.
+LANDED = {
+    "orders": columns(f"order_id string, customer_id string, {ORDER_TIME} string, batch bigint"),
+    "payments": columns("order_id string, payment_value double, batch bigint"),
+}
 
 
-def _stream(spark: SparkSession, landing_dir: str, schema: StructType, max_files: int) -> DataFrame:
-    return (
+def _landing(spark: SparkSession, kind: str, folder: str, schema: StructType, max_files: int) -> DataFrame:
+    """Files that land in ``folder``, as rows of one shape for both kinds."""
+    files = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files)
         .option("recursiveFileLookup", True)
-        .parquet(landing_dir)
+        .parquet(folder)
     )
-
-
-def add_batch(spark: SparkSession, gold_path: str, pairs: DataFrame, stage: str) -> None:
-    """Add one batch of (order_date, customer_state, value) pairs to gold."""
-    delta = pairs.groupBy(*GOLD_KEYS).agg(
-        F.sum("payment_value").alias("d_sum"), F.count("payment_value").alias("d_n")
-    )
-
-    def merged(old: DataFrame | None) -> DataFrame:
-        if old is None:
-            base = delta.select(*GOLD_KEYS, F.col("d_sum").alias("s"), F.col("d_n").alias("n"))
-        else:
-            left, right, cond = null_safe_match(delta, old, GOLD_KEYS)
-            joined = left.join(right, cond, "left")
-            base = joined.select(
-                *[F.col(f"l.{k}").alias(k) for k in GOLD_KEYS],
-                (F.coalesce("l.d_sum", F.lit(0.0)) + F.coalesce("r.daily_revenue", F.lit(0.0))).alias("s"),
-                (F.col("l.d_n") + F.coalesce("r.paid_values", F.lit(0))).alias("n"),
-            )
-        return base.select(
-            *GOLD_KEYS,
-            F.when(F.col("n") > 0, F.col("s")).alias("daily_revenue"),
-            F.col("n").cast("long").alias("paid_values"),
-        )
-
-    # A gold date holds at most one row per state, so each date is written whole.
-    upsert_by_key(spark, gold_path, merged, GOLD_KEYS, "order_date", STREAM_GOLD, stage, GOLD_ROWS_PER_FILE,
-                  layout="cluster")
+    names = ["order_id", "customer_id", ORDER_TIME, "payment_value"]
+    kept = [F.col(n) if n in LANDED[kind].fieldNames() else F.lit(None).alias(n) for n in names]
+    return files.select(F.lit(kind).alias("kind"), *kept)
 
 
 def keep_gold_current(
@@ -87,45 +54,48 @@ def keep_gold_current(
     max_files_per_trigger: int = 8,
     trigger_interval: str | None = None,
 ) -> StreamingQuery | None:
-    """Fold every order and payment file that lands into stored gold.
-
-    ``customers`` is read whole once per run into a state lookup, which every
-    micro-batch joins to its orders.
-    A stopped run started again with the same ``checkpoint`` and ``gold_path``
-    neither loses nor double-counts rows: the join state and progress are
-    checkpointed, and each batch's upsert is staged under its batch id.
-    Without ``trigger_interval`` the run stops once everything landed so far
-    is in; with one it keeps running. At scale the join state holds every
-    row, so the RocksDB state store provider suits it.
+    """Bring stored gold up to date with every order and payment file that lands.
+
+    ``customers`` is read whole once per run into a state lookup. The landed
+    rows are kept beside gold, in ``<gold_path>_landed``, by micro-batch. A
+    stopped run started again with the same ``checkpoint`` and ``gold_path``
+    neither loses nor double-counts rows: a repeated batch replaces what it
+    stored before, and its upsert is staged under its batch id. Without
+    ``trigger_interval`` the run stops once everything landed so far is in;
+    with one it keeps running. Read the result with ``plans.gold.read_gold``.
     """
-    # Built once per run and stored, since a static join side is evaluated
-    # again in every micro-batch; broadcast to the batches when its measured
-    # size allows, otherwise joined by shuffle.
     states_path = f"{fresh_folder(spark, 'customer_states')}/states"
     write_path(customer_states(customers), states_path)
-    states, _ = broadcast_if_small(read_path(spark, states_path, STATES))
-    orders = _stream(spark, orders_landing, orders_schema, max_files_per_trigger).select(
-        "order_id", "customer_id", day_of(parse_wallclock(ORDER_TIME)).alias("order_date")
-    )
-    orders = orders.join(states, ["customer_id"], "left").select("order_id", *GOLD_KEYS)
-    payments = _stream(spark, payments_landing, payments_schema, max_files_per_trigger).select(
-        "order_id", "payment_value"
+    states = read_path(spark, states_path, STATES)
+    rows = _landing(spark, "orders", orders_landing, orders_schema, max_files_per_trigger).unionByName(
+        _landing(spark, "payments", payments_landing, payments_schema, max_files_per_trigger)
     )
-    pairs = orders.join(payments, ["order_id"], "inner").select(*GOLD_KEYS, "payment_value")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         stage = f"{gold_path}_stage/batch-{batch_id:09d}"
         if is_done(spark, f"{stage}/_done"):
             return
         batch.persist()
-        add_batch(spark, gold_path, batch, stage)
+        landed = {}
+        for kind, schema in LANDED.items():
+            path = f"{gold_path}_landed/{kind}"
+            new = batch.where(F.col("kind") == kind).withColumn("batch", F.lit(batch_id).cast("long"))
+            write_path(new.select(*schema.fieldNames()), path, ["batch"], dynamic=True)
+            landed[kind] = read_path(spark, path, schema)
         batch.unpersist()
+        orders, payments = landed["orders"], landed["payments"]
+
+        def recompute(current: DataFrame | None) -> DataFrame:
+            if current is None:
+                return daily_state_revenue(orders, None, payments, states=states)
+            dates = dates_changed_by(orders, payments, F.col("batch") == batch_id)
+            return revenue_of_dates(orders, None, payments, dates, states)
+
+        # A gold date holds at most one row per state, so each date is written whole.
+        upsert_by_key(
+            spark, gold_path, recompute, GOLD_KEYS, "order_date", GOLD, stage,
+            GOLD_ROWS_PER_FILE, layout="cluster", whole_partitions=True,
+        )
         mark_done(spark, f"{stage}/_done")
 
-    writer = pairs.writeStream.outputMode("append").foreachBatch(apply).option("checkpointLocation", checkpoint)
-    return start(writer, trigger_interval)
-
-
-def read_stream_gold(spark: SparkSession, gold_path: str) -> DataFrame:
-    """(order_date, customer_state, daily_revenue) as stored."""
-    return read_path(spark, gold_path, STREAM_GOLD).select(*GOLD_KEYS, "daily_revenue")
+    return start(rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), trigger_interval)

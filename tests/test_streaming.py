@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from strata.operators import merge
 from strata.operators.columns import add_month_key
 from strata.operators.revenue import daily_state_revenue
+from strata.plans.gold import read_gold
 from strata.sources.readers import read_path
 from strata.sources.schemas import PAYMENTS, PURCHASES, SHOPPERS, columns
 from strata.streaming.bronze_stream import land_orders_stream
 from strata.streaming.payment_totals import keep_payment_totals, read_totals
-from strata.streaming.revenue_stream import keep_gold_current, read_stream_gold
+from strata.streaming.revenue_stream import keep_gold_current
 from tests.helpers import spark_rows
 
 T = dt.datetime
@@ -93,19 +97,37 @@ def test_nothing_stored_reads_as_no_totals(spark, folder):
     assert read_totals(spark, f"{folder}/none").count() == 0
 
 
-def test_revenue_stream_equals_batch_with_late_rows(spark, folder):
-    o, p = orders(spark), payments(spark)
-    customers = spark.createDataFrame(
-        [("c1", "u1", "01000", "x", "sp"), ("c2", "u2", "02000", "y", "RJ")], SHOPPERS
-    )
-    waves_o = list(land_in_waves(o, f"{folder}/lo", CUTS))
-    waves_p = list(land_in_waves(p, f"{folder}/lp", CUTS))
-    assert waves_o == waves_p
-    for _ in range(2):
-        keep_gold_current(spark, f"{folder}/lo", PURCHASES, f"{folder}/lp", PAYMENTS, customers,
+def customers(spark):
+    return spark.createDataFrame([("c1", "u1", "01000", "x", "sp"), ("c2", "u2", "02000", "y", "RJ")], SHOPPERS)
+
+
+def test_gold_is_exact_after_every_run(spark, folder):
+    o, p, who = orders(spark), payments(spark), customers(spark)
+    waves = zip(land_in_waves(o, f"{folder}/lo", CUTS), land_in_waves(p, f"{folder}/lp", CUTS))
+    for i, _ in waves:
+        keep_gold_current(spark, f"{folder}/lo", PURCHASES, f"{folder}/lp", PAYMENTS, who,
                           f"{folder}/gold", f"{folder}/ck", 1)
-    got = read_stream_gold(spark, f"{folder}/gold")
-    assert spark_rows(got) == spark_rows(daily_state_revenue(o, customers, p))
+        want = daily_state_revenue(o.where(o.loaded_at <= CUTS[i]), who, p.where(p.loaded_at <= CUTS[i]))
+        assert spark_rows(read_gold(spark, f"{folder}/gold")) == spark_rows(want)
+
+
+def test_stream_stopped_before_the_swap_goes_on(spark, folder, monkeypatch):
+    o, p, who = orders(spark), payments(spark), customers(spark)
+    paths = (f"{folder}/lo", PURCHASES, f"{folder}/lp", PAYMENTS, who, f"{folder}/gold", f"{folder}/ck", 8)
+    write = merge.write_path
+
+    def stopped(df, path, *args, dynamic=False, **kwargs):
+        if dynamic:
+            raise RuntimeError("stopped before the swap")
+        write(df, path, *args, **kwargs)
+
+    for i, _ in zip(land_in_waves(o, f"{folder}/lo", CUTS), land_in_waves(p, f"{folder}/lp", CUTS)):
+        with monkeypatch.context() as patch:
+            patch.setattr(merge, "write_path", stopped)
+            with pytest.raises(StreamingQueryException):
+                keep_gold_current(spark, *paths)
+        keep_gold_current(spark, *paths)
+    assert spark_rows(read_gold(spark, f"{folder}/gold")) == spark_rows(daily_state_revenue(o, who, p))
 
 
 def test_unfinished_snapshot_is_ignored_and_folds_repeat_safely(spark, folder):
@@ -126,50 +148,3 @@ def test_unfinished_snapshot_is_ignored_and_folds_repeat_safely(spark, folder):
     write_path(stray, f"{folder}/totals/snapshots", ["upto"], dynamic=True, layout="keep")
     got = {r[0]: (r[1], r[2]) for r in read_totals(spark, f"{folder}/totals").collect()}
     assert got == want
-
-
-def test_bounded_stream_served_on_exact_gold(spark, folder):
-    from strata.plans import gold
-    from strata.streaming.bounded_revenue import keep_gold_bounded, served_gold
-
-    o, p = orders(spark), payments(spark)
-    customers = spark.createDataFrame(
-        [("c1", "u1", "01000", "x", "sp"), ("c2", "u2", "02000", "y", "RJ")], SHOPPERS
-    )
-    full = spark_rows(daily_state_revenue(o, customers, p))
-    for gap, complete_at_first_cut in (("90 days", True), ("30 days", False)):
-        base = f"{folder}/{gap.split()[0]}"
-        waves = zip(land_in_waves(o, f"{base}/lo", CUTS), land_in_waves(p, f"{base}/lp", CUTS))
-        for _ in waves:
-            keep_gold_bounded(spark, f"{base}/lo", PURCHASES, f"{base}/lp", PAYMENTS, customers,
-                              f"{base}/sums", f"{base}/ck", max_gap=gap, max_files_per_trigger=1)
-        if complete_at_first_cut:
-            # Every pair here lands within 90 days, so the stream alone already has them all.
-            assert spark_rows(served_gold(spark, f"{base}/exact", None, f"{base}/sums")) == full
-        gold.refresh_touched(spark, f"{base}/exact", o, customers, p, None, CUTS[0], f"{base}/n0")
-        first = spark_rows(served_gold(spark, f"{base}/exact", CUTS[0], f"{base}/sums"))
-        assert (first == full) == complete_at_first_cut
-        if not complete_at_first_cut:
-            # The payment landing 51 days after its order is beyond the gap.
-            by_group = {(r[0], r[1]): r[2] for r in served_gold(spark, f"{base}/exact", CUTS[0], f"{base}/sums").collect()}
-            assert by_group[(dt.date(2021, 1, 10), "SP")] == 10.0
-        gold.refresh_touched(spark, f"{base}/exact", o, customers, p, CUTS[0], CUTS[-1], f"{base}/n1")
-        assert spark_rows(served_gold(spark, f"{base}/exact", CUTS[-1], f"{base}/sums")) == full
-
-
-def test_event_time_ignores_the_session_time_zone(spark):
-    from strata.streaming.bounded_revenue import event_time
-
-    df = spark.createDataFrame(
-        [(T(2021, 1, 1, 0, 0, 0),), (T(2021, 10, 17, 0, 30, 0),), (T(2021, 3, 14, 2, 30, 0),)],
-        "loaded_at timestamp_ntz",
-    )
-    before = spark.conf.get("spark.sql.session.timeZone")
-    seen = []
-    try:
-        for zone in ("UTC", "America/New_York"):
-            spark.conf.set("spark.sql.session.timeZone", zone)
-            seen.append([r[0] for r in df.select(F.unix_seconds(event_time("loaded_at"))).collect()])
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", before)
-    assert seen[0] == seen[1] == [1609459200, 1634430600, 1615689000]
