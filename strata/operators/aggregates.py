@@ -40,7 +40,7 @@ def key_shares(df: DataFrame, key: str, count_name: str, share_name: str) -> Dat
 
 
 def hot_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
-    """Non-NULL keys holding at least ``min_share`` of all rows.
+    """Non-NULL keys holding at least ``min_share`` of all rows, each with its ``share``.
 
     At most ``1 / min_share`` keys qualify, so the result has a proven size
     bound and may be broadcast.
@@ -54,5 +54,5 @@ def hot_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") >= threshold)
-        .select(key)
+        .select(key, (F.col("_rows") / F.lit(float(max(total, 1)))).alias("share"))
     )

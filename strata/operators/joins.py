@@ -22,12 +22,16 @@ log = logging.getLogger(__name__)
 # Largest side, in bytes of row data, that a join broadcasts to every task.
 DEFAULT_MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
-# Buckets a hot join key is spread over, as the pipeline fixes it.
+# Fewest buckets a hot join key is spread over, as the pipeline fixes it.
 SALT_BUCKETS = 8
 
-# A key holding at least this share of the fact rows counts as hot.
+# A key holding at least this share of the fact rows counts as hot, and so does
+# every key with more rows than a task gets on average.
 DEFAULT_HOT_SHARE = 0.01
 
+# Values a row's salt is drawn from before it is reduced to the key's buckets.
+_DRAWS = 1 << 20
+
 
 def _keys(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
@@ -156,21 +160,24 @@ def replicate_over_salts(dim: DataFrame, buckets: int = SALT_BUCKETS, name: str
 
 
 def _spread_labels(hot: DataFrame, key: str, buckets: int, partitions: int) -> DataFrame:
-    """Per hot key, ``buckets`` salt labels that hash to distinct partitions.
-
-    ``repartition(partitions, key, label)`` places a row in partition
-    ``pmod(hash(key, label), partitions)``, the same Murmur3 hash ``F.hash``
-    computes. Among 256 candidate labels, the smallest label for each
-    partition is kept and the first ``buckets`` of those are used, so the
-    buckets of a hot key go to different tasks. The input has at most
-    ``1 / hot_share`` keys, so this frame is small and bounded.
+    """Per hot key, salt labels that hash to distinct partitions.
+
+    A key gets one label for each average task that its ``share`` of the rows
+    would fill, ``buckets`` at least and ``partitions`` at most, so all keys together
+    have at most ``(buckets + 1) * partitions`` labels or, if ``hot_share`` is lower
+    than an average task's share, ``buckets / hot_share + partitions``. A shuffle on
+    (key, label) places a row in partition ``pmod(hash(key, label), partitions)``,
+    the same Murmur3 hash ``F.hash`` computes. Among 32 times as many
+    candidates, the smallest label for each partition is kept.
     """
-    candidates = hot.select(key, F.explode(F.sequence(F.lit(0), F.lit(255))).alias("_label"))
-    placed = candidates.withColumn("_pid", F.pmod(F.hash(F.col(key), F.col("_label")), F.lit(partitions)))
-    first = placed.groupBy(key, "_pid").agg(F.min("_label").alias("_label"))
-    return first.groupBy(key).agg(
-        F.slice(F.array_sort(F.collect_list("_label")), 1, buckets).alias("_labels")
+    wanted = F.least(F.lit(partitions), F.greatest(F.lit(buckets), F.ceil(F.col("share") * partitions))).cast("int")
+    candidates = hot.select(key, wanted.alias("_wanted")).select(
+        key, "_wanted", F.explode(F.sequence(F.lit(0), F.col("_wanted") * 32)).alias("_label")
     )
+    placed = candidates.withColumn("_pid", F.pmod(F.hash(F.col(key), F.col("_label")), F.lit(partitions)))
+    first = placed.groupBy(key, "_wanted", "_pid").agg(F.min("_label").alias("_label"))
+    labels = first.groupBy(key, "_wanted").agg(F.array_sort(F.collect_list("_label")).alias("_all"))
+    return labels.select(key, F.slice("_all", F.lit(1), F.col("_wanted")).alias("_labels"))
 
 
 def salted_join(
@@ -184,20 +191,22 @@ def salted_join(
     hot_share: float | None = DEFAULT_HOT_SHARE,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Shuffle join that spreads each hot key's fact rows over ``buckets`` tasks.
-
-    Fact rows of a hot key draw a bucket 0 to ``buckets - 1``: a hash of
-    ``spread_by`` when given, else a seeded uniform draw. Dimension rows of
-    hot keys are replicated once per bucket; every other row keeps one salt.
-    Hot keys are those with at least ``hot_share`` of the fact rows, a set of
-    at most ``1 / hot_share`` keys; it is found once, stored through the
-    checkpoint folder (so both sides use it without counting the fact
-    again) and broadcast to flag them. Each hot
-    key's buckets carry salt labels chosen to land in distinct partitions, so
-    its rows are processed by ``buckets`` different tasks. ``hot_share=None``
-    salts every key with labels 0 to ``buckets - 1`` instead. Both sides are
-    hash-partitioned on (key, salt) into ``partitions`` partitions (at least
-    ``buckets``; default the session's shuffle width) and joined by sort-merge.
+    """Shuffle join that spreads each hot key's fact rows over several tasks.
+
+    Hot keys are those with at least ``hot_share`` of the fact rows or more rows
+    than an average task; they are found once and stored through the checkpoint
+    folder, so both sides use them without counting the fact again. Each is
+    spread over ``buckets`` tasks, or more if its rows would overfill them. A
+    fact row draws its bucket by a hash of ``spread_by`` when given, else by a
+    seeded uniform draw; dimension rows of hot keys are replicated once per
+    bucket. Rows without a key match nothing and are spread over all tasks;
+    every other row keeps one salt. ``hot_share=None`` salts every key with
+    labels 0 to ``buckets - 1`` instead.
+
+    Spark shuffles both sides on (key, salt) and joins them by sort-merge, so
+    its own splitting of skewed partitions still applies. ``partitions`` (at
+    least ``buckets``) fixes the number of partitions instead, which turns
+    that splitting off.
 
     The result equals the plain join on ``key`` whatever bucket each row
     draws. Only inner and left joins are allowed: other types would emit
@@ -212,28 +221,27 @@ def salted_join(
     n = max(partitions or int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions")), buckets)
     salt = "_salt"
     draw = (
-        hash_bucket(spread_by, buckets)
+        hash_bucket(spread_by, _DRAWS)
         if spread_by is not None
-        else F.floor(random_scaled(buckets, seed)).cast("int")
-    )
+        else F.floor(random_scaled(_DRAWS, seed))
+    ).cast("int")
     if hot_share is None:
-        fact_s = fact.withColumn(salt, draw)
+        labels = None
+        picked = F.pmod(draw, F.lit(buckets))
         dim_s = replicate_over_salts(dim, buckets, salt).withColumn(salt, F.col(salt).cast("int"))
     else:
-        labels = _spread_labels(hot_keys(fact, key, hot_share), key, buckets, n).checkpoint()
-        labels = F.broadcast(labels)
+        hot = hot_keys(fact, key, min(hot_share, 1 / n))
+        labels = F.broadcast(_spread_labels(hot, key, buckets, n).checkpoint())
         pick = F.element_at(F.col("_labels"), F.pmod(draw, F.size("_labels")) + 1)
-        fact_s = (
-            fact.join(labels, [key], "left")
-            .withColumn(salt, F.when(F.col("_labels").isNotNull(), pick).otherwise(F.lit(0)))
-            .drop("_labels")
-        )
+        picked = F.when(F.col("_labels").isNotNull(), pick).otherwise(F.lit(0))
         dim_s = (
             dim.join(labels, [key], "left")
             .withColumn(salt, F.explode(F.coalesce(F.col("_labels"), F.array(F.lit(0)))))
             .drop("_labels")
         )
-    fact_s = fact_s.repartition(n, key, salt)
-    dim_s = dim_s.repartition(n, key, salt)
+    fact_s = fact if labels is None else fact.join(labels, [key], "left")
+    fact_s = fact_s.withColumn(salt, F.when(F.col(key).isNull(), draw).otherwise(picked)).drop("_labels")
+    if partitions:
+        fact_s, dim_s = fact_s.repartition(n, key, salt), dim_s.repartition(n, key, salt)
     joined = fact_s.join(dim_s.hint("merge"), [key, salt], how)
     return joined.drop(salt)

@@ -74,16 +74,36 @@ def test_salted_join_equals_plain_join(spark, how, salt, hot_share):
         assert salted.where(F.col("seller_city").isNull()).count() == 2
 
 
-@pytest.mark.parametrize("partitions", [8, 13, 64])
+@pytest.mark.parametrize("partitions", [8, 13])
 @pytest.mark.parametrize("salt", [{"spread_by": "order_id"}, {"seed": 5}])
-def test_salted_join_spreads_the_hot_key_over_eight_tasks(spark, partitions, salt):
+def test_salted_join_spreads_nearly_all_rows_over_all_tasks(spark, partitions, salt):
     lines, sellers = hot_seller_case(spark)
     out = salted_join(lines, sellers, "seller_id", "left", 8, partitions=partitions, **salt)
     parts = out.where(F.col("seller_id") == "hot").select(F.spark_partition_id().alias("p")).distinct()
-    assert parts.count() == 8
+    assert parts.count() == partitions
     assert "SortMergeJoin" in plan_text(out)
 
 
+@pytest.mark.parametrize("salt", [{"spread_by": "order_id"}, {"seed": 5}])
+def test_salted_join_gives_large_and_missing_keys_more_tasks(spark, salt):
+    lines = spark.range(4000).selectExpr(
+        "concat('o', id) AS order_id", "CASE WHEN id < 2000 THEN 'hot' WHEN id < 3000 THEN NULL ELSE string(id) END AS seller_id"
+    )
+    sellers = spark.createDataFrame([("hot", "Recife")], SELLERS)
+    out = salted_join(lines, sellers, "seller_id", "left", 8, partitions=64, **salt)
+    tasks = {r[0]: r[1] for r in out.withColumn("task", F.spark_partition_id()).groupBy(
+        F.coalesce("seller_id", F.lit("none"))).agg(F.countDistinct("task")).collect()}
+    assert tasks["hot"] == 32
+    assert tasks["none"] > 32
+    assert out.count() == 4000
+
+
+def test_salted_join_leaves_the_shuffle_to_spark(spark):
+    lines, sellers = hot_seller_case(spark)
+    plan = plan_text(salted_join(lines, sellers, "seller_id", "left", 8, spread_by="order_id"))
+    assert "SortMergeJoin" in plan and "REPARTITION_BY" not in plan
+
+
 def test_salted_join_rejects_outer_types(spark):
     lines, sellers = hot_seller_case(spark)
     with pytest.raises(ValueError):
