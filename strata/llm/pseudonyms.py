@@ -20,14 +20,18 @@ ADDRESS = r"(?<![\w.-])(?:\d{1,3}\.){3}\d{1,3}(?![\w-]|\.\d)"
 DATE = r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})(?![\w/-]|\.\d)"
 CARD = r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)"
 PHONE = (
-    r"(?<![\w.+-])(?:\+\d{1,3}[ .-]?)?(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[ .-])[2-9]\d{2}[ .-]\d{4}(?![\w-])"
-    r"|(?<![\w.+-])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?![\w-])"
+    r"(?<![\w.+-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])"
+    r"|(?<![\w.+-])\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d)?(?:[ .-]?\d{2,4}){2,5}(?![\w-])"
 )
-#: All formats; where several fit at one place, the first one counts.
-PERSONAL = "|".join((EMAIL, ADDRESS, DATE, CARD, PHONE))
+#: All formats; where several fit at one place, the first one counts. Two phone numbers in
+#: a row can look like a card number, so phone numbers come first.
+PERSONAL = "|".join((EMAIL, ADDRESS, DATE, PHONE, CARD))
 
 #: Days from 1900-01-01 to 2099-12-31 are 17 times 4297.
 FIRST_DAY, DAYS_HIGH, DAYS_LOW = "1900-01-01", 17, 4297
+#: Most permutations in a row until a date has a day above 12 again. Six in ten dates have
+#: one, so a longer way has a chance below 1e-20 over all days.
+LONGEST_WAY = 64
 
 
 def _digest(key: str, step: Column, half: Column) -> Column:
@@ -102,15 +106,21 @@ def _address(v: Column, key: str) -> Column:
     return F.when(F.greatest(*octet) < 256, text[0]).otherwise(v)
 
 
-def _date(v: Column, key: str, form: str) -> Column:
-    day = F.datediff(F.try_to_timestamp(v, F.lit(form)).cast("date"), F.lit(FIRST_DAY).cast("date"))
-    new = permuted_pair(F.floor(day / DAYS_LOW), day % DAYS_LOW, DAYS_HIGH, DAYS_LOW, key)
-    text = F.transform(
-        F.array(new), lambda p: F.date_format(
-            F.date_add(F.lit(FIRST_DAY).cast("date"), (p["high"] * DAYS_LOW + p["low"]).cast("int")), form
-        )
-    )
-    return F.when((day >= 0) & (day < DAYS_HIGH * DAYS_LOW), text[0]).otherwise(v)
+def _date(v: Column, key: str, form: str, above: int = 0) -> Column:
+    """Another date in the same form. With ``above``, dates with a later day of the month
+    are permuted among themselves."""
+    first = F.lit(FIRST_DAY).cast("date")
+
+    def moved(day: Column) -> Column:
+        new = permuted_pair(F.floor(day / DAYS_LOW), day % DAYS_LOW, DAYS_HIGH, DAYS_LOW, key)
+        return F.transform(F.array(new), lambda p: (p["high"] * DAYS_LOW + p["low"]).cast("int"))[0]
+
+    def settled(day: Column, _: Column) -> Column:
+        return F.when(F.dayofmonth(F.date_add(first, day)) > above, day).otherwise(moved(day))
+
+    day = F.datediff(F.try_to_timestamp(v, F.lit(form)).cast("date"), first)
+    new = F.aggregate(F.sequence(F.lit(1), F.lit(LONGEST_WAY)), moved(day), settled) if above else moved(day)
+    return F.when((day >= 0) & (day < DAYS_HIGH * DAYS_LOW), F.date_format(F.date_add(first, new), form)).otherwise(v)
 
 
 def _card(v: Column, key: str) -> Column:
@@ -121,7 +131,7 @@ def _card(v: Column, key: str) -> Column:
 
 
 def _phone(v: Column, key: str) -> Column:
-    form = r"^(.*?\d)((?:\D*\d){6})$"
+    form = r"^(.*?\d)((?:\D*\d){1,6})$"
     return F.concat(F.regexp_extract(v, form, 1), permuted_text(F.regexp_extract(v, form, 2), key))
 
 
@@ -129,13 +139,15 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value that ``PERSONAL`` found; unchanged if it isn't valid.
 
     E-mail addresses keep their domain, card numbers their first six digits and a right
-    check digit, phone numbers all but their last six digits.
+    check digit, phone numbers all but their last six digits. Dates with slashes start with
+    the day, or with the month where only that is a date.
     """
     return (
         F.when(value.contains("@"), _email(value, key))
         .when(value.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), _address(value, key))
         .when(value.rlike(r"^\d{4}-\d{2}-\d{2}$"), _date(value, key, "yyyy-MM-dd"))
-        .when(value.rlike(r"^\d{2}/\d{2}/\d{4}$"), _date(value, key, "dd/MM/yyyy"))
+        .when(value.rlike(r"^\d{2}/(?:0\d|1[0-2])/\d{4}$"), _date(value, key, "dd/MM/yyyy"))
+        .when(value.rlike(r"^\d{2}/\d{2}/\d{4}$"), _date(value, key, "MM/dd/yyyy", above=12))
         .when(value.rlike(r"^\d[\d -]{12,}$"), _card(value, key))
         .otherwise(_phone(value, key))
     )

@@ -151,6 +151,27 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert pairs.distinct().count() == 13 * 17
 
 
+def test_phone_numbers_with_any_area_code(spark):
+    # invented phone numbers
+    said = ["+1 (136) 555-7479", "(017) 555-7713", "012-555-0142", "+44 (20) 7946 0958", "+44 (0)20 7946 0958",
+            "+33 1 23 45 67 89", "212 555 0123 213 555 0144", "+12 34 56"]
+    rows = pseudonymise(spark.createDataFrame([(f"call {v}, now",) for v in said], "text string"), "key").collect()
+    for old, new in zip(said, rows, strict=True):
+        assert new["n_personal"] == (2 if old.startswith("212") else 1)
+        assert re.sub(r"\d", "9", new["text"]) == re.sub(r"\d", "9", f"call {old}, now") and old not in new["text"]
+
+
+def test_dates_that_start_with_the_month(spark):
+    days = spark.sql("SELECT explode(sequence(DATE'1999-01-01', DATE'2000-12-31')) AS day")
+    texts = days.select(F.date_format("day", "MM/dd/yyyy").alias("text")).union(days.select(F.date_format("day", "dd/MM/yyyy")))
+    texts = texts.distinct().withColumn("old", F.col("text"))
+    rows = pseudonymise(texts, "key").collect()
+    assert len({r["text"] for r in rows}) == len(rows)
+    late = [r for r in rows if int(r["old"][3:5]) > 12]
+    assert late and all(int(r["text"][3:5]) > 12 >= int(r["text"][:2]) for r in late)
+    assert sum(r["text"] == r["old"] for r in rows) < 5
+
+
 def test_shared_lines_deplete_documents(spark):
     menu = "home news " * 40
     rows = [(i, f"{menu}\n{text(i, 20)}", "h") for i in range(6)] + [(9, text(0, 90), "h"), (10, None, None), (11, menu, "other")]
