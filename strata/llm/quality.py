@@ -19,8 +19,10 @@ from pyspark.sql.types import StructType
 from strata.llm.tables import stored
 from strata.llm.words import SPACED, pieces, shingles, split
 
-#: A line held by more documents of one host is page furniture.
-MOST_DOCUMENTS = 200
+#: A line held by more than this share of a host's different texts is page furniture, ...
+MOST_SHARE = 0.1
+#: ... unless so few hold it that chance or some near copies explain it.
+MOST_DOCUMENTS = 5
 #: Share of a document's words that must be left without such lines.
 LEAST_LEFT = 0.5
 
@@ -91,19 +93,21 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame, host_column: str = "source", most_documents: int = MOST_DOCUMENTS,
-                  least_left: float = LEAST_LEFT) -> DataFrame:
+                  least_left: float = LEAST_LEFT, most_share: float = MOST_SHARE) -> DataFrame:
     """Measures documents and decides which to keep.
 
     ``docs`` has ``text``, which the result lacks, and ``host_column``. Added are the
-    counts of ``measure``, ``n_shared_words`` (in lines that more than ``most_documents``
-    different texts of the host hold), ``base_failed`` (fewer than 50 words, or more than
-    half of them in repeated runs of three) and ``kept``. NULL and empty texts have no
-    words and fail. Rows without a host count as one host; exact copies count as one
-    document, so copies alone do not make a line common.
+    counts of ``measure``, ``n_shared_words`` (in lines that more than ``most_share`` of the
+    host's different texts hold, and more than ``most_documents``), ``base_failed`` (fewer
+    than 50 words, or more than half of them in repeated runs of three) and ``kept``. NULL and
+    empty texts have no words and fail. Rows without a host count as one host; exact copies
+    count as one document, so copies alone do not make a line common.
     """
     measured = stored(measure(docs).withColumn("_host", F.coalesce(host_column, F.lit(""))), "quality-measures")
     lines = measured.select("_host", "content", F.explode("lines").alias("l")).select("_host", "content", "l.*").distinct()
+    hosts = measured.where("n_words > 0").groupBy("_host").agg(F.count_distinct("content").alias("all_texts"))
     common = lines.groupBy("_host", "line").agg(F.count("*").alias("texts")).where(F.col("texts") > most_documents)
+    common = common.join(hosts, "_host").where(F.col("texts") > F.col("all_texts") * most_share).select("_host", "line")
     shared = lines.join(common, ["_host", "line"]).groupBy("_host", "content").agg(F.sum("words").alias("n_shared_words"))
     failed = (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
     left = F.col("n_words") - F.col("n_shared_words")

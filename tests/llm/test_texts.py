@@ -181,6 +181,14 @@ def test_shared_lines_deplete_documents(spark):
     assert {got[i]["n_shared_words"] for i in range(6)} == {80} and got[11]["n_shared_words"] == 0
 
 
+def test_the_line_limit_grows_with_the_host(spark):
+    menu = "home news " * 40
+    small = [(i, f"{menu}\n{text(i, 20)}", "small") for i in range(8)]
+    large = [(100 + i, f"{menu}\n{text(i, 20)}" if i < 8 else text(i, 60), "large") for i in range(100)]
+    got = judge_quality(spark.createDataFrame(small + large, "doc_id long, text string, source string")).collect()
+    assert {r["doc_id"] for r in got if r["n_shared_words"]} == set(range(8))
+
+
 def test_licences_in_any_spelling(spark):
     rows = [(1, "Copyright 2020 A. Person\nreleased under the MIT  licence"), (2, "Text.\nLicensed under CC BY-NC 4.0.\nMore."),
             (3, None), (4, "The MIT License is short."), (5, "")]
