@@ -69,7 +69,7 @@ def pseudonymised_documents(spark: SparkSession, source: str, key: str = "exampl
 def judged_documents(spark: SparkSession, source: str) -> DataFrame:
     """Quality measures of all documents, and which to keep."""
     docs = spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text", "source")
-    return judge_quality(docs).drop("source")
+    return judge_quality(docs).drop("text", "source")
 
 
 def licensed_documents(spark: SparkSession, source: str) -> DataFrame:

@@ -189,6 +189,15 @@ def test_the_line_limit_grows_with_the_host(spark):
     assert {r["doc_id"] for r in got if r["n_shared_words"]} == set(range(8))
 
 
+def test_shared_lines_leave_the_text(spark):
+    menus = ["Été  HOME\tnews\r", " Été home news", "Été Home News \x0b"]
+    rows = [(i, f"{menus[i % 3]}\n{text(i, 60)}\n\n{menus[0]}", "h") for i in range(9)] + [(9, "a\n\nb\n", "h"), (10, None, "h")]
+    docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, source string")
+    got = judge_quality(docs).collect()
+    assert len(got) == 12 and {r["n_shared_words"] for r in got if r["doc_id"] < 9} == {6}
+    assert {r["doc_id"]: r["text"] for r in got} == {i: f"{text(i, 60)}\n" for i in range(9)} | {9: "a\n\nb\n", 10: None}
+
+
 def test_licences_in_any_spelling(spark):
     rows = [(1, "Copyright 2020 A. Person\nreleased under the MIT  licence"), (2, "Text.\nLicensed under CC BY-NC 4.0.\nMore."),
             (3, None), (4, "The MIT License is short."), (5, "")]
