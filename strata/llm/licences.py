@@ -7,6 +7,10 @@ and one hash join compares every document, and every line, with all known licenc
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +34,23 @@ NOTICES = [
      "USE OR PERFORMANCE OF THIS SOFTWARE."),
 ]
 
+#: Headings that may stand above a licence whose text has none of its own.
+HEADINGS = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The 3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License'],
+}
+#: What follows this line tells how to apply a licence, and is often left out.
+END = "END OF TERMS AND CONDITIONS"
+
+#: Lines that name the owner. Other lines of a licence can start with the same words,
+#: depending on where they are wrapped.
+OWNER = (
+    r"(?m)^\W*(?:copyright\b(?!\W+(?:holders?|notices?|lines?|disclaimer|interest|laws?|doctrines|ownership|resulting|and"
+    r"|owners?|licen[sc]es?|patent|statement|on|also|like|permission|those|treaty|are|if|or|of|the (?:software|library|program))\b)"
+    r"|\(c\)(?!\W+(?:under|the licenses|representations|you)\b)|©|all rights reserved\W*$).*$"
+)
+
 #: Spellings that mean the same, between spaces: pattern and canonical form.
 EQUIVALENT = [
     ("licence", "license"), ("sub license", "sublicense"), ("non commercial", "noncommercial"),
@@ -39,16 +60,29 @@ EQUIVALENT = [
 
 def canonical(text: Column) -> Column:
     """A text in lower case without copyright lines, punctuation and spelling variants."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^\W*(?:copyright\b|\(c\)|©).*$", " ")
+    text = F.regexp_replace(F.lower(text), OWNER, " ")
     text = F.concat(F.lit(" "), F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for pattern, form in EQUIVALENT:
         text = F.regexp_replace(text, f" {pattern}(?= )", f" {form}")
     return F.trim(F.regexp_replace(text, " +", " "))
 
 
+def whole_texts() -> Iterator[tuple[str, str]]:
+    """(licence, text) of the licences in ``licence_texts``, in each of their usual forms."""
+    for file in files("strata.llm").joinpath("licence_texts").iterdir():
+        licence = file.name.removesuffix(".txt").split("_")[0]
+        text = file.read_text(encoding="utf-8")
+        forms = {text, text.replace("https://", "http://"), text.replace("http://", "https://")}
+        if licence in HEADINGS:
+            forms.add(re.sub(r"(?m)^\s*\d\. ", "", text))
+            forms |= {f"{heading}\n{form}" for heading in HEADINGS[licence] for form in forms}
+        forms |= {form[: form.index(END) + k] for form in forms if END in form for k in (0, len(END))}
+        yield from ((licence, form) for form in sorted(forms))
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
-    """(licence, text) of the notices above."""
-    return spark.createDataFrame(NOTICES, "licence string, text string")
+    """(licence, text) of the notices above and of whole licences."""
+    return spark.createDataFrame([*NOTICES, *whole_texts()], "licence string, text string")
 
 
 def find_licences(docs: DataFrame, known: DataFrame, id_column: str = "doc_id") -> DataFrame:

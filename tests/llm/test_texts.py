@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -13,7 +14,7 @@ from strata.llm import bpe
 from strata.llm.components import connected
 from strata.llm.contamination import find_leaks, remove_leaks
 from strata.llm.language import identify, learn
-from strata.llm.licences import find_licences, known_licences
+from strata.llm.licences import find_licences, known_licences, whole_texts
 from strata.llm.pseudonyms import permuted_pair, pseudonymise
 from strata.llm.quality import judge_quality
 from strata.llm.repeats import LENGTH, remove_repeats
@@ -204,3 +205,16 @@ def test_licences_in_any_spelling(spark):
     found = find_licences(spark.createDataFrame(rows, "doc_id long, text string"), known_licences(spark))
     got = {r["doc_id"]: (r["licences"], r["whole"]) for r in found.collect()}
     assert got == {1: (["MIT"], True), 2: (["CC-BY-NC-4.0"], False), 3: ([], False), 4: ([], False), 5: ([], False)}
+
+
+def test_whole_licences_however_wrapped(spark):
+    # invented owner
+    rows = []
+    for licence, whole in whole_texts():
+        lines = [x if re.search(r"copyright (\(c|\[)", x, re.I) else textwrap.fill(x, 37, break_long_words=False)
+                 for x in whole.split("\n")]
+        rows += [(licence, f"Copyright (c) 2020 A. Person\nAll rights reserved.\n\n{t}") for t in (whole, "\n".join(lines))]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, licence string, text string")
+    found = {r["doc_id"]: (r["licences"], r["whole"]) for r in find_licences(docs, known_licences(spark)).collect()}
+    assert {rows[i][0] for i, got in found.items() if got != ([rows[i][0]], True)} == set()
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "MPL-2.0", "GPL-2.0", "GPL-3.0"} <= {x for x, _ in rows}
