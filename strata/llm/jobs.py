@@ -14,6 +14,7 @@ from strata.llm.licences import find_licences, known_licences
 from strata.llm.pseudonyms import pseudonymise
 from strata.llm.quality import judge_quality
 from strata.llm.repeats import remove_repeats
+from strata.llm.search import top_matches
 from strata.llm.similarity_join import similar_groups
 
 
@@ -88,3 +89,10 @@ def without_repeats(spark: SparkSession, source: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding with all others."""
+    vectors = spark.read.parquet(f"{source}/embeddings.parquet").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = top_matches(vectors, F.col("id") % 50 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
