@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.tables import stored
+from strata.llm.tables import discard, stored
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -29,7 +29,8 @@ def connected(links: DataFrame) -> DataFrame:
         small = large.join(low, "v").select(F.col("u").alias("v"), F.col("m").alias("u")).unionByName(
             low.select("v", F.col("m").alias("u"))
         )
-        edges = stored(small.where("u < v").distinct(), "component-links")
+        previous, edges = edges, stored(small.where("u < v").distinct(), "component-links")
+        discard(previous)
     ids = edges.select(F.col("v").alias("id"), F.col("u").alias("label"))
     return ids.unionByName(edges.select(F.col("u").alias("id"), F.col("u").alias("label")).distinct())
 

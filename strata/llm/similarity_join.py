@@ -10,17 +10,18 @@ under the size of their symmetric difference, and the join rests on it:
    a border stand in many regions, so no pair is separated. A passage or line
    that many documents share puts nobody into a region, because a block draws
    its n-grams from all over the text.
-3. Each region has a *pivot*, its smallest id, and a member is kept as the few
-   n-grams in which it differs from the pivot. The pivot then moves to the
-   region's consensus, the set of n-grams that more than half of the members
-   hold; only the small difference sets are needed for that.
+3. Each region has a *pivot*, its smallest id. A region that fits one task is joined there, and a
+   larger one is divided: the pivot moves to the region's consensus, the set of n-grams that
+   more than half of the members hold, and a member is kept as the few n-grams in which
+   it differs from it.
 4. Let ``d`` be a member's distance from the pivot. Two members that differ from
    it in disjoint n-grams are exactly ``d + d'`` apart, and by the triangle
    inequality no two members are further apart. So one member, the best placed
    one, is linked to all that such a pair could link.
-5. All remaining pairs share a difference from the pivot: members with a common
-   difference form the next regions. Each holds at most half of the members, and
-   regions are joined the same way, recursively, until they are connected.
+5. All remaining pairs share a difference from the pivot. Inside a task, each remaining member is
+   compared with those that share one. In a larger region, members with a common
+   difference form the next regions, which hold half of the members at most and are joined
+   the same way, recursively.
 
 Groups of near copies so end after a few steps per member, not after all pairs.
 Pivots are chosen inside regions, not for the whole corpus, because unrelated
@@ -43,6 +44,8 @@ from strata.llm.words import SPACED_FOLDED, mix, pieces, shingles, split
 
 #: Up to this many rows of one or two ids (16 MB) are broadcast; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
+#: A region of up to this many n-grams (8 MB) is joined within one task.
+TASK_GRAMS = 1_000_000
 
 
 def size_levels(longest: int, percent: int) -> Iterator[tuple[int, int, int]]:
@@ -134,6 +137,61 @@ def _if_few(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
+def near_members(start: np.ndarray, grams: np.ndarray, size: np.ndarray, percent: int) -> np.ndarray:
+    """For each member of a region, the first member that it reaches by links.
+
+    Member ``i`` holds ``grams[start[i]:start[i + 1]]``, its set or the difference of its set from one that
+    is the same for all, and ``size[i]`` is the size of its set.
+    """
+    count = len(size)
+    member = np.repeat(np.arange(count), np.diff(start))
+    _, gram, holders = np.unique(grams, return_inverse=True, return_counts=True)
+    common = 2 * holders > count
+    held = np.zeros((count, np.count_nonzero(common)), bool)
+    inside = common[gram]
+    held[member[inside], (np.cumsum(common) - 1)[gram[inside]]] = True
+    lacking, lacked = np.nonzero(~held)
+    # differences from the consensus: what few others hold, and what most others hold
+    member = np.concatenate([member[~inside], lacking])
+    gram = np.concatenate([gram[~inside], np.flatnonzero(common)[lacked]])
+    room = np.bincount(member, minlength=count) * (100 + percent) - size * (100 - percent)
+    best = int(np.argmin(room))
+    label = np.where(room + room[best] <= 0, best, np.arange(count))
+    label[best] = best
+    holder = member[np.argsort(gram, kind="stable")]
+    ends = np.concatenate([[0], np.cumsum(np.bincount(gram, minlength=len(holders)))])
+    own = gram[np.argsort(member, kind="stable")]
+    first = np.concatenate([[0], np.cumsum(np.bincount(member, minlength=count))])
+    for i in np.flatnonzero(room + room[best] > 0):
+        mine = own[first[i] : first[i + 1]]
+        width = ends[mine + 1] - ends[mine]
+        at = np.arange(width.sum()) + np.repeat(ends[mine] - np.cumsum(width) + width, width)
+        shared = np.bincount(holder[at], minlength=count)
+        linked = 2 * (100 + percent) * shared >= room + room[i]
+        linked[i] = True
+        reached = np.unique(label[linked])
+        if len(reached) > 1:
+            label[np.isin(label, reached)] = reached[0]
+    least = np.full(count, count)
+    np.minimum.at(least, label, np.arange(count))
+    return least[label]
+
+
+def _joined(members: DataFrame, percent: int) -> DataFrame:
+    """Links that connect what is linked inside each region; a region is one task's work."""
+
+    def join(region: pa.Table) -> pa.Table:
+        region = region.sort_by("id")
+        sets = region["differ"].combine_chunks()
+        start = np.concatenate([[0], np.cumsum(sets.value_lengths().to_numpy(zero_copy_only=False))])
+        ids = region["id"].to_numpy()
+        reached = near_members(start, sets.flatten().to_numpy(), region["size"].to_numpy().astype(np.int64), percent)
+        more = np.flatnonzero(reached != np.arange(len(ids)))
+        return pa.table({"a": ids[reached[more]], "b": ids[more]})
+
+    return members.groupBy("region").applyInArrow(join, "a bigint, b bigint").where("a < b")
+
+
 def _differences(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """(region, id, size, differ): how the sets of ids differ from those of their pivots."""
     pivots = sets.join(_if_few(pairs.select(F.col("pivot").alias("id")).distinct()), "id", "left_semi")
@@ -197,14 +255,21 @@ def _next_regions(members: DataFrame, labels: DataFrame, percent: int) -> DataFr
     window = F.col("size") * (2 * (100 - percent) * 100) / percent
     least_room = F.greatest("least_room", F.floor(F.col("room") - window))
     shared = F.ceil((F.col("room") + least_room) / (2 * (100 + percent)))
-    each = (
+    unjoined = (
         labelled.join(unconnected, "region")
-        .withColumn("kept", F.size("differ") - F.greatest(shared, F.lit(1)) + 1)
-        .where("kept > 0")
-        .select("region", "id", "label", "kept", F.explode("differ").alias("gram"))
-        .withColumn("holders", F.count("*").over(Window.partitionBy("region", "gram")))
-        .withColumn("place", F.row_number().over(Window.partitionBy("region", "id").orderBy("holders", "gram")))
-        .where("place <= kept AND holders > 1")
+        .withColumn("left_out", F.greatest(shared, F.lit(1)) - 1)
+        .where("left_out < size(differ)")
+        .select("region", "id", "label", "left_out", F.explode("differ").alias("gram"))
+    )
+    holders = unjoined.groupBy("region", "gram").agg(F.count("*").alias("holders")).where("holders > 1")
+    # rare differences come first, so those that nobody shares never stand for a member
+    order = F.sort_array(F.collect_list(F.struct("holders", "gram")))
+    kept = F.slice("order", F.lit(1), F.greatest(F.size("order") - F.col("left_out"), F.lit(0)).cast("int"))
+    each = (
+        unjoined.join(holders, ["region", "gram"])
+        .groupBy("region", "id", "label", "left_out").agg(order.alias("order"))
+        .select("region", "id", "label", F.explode(kept).alias("kept"))
+        .select("region", "id", "label", "kept.gram")
     )
     regions = (
         each.groupBy("region", "gram")
@@ -223,7 +288,62 @@ def _next_regions(members: DataFrame, labels: DataFrame, percent: int) -> DataFr
     )
 
 
-def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+def _divided(regions: DataFrame, percent: int, task_grams: int) -> DataFrame:
+    """Links of regions that are too large for a task."""
+    links = None
+    while True:
+        members = stored(_centered(regions, percent), "similar-centered")
+        discard(regions)
+        found = _links(members)
+        labels = connected(found if links is None else found.unionByName(links))
+        parts = stored(_next_regions(members, labels, percent), "similar-regions")
+        discard(members)
+        large = stored(
+            parts.groupBy("region").agg(F.sum(F.size("differ")).alias("grams")).where(F.col("grams") > task_grams).select("region"),
+            "similar-large",
+        )
+        links = labels.select(F.col("label").alias("a"), F.col("id").alias("b")).unionByName(
+            _joined(parts.join(large, "region", "left_anti"), percent)
+        )
+        if large.isEmpty():
+            return links
+        links, regions = stored(links, "similar-links"), stored(parts.join(large, "region", "left_semi"), "similar-regions")
+        discard(parts)
+
+
+def _regions(parts: DataFrame) -> DataFrame:
+    """(id, pivot, size) of the members of all regions that may hold a link.
+
+    A region with two members is known from its smallest and largest id. Only larger ones
+    are looked up again, so no region is gathered anywhere.
+    """
+    each = parts.select("id", F.explode("values").alias("region"))
+    held = stored(
+        each.groupBy("region").agg(F.min("id").alias("pivot"), F.max("id").alias("most"), F.count("*").alias("members")).where("pivot < most"),
+        "similar-parts-shared",
+    )
+    larger = each.join(_if_few(held.where("members > 2").select("region", "pivot")), "region").select("id", "pivot")
+    both = held.where("members = 2").select(F.explode(F.array("pivot", "most")).alias("id"), "pivot")
+    pairs = larger.unionByName(both).groupBy("id", "pivot").agg(F.count("*").alias("shared"))
+    member = Window.partitionBy("id")
+    pairs = stored(
+        pairs.join(parts.select("id", "size", "fewest"), "id")
+        .withColumn("shared", F.sum("shared").over(member))
+        .withColumn("least", F.min("pivot").over(member))
+        .where("shared >= fewest")
+        .select("id", "pivot", "size", "least"),
+        "similar-pairs",
+    )
+    discard(held)
+    # a region whose members all stand in one earlier region adds nothing
+    regions = pairs.groupBy("pivot").agg(
+        F.sum("size").alias("grams"), F.count("*").alias("members"), F.min("least").alias("from"), F.max("least").alias("to")
+    )
+    regions = regions.where("members > 1 AND (from < to OR from = pivot)").select("pivot", "grams")
+    return pairs.join(regions, "pivot").select("id", "pivot", "grams")
+
+
+def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80, task_grams: int = TASK_GRAMS) -> DataFrame:
     """Groups documents by links of Jaccard similarity ``percent`` or more.
 
     ``docs`` has ``id`` (bigint) and ``text``. Words are runs of anything but
@@ -232,7 +352,8 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     the set), ``class_id`` (smallest id with an equal set) and ``group_id``
     (smallest id reachable by links). NULL, empty and blank texts have size 0
     and are linked with nothing. Repeated rows are kept; a row without an id
-    gets NULL for both groups. An empty table gives an empty result.
+    gets NULL for both groups. An empty table gives an empty result. Regions of more than
+    ``task_grams`` n-grams are divided over several tasks, which changes no result.
     """
     docs = docs.select("id", "text")
     every = stored(shingle_sets(docs, length, percent), "similar-parts")
@@ -249,32 +370,18 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     )
     copies = classed.where("id <> class_id").select("id").distinct()
     parts = every.where("size > 0 AND id IS NOT NULL").join(_if_few(copies), "id", "left_anti")
-    region = Window.partitionBy("region")
-    shared = (
-        parts.select("id", "fewest", F.explode("values").alias("region"))
-        .select("id", "fewest", F.min("id").over(region).alias("pivot"), F.max("id").over(region).alias("most"))
-        .where("pivot < most")
-    )
-    pairs = shared.groupBy("id", "pivot").agg(F.count("*").alias("regions"), F.first("fewest").alias("fewest"))
-    enough = F.sum("regions").over(Window.partitionBy("id")) >= F.col("fewest")
-    pairs = pairs.withColumn("enough", enough).where("enough").select("id", "pivot")
-    pairs = stored(pairs, "similar-pairs")
+    pairs = stored(_regions(parts), "similar-members")
     discard(every)
-    texts = docs.join(_if_few(pairs.select(F.explode(F.array("id", "pivot")).alias("id")).distinct()), "id", "left_semi")
-    sets = stored(shingle_sets(texts, length).select("id", "values"), "similar-sets")
-    regions, labels = stored(_differences(pairs, sets), "similar-regions"), None
+    texts = docs.join(_if_few(pairs.select("id").distinct()), "id", "left_semi")
+    sets = stored(shingle_sets(texts, length).select("id", "size", F.col("values").alias("differ")), "similar-sets")
+    small, large = (pairs.where(F.col("grams") > task_grams if big else F.col("grams") <= task_grams) for big in (False, True))
+    links = _joined(sets.join(_if_few(small.select("id", F.col("pivot").alias("region"))), "id"), percent)
+    if not large.isEmpty():
+        sets_of = sets.select("id", F.col("differ").alias("values"))
+        regions = stored(_differences(large.select("id", "pivot"), sets_of), "similar-regions")
+        links = links.unionByName(_divided(regions, percent, task_grams))
+    labels = connected(links)
     discard(sets)
-    while True:
-        members = stored(_centered(regions, percent), "similar-centered")
-        discard(regions)
-        links = _links(members)
-        if labels is not None:  # groups found earlier are kept as links to their smallest ids
-            links = links.unionByName(labels.select(F.col("label").alias("a"), F.col("id").alias("b")))
-        labels = connected(links)
-        regions = stored(_next_regions(members, labels, percent), "similar-regions")
-        discard(members)
-        if regions.isEmpty():
-            break
     return (
         classed.join(labels.withColumnRenamed("id", "class_id"), "class_id", "left")
         .select("id", "size", "class_id", F.coalesce("label", "class_id").alias("group_id"))

@@ -7,6 +7,7 @@ import re
 import textwrap
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from strata.llm.licences import find_licences, known_licences, whole_texts
 from strata.llm.pseudonyms import permuted_pair, pseudonymise
 from strata.llm.quality import judge_quality
 from strata.llm.repeats import LENGTH, remove_repeats
-from strata.llm.similarity_join import keep_one_of_each, similar_groups
+from strata.llm.similarity_join import keep_one_of_each, near_members, similar_groups
 
 WORDS = [f"w{i * i % 97}x{i}" for i in range(400)]
 
@@ -42,8 +43,8 @@ def docs(spark):
     return spark.createDataFrame(rows, "id long, text string, size string")
 
 
-@pytest.mark.parametrize(("length", "percent"), [(3, 90), (5, 80), (1, 60)])
-def test_similar_groups_match_all_pairs(docs, length, percent):
+@pytest.mark.parametrize(("length", "percent", "task_grams"), [(3, 90, 10**6), (5, 80, 10**6), (1, 60, 10**6), (3, 90, 1), (5, 80, 400)])
+def test_similar_groups_match_all_pairs(docs, length, percent, task_grams):
     sets = {}
     for i, t in enumerate(TEXTS):
         words = re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower())
@@ -54,7 +55,7 @@ def test_similar_groups_match_all_pairs(docs, length, percent):
             for j, b in sets.items():
                 if a and b and 100 * len(a & b) >= percent * len(a | b):
                     group[i] = group[j] = min(group[i], group[j])
-    got = {r["id"]: (r["size"], r["group_id"]) for r in similar_groups(docs, length, percent).collect()}
+    got = {r["id"]: (r["size"], r["group_id"]) for r in similar_groups(docs, length, percent, task_grams).collect()}
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
@@ -218,3 +219,19 @@ def test_whole_licences_however_wrapped(spark):
     found = {r["doc_id"]: (r["licences"], r["whole"]) for r in find_licences(docs, known_licences(spark)).collect()}
     assert {rows[i][0] for i, got in found.items() if got != ([rows[i][0]], True)} == set()
     assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "MPL-2.0", "GPL-2.0", "GPL-3.0"} <= {x for x, _ in rows}
+
+
+def test_members_of_a_region_reach_each_other():
+    draw = np.random.default_rng(3)
+    for percent, common in ((90, 300), (80, 60), (60, 20)):
+        base = draw.integers(0, 10**9, common)
+        sets = [np.unique(np.where(draw.random(common) < draw.choice([0.01, 0.03, 0.08, 0.2]), draw.integers(0, 40, common), base)) for _ in range(60)]
+        start = np.cumsum([0, *map(len, sets)])
+        got = near_members(start, np.concatenate(sets), np.array([len(s) for s in sets]), percent)
+        want = np.arange(60)
+        for _ in sets:
+            for i, a in enumerate(sets):
+                for j, b in enumerate(sets[:i]):
+                    if 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b)):
+                        want[i] = want[j] = min(want[i], want[j])
+        assert got.tolist() == want.tolist()
