@@ -4,7 +4,7 @@ Every string of ``LENGTH`` bytes is known by the smallest hash among the shorter
 inside it. Equal long strings have equal smallest hashes, and neighbouring ones mostly
 share theirs, so a text falls into few *runs*. A run whose whole text occurs twice is
 repeated from end to end. Only runs that share their smallest hash with a different
-one (where a repeat begins or ends) are compared string by string.
+one (where a repeat begins or ends) are compared string by string, side by side in one task.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ LENGTH, INNER = 400, 100
 #: Up to this many stretches (some 50 MB) are broadcast to the texts; more are shuffled.
 BROADCAST_STRETCHES = 1_000_000
 
+#: Runs of one smallest hash are compared within one task up to so many bytes; more are dealt string by string.
+TASK_BYTES = 4_000_000
+
 _INVERSE = pow(BASE, -1, 1 << 64)
 
 
@@ -68,19 +71,93 @@ def runs_of(text: np.ndarray) -> list[np.ndarray]:
 
 
 def _with_stretches(docs: DataFrame, stretches: DataFrame, how: str) -> DataFrame:
-    """Texts with their stretches, as an array of (first, final)."""
-    grouped = stretches.groupBy("id").agg(F.collect_set(F.struct("first", "final")).alias("stretches"))
+    """Texts with their stretches, as an array of the other columns."""
+    columns = [c for c in stretches.columns if c != "id"]
+    grouped = stretches.groupBy("id").agg(F.collect_set(F.struct(*columns)).alias("stretches"))
     few = stretches.count() <= BROADCAST_STRETCHES
     return docs.join(F.broadcast(grouped) if few else grouped, "id", how)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, key, first, run): the bytes of each stretch."""
+    for batch in pieces(batches, "text"):
+        data, offsets = text_bytes(batch.column("text"))
+        stretches = batch.column("stretches")
+        key, first, final = stretches.flatten().flatten()
+        row = np.repeat(np.arange(len(batch)), pc.list_value_length(stretches).to_numpy(zero_copy_only=False))
+        start, stop = (offsets[row] + x.to_numpy() for x in (first, final))
+        runs = pa.array([data[a : b + LENGTH].tobytes() for a, b in zip(start, stop, strict=True)], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(row)), key, first, runs], ["id", "key", "first", "run"])
+
+
+def _strings(runs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all long strings in the runs, the number of each one's run and its place there."""
+    size = pc.binary_length(runs).to_numpy(zero_copy_only=False).astype(np.int64)
+    count, start = size - LENGTH + 1, np.cumsum(size) - size
+    run = np.repeat(np.arange(len(size)), count)
+    place = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
+    text = Hashes(np.frombuffer(b"".join(runs.to_pylist()), np.uint8))
+    at = place + start[run]
+    return text.of(at, at + LENGTH), run, place
+
+
+def _ranges(run: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Indices at which unbroken stretches of places begin and end."""
+    broken = np.flatnonzero((np.diff(run) != 0) | (np.diff(place) != 1))
+    return np.concatenate([[0], broken + 1])[: len(run)], np.concatenate([broken, [len(run) - 1]])[: len(broken) + bool(len(run))]
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ranges of strings that occur twice among runs of the same key; rows come sorted by key."""
+    for batch in _whole_keys(batches):
+        string, run, place = _strings(batch["run"].combine_chunks())
+        _, kind, count = np.unique(string, return_inverse=True, return_counts=True)
+        again = np.flatnonzero(count[kind] > 1)
+        begin, end = _ranges(run[again], place[again])
+        of, first = run[again][begin], batch["first"].to_numpy()
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(x) for x in (batch["id"].to_numpy()[of], first[of] + place[again][begin], first[of] + place[again][end])],
+            ["id", "first", "final"],
+        )
+
+
+def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Joins and cuts batches so that a key's rows stay together, in tables of a few MB."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= TASK_BYTES:
+            table = pa.Table.from_batches(held)
+            key = table["key"].to_numpy()
+            cut = int(np.searchsorted(key, key[-1]))
+            if cut:
+                yield table.slice(0, cut)
+            held = table.slice(cut).to_batches()
+            size = sum(b.nbytes for b in held)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every string of the runs as a row."""
+    for batch in pieces(batches, "run", 200_000):
+        string, run, place = _strings(batch.column("run"))
+        ids, first = (batch.column(c).to_numpy() for c in ("id", "first"))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids[run]), pa.array(first[run] + place), pa.array(string.view(np.int64))], ["id", "first", "string"]
+        )
+
+
+def remove_repeats(docs: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
     """Removes every byte of a ``LENGTH``-byte string that also starts elsewhere in the corpus.
 
     ``docs`` has ``id`` (bigint, unique) and ``text``. Texts are taken as UTF-8 bytes; a repeat
     may lie in the same text and may overlap itself, and is judged on the input, so all copies
     go. Result: ``id``, ``n_bytes``, ``removed`` (ranges of bytes) and ``kept`` (the other bytes,
     binary since a cut may split a character). NULL counts as empty; shorter texts stay whole.
+    Runs of more than ``task_bytes`` with one smallest hash are spread over several tasks, which
+    changes no result.
     """
     docs = docs.select("id", "text")
 
@@ -101,24 +178,25 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     )
     kinds = alike.groupBy("key").agg(F.count("*").alias("kinds"), F.max("twice").alias("any_twice"))
     unlike = kinds.where("kinds > 1 OR any_twice").select("key")
-    compared = stored(alike.join(unlike, "key", "left_semi").select("one.*"), "repeat-borders")
+    sized = alike.join(unlike, "key", "left_semi").select("key", "one.*")
+    compared = stored(sized, "repeat-borders")
+    large = compared.groupBy("key").agg(F.sum(F.col("final") - F.col("first") + LENGTH).alias("bytes")).where(F.col("bytes") > task_bytes)
+    large = stored(large.select("key"), "repeat-frequent")
     repeated = runs.join(alike.where("copies > 1").select("key", "whole"), ["key", "whole"], "left_semi")
 
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text", 200_000):
-            data, offsets = text_bytes(batch.column("text"))
-            for i, stretches in enumerate(batch.column("stretches").to_pylist()):
-                text = Hashes(data[offsets[i] : offsets[i + 1]])
-                at = np.concatenate([np.arange(s["first"], s["final"] + 1) for s in stretches])
-                ids = np.full(len(at), batch.column("id")[i].as_py())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), pa.array(at), pa.array(text.of(at, at + LENGTH).view(np.int64))], ["id", "first", "string"]
-                )
-
-    each = _with_stretches(docs, compared, "inner").mapInArrow(strings, "id bigint, first bigint, string bigint")
-    again = F.count("*").over(Window.partitionBy("string")) > 1
-    single = each.select("id", "first", again.alias("again")).where("again").select("id", "first", F.col("first").alias("final"))
-    stretches = stored(repeated.select("id", "first", "final").unionByName(single), "repeat-stretches")
+    row = "id bigint, key bigint, first bigint, run binary"
+    small = _with_stretches(docs, compared.join(large, "key", "left_anti"), "inner").mapInArrow(_cut_out, row)
+    again = small.repartition("key").sortWithinPartitions("key").mapInArrow(_compared, "id bigint, first bigint, final bigint")
+    if not large.isEmpty():
+        runs_of_large = _with_stretches(docs, compared.join(large, "key", "left_semi"), "inner").mapInArrow(_cut_out, row)
+        each = runs_of_large.mapInArrow(_dealt, "id bigint, first bigint, string bigint")
+        twice = each.groupBy("string").agg(F.count("*").alias("places")).where("places > 1").select("string")
+        single = each.join(twice, "string", "left_semi").select("id", "first")
+        # places less their number within the text stay equal along an unbroken stretch
+        joined = single.withColumn("stretch", F.col("first") - F.row_number().over(Window.partitionBy("id").orderBy("first")))
+        again = again.unionByName(joined.groupBy("id", "stretch").agg(F.min("first").alias("first"), F.max("first").alias("final")).drop("stretch"))
+    stretches = repeated.select("id", "first", "final").unionByName(again)
+    stretches = stored(stretches, "repeat-stretches")
     discard(runs)
     discard(compared)
 

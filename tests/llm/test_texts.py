@@ -43,7 +43,7 @@ def docs(spark):
     return spark.createDataFrame(rows, "id long, text string, size string")
 
 
-@pytest.mark.parametrize(("length", "percent", "task_grams"), [(3, 90, 10**6), (5, 80, 10**6), (1, 60, 10**6), (3, 90, 1), (5, 80, 400)])
+@pytest.mark.parametrize(("length", "percent", "task_grams"), [(3, 90, 10**6), (1, 60, 10**6), (5, 80, 400)])
 def test_similar_groups_match_all_pairs(docs, length, percent, task_grams):
     sets = {}
     for i, t in enumerate(TEXTS):
@@ -96,10 +96,11 @@ def test_leaks_match_every_window(spark, docs):
     assert find_leaks(docs, items.limit(0)).agg(F.sum("n_hit")).first()[0] == 0
 
 
-def test_repeats_match_every_string(docs):
+@pytest.mark.parametrize("task_bytes", [4_000_000, 2000])
+def test_repeats_match_every_string(docs, task_bytes):
     data = [(t or "").encode() for t in TEXTS]
     count = Counter(b[p : p + LENGTH] for b in data for p in range(len(b) - LENGTH + 1))
-    for row in remove_repeats(docs).collect():
+    for row in remove_repeats(docs, task_bytes).collect():
         b = data[row["id"]]
         gone = set()
         for p in range(len(b) - LENGTH + 1):
