@@ -188,6 +188,7 @@ def remove_leaks(docs: DataFrame, items: DataFrame, window: int = 10, max_share:
 
     Documents of which more than ``max_share`` of the words leaked are dropped.
     """
-    found = find_leaks(docs, items, window)
+    names = {c: c if c == "text" else f"given_{c}" for c in docs.columns}  # apart from the columns that the search adds
+    found = find_leaks(docs.withColumnsRenamed(names), items, window)
     kept = found.where(F.col("n_hit") <= F.col("n_words") * max_share)
-    return kept.select(*(F.col("clean_text").alias("text") if c == "text" else c for c in docs.columns))
+    return kept.select(*(F.col("clean_text" if c == "text" else name).alias(c) for c, name in names.items()))

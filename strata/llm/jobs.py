@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,16 +62,22 @@ def languages(spark: SparkSession, source: str) -> DataFrame:
     return identify(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
 
 
-def pseudonymised_documents(spark: SparkSession, source: str, key: str = "example key") -> DataFrame:
-    """All documents with pseudonyms in place of personal values; pass a secret key."""
+def pseudonym_key() -> str:
+    """The secret in PSEUDONYM_KEY. Without one, a new key for this run, which nobody can repeat."""
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
+
+
+def pseudonymised_documents(spark: SparkSession, source: str) -> DataFrame:
+    """All documents with pseudonyms in place of personal values."""
     docs = spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text")
-    return pseudonymise(docs, key)
+    return pseudonymise(docs, pseudonym_key())
 
 
 def judged_documents(spark: SparkSession, source: str) -> DataFrame:
-    """Quality measures of all documents, and which to keep."""
+    """Quality measures of all documents, which to keep, and a digest of each without its host's shared lines."""
     docs = spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text", "source")
-    return judge_quality(docs).drop("text", "source")
+    judged = judge_quality(docs)
+    return judged.withColumn("cleaned_sha256", F.sha2("text", 256)).drop("text", "source")
 
 
 def licensed_documents(spark: SparkSession, source: str) -> DataFrame:

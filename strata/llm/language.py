@@ -75,14 +75,17 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
 
 
 def learn(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Model:
-    """A model from ``text`` and ``lang`` of at most ``sample`` documents.
+    """A model from ``text`` and ``lang`` of about ``sample`` documents.
 
-    The sample is repeatable: the documents with the smallest hashes of their text.
-    Rows without text or language are left out. Counting runs on the executors, and
-    only a count for each language and hash slot reaches the driver.
+    The sample is repeatable: texts whose hashes lie below a bound that follows from the
+    number of labelled rows. Copies count once, and rows without text or language not at
+    all. Without any labelled text, the model knows no language and calls every text ``und``.
+    Counting runs on the executors, and only a count for each language and hash slot reaches the driver.
     """
-    used = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    used = used.orderBy(F.xxhash64("text"), "lang").limit(sample).repartition(16)
+    used = labelled.where("lang IS NOT NULL").select("text", "lang")
+    bound = min(1.0, sample / max(used.count(), 1)) * (1 << 32)
+    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 32)) < bound
+    used = used.where(F.col("text").isNotNull() & chosen).dropDuplicates(["text", "lang"]).repartition(16)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
@@ -100,6 +103,8 @@ def learn(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Model:
 
     counted = used.mapInArrow(count, "lang string, slot bigint, n bigint").groupBy("lang", "slot").agg(F.sum("n").alias("n"))
     rows = counted.toPandas()
+    if rows.empty:
+        return Model([], np.zeros((SLOTS, 0), np.float32), np.zeros((16, 0), bool))
     languages = sorted(rows["lang"].unique())
     table = np.zeros((SLOTS + 16, len(languages)))
     table[rows["slot"], np.searchsorted(np.array(languages, dtype=object), rows["lang"])] = rows["n"]
@@ -173,7 +178,7 @@ def identify(docs: DataFrame, model: Model, cost: float = SWITCH_COST) -> DataFr
 def _identified(texts: pa.Array, model: Model, cost: float) -> list[pa.Array]:
     slot, start, end, offsets, data = _letters(texts)
     first = np.searchsorted(start, offsets)
-    label = _labels(_word_scores(model, slot, start, end, data), first, cost)
+    label = _labels(_word_scores(model, slot, start, end, data), first, cost) if model.languages else np.zeros(len(start), np.int16)
     letters = end - start
     names, scores, spans = [], [], []
     for doc, (a, b) in enumerate(zip(first[:-1], first[1:], strict=True)):

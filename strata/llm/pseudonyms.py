@@ -123,16 +123,28 @@ def _date(v: Column, key: str, form: str, above: int = 0) -> Column:
     return F.when((day >= 0) & (day < DAYS_HIGH * DAYS_LOW), F.date_format(F.date_add(first, new), form)).otherwise(v)
 
 
+def _digits(v: Column) -> Column:
+    return F.regexp_replace(v, r"\D", "")
+
+
+def _in_form(v: Column, digits: Column) -> Column:
+    """``v`` with other digits; what stands between them stays."""
+    return F.array_join(
+        F.zip_with(F.split(v, r"\d", -1), F.split(digits, ""), lambda a, b: F.concat(F.coalesce(a, F.lit("")), F.coalesce(b, F.lit("")))), ""
+    )
+
+
 def _card(v: Column, key: str) -> Column:
-    form = r"^((?:\D*\d){6})(.*)(\d)$"
-    payload = F.concat(F.regexp_extract(v, form, 1), permuted_text(F.regexp_extract(v, form, 2), key))
+    form = r"^(\d{6})(\d*)\d$"
+    payload = F.concat(F.regexp_extract(_digits(v), form, 1), permuted_text(F.regexp_extract(_digits(v), form, 2), key))
     whole = F.transform(F.array(payload), lambda p: F.concat(p, ((10 - luhn_sum(p, 1) % 10) % 10).cast("string")))
-    return F.when(luhn_sum(v, 0) % 10 == 0, whole[0]).otherwise(v)
+    return F.when(luhn_sum(v, 0) % 10 == 0, _in_form(v, whole[0])).otherwise(v)
 
 
 def _phone(v: Column, key: str) -> Column:
-    form = r"^(.*?\d)((?:\D*\d){1,6})$"
-    return F.concat(F.regexp_extract(v, form, 1), permuted_text(F.regexp_extract(v, form, 2), key))
+    form = r"^(\d+?)(\d{1,6})$"
+    new = F.concat(F.regexp_extract(_digits(v), form, 1), permuted_text(F.regexp_extract(_digits(v), form, 2), key))
+    return _in_form(v, new)
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -140,7 +152,8 @@ def pseudonym(value: Column, key: str) -> Column:
 
     E-mail addresses keep their domain, card numbers their first six digits and a right
     check digit, phone numbers all but their last six digits. Dates with slashes start with
-    the day, or with the month where only that is a date.
+    the day, or with the month where only that is a date. Spaces and hyphens between digits stay and
+    make no difference: a number written in two ways gets the same new digits.
     """
     return (
         F.when(value.contains("@"), _email(value, key))
@@ -157,7 +170,8 @@ def pseudonymise(docs: DataFrame, key: str, text_column: str = "text") -> DataFr
     """Replaces personal values in a text column by pseudonyms.
 
     Adds ``n_personal``, the number of values found, and keeps all other columns. NULL
-    texts stay NULL and count 0 values.
+    texts stay NULL and count 0 values. The key is part of the query plan, so whoever may read plans
+    or event logs of the job can reverse its pseudonyms.
     """
     text = F.col(text_column)
     found = docs.withColumn("_found", F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0)))

@@ -120,7 +120,7 @@ def judge_quality(docs: DataFrame, host_column: str = "source", most_documents:
     """
     key = ["_host", "_content"]
     counts = [c for c in StructType.fromDDL(ADDED).names if c != "lines"]
-    docs = docs.drop(*counts).withColumns({"_host": F.coalesce(host_column, F.lit("")), "_content": F.xxhash64("text")})
+    docs = docs.drop(*counts, "n_shared_words").withColumns({"_host": F.coalesce(host_column, F.lit("")), "_content": F.xxhash64("text")})
     measured = stored(measure(docs.select(*key, "text")), "quality-measures")
     lines = measured.select(*key, F.explode("lines").alias("l")).select(*key, "l.*").distinct()
     hosts = measured.where("n_words > 0").groupBy("_host").agg(F.count_distinct("_content").alias("all_texts"))

@@ -84,6 +84,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         .groupBy("host", "path")
         .agg(F.max(F.coalesce("last", "carried")["rule"]).alias("found"))
     )
-    return pages.join(found, ["host", "path"], "left").select(
-        *pages.columns, F.col("found.name").alias("rule"), F.coalesce("found.verdict", F.lit(default)).alias("verdict")
+    return pages.alias("page").join(found.alias("of"), ["host", "path"], "left").select(
+        *(F.col(f"page.`{c}`") for c in pages.columns), F.col("of.found.name").alias("rule"), F.coalesce("of.found.verdict", F.lit(default)).alias("verdict")
     )
