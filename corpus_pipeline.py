@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import bpe
 from strata.llm.contamination import remove_leaks
+from strata.llm.jobs import pseudonym_key
 from strata.llm.language import identify, learn
 from strata.llm.pseudonyms import pseudonymise
 from strata.llm.similarity_join import keep_one_of_each
@@ -46,8 +47,8 @@ def without_test_items(spark: SparkSession, docs: DataFrame, source: str) -> Dat
 
 
 def with_pseudonyms(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Replaces personal values; the key comes from PSEUDONYM_KEY."""
-    return _measured(pseudonymise(docs, os.environ.get("PSEUDONYM_KEY", "example key")), docs.columns)
+    """Replaces personal values, keyed by PSEUDONYM_KEY or, without it, a key for this run alone."""
+    return _measured(pseudonymise(docs, pseudonym_key()), docs.columns)
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
