@@ -10,6 +10,7 @@ one (where a repeat begins or ends) are compared string by string, side by side
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ LENGTH, INNER = 400, 100
 BROADCAST_STRETCHES = 1_000_000
 
 #: Runs of one smallest hash are compared within one task up to so many bytes; more are dealt string by string.
-TASK_BYTES = 4_000_000
+TASK_BYTES = 2_000_000
 
 _INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -122,21 +123,22 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Joins and cuts batches so that a key's rows stay together, in tables of a few MB."""
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size >= TASK_BYTES:
-            table = pa.Table.from_batches(held)
-            key = table["key"].to_numpy()
-            cut = int(np.searchsorted(key, key[-1]))
-            if cut:
-                yield table.slice(0, cut)
-            held = table.slice(cut).to_batches()
-            size = sum(b.nbytes for b in held)
-    if held:
-        yield pa.Table.from_batches(held)
+    """Cuts sorted rows into tables of about ``TASK_BYTES``, none of which parts the rows of a key."""
+    held: list[pa.RecordBatch] = []
+    for batch in chain(batches, [None]):
+        table = pa.Table.from_batches([*held, *([batch] if batch else [])]) if held or batch else None
+        if table is None:
+            return
+        key = table["key"].to_numpy()
+        borders = np.concatenate([np.flatnonzero(key[1:] != key[:-1]) + 1, [len(key)] if batch is None else []]).astype(int)
+        total = np.cumsum([0, *pc.binary_length(table["run"]).to_pylist()])
+        at = 0
+        while len(borders := borders[borders > at]):
+            fitting = np.searchsorted(total[borders], total[at] + TASK_BYTES, "right")
+            stop = int(borders[max(fitting - 1, 0)])
+            yield table.slice(at, stop - at)
+            at = stop
+        held = table.slice(at).to_batches()
 
 
 def _dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

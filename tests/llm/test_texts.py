@@ -96,7 +96,7 @@ def test_leaks_match_every_window(spark, docs):
     assert find_leaks(docs, items.limit(0)).agg(F.sum("n_hit")).first()[0] == 0
 
 
-@pytest.mark.parametrize("task_bytes", [4_000_000, 2000])
+@pytest.mark.parametrize("task_bytes", [2_000_000, 2000])
 def test_repeats_match_every_string(docs, task_bytes):
     data = [(t or "").encode() for t in TEXTS]
     count = Counter(b[p : p + LENGTH] for b in data for p in range(len(b) - LENGTH + 1))
