@@ -79,6 +79,15 @@ def _with_stretches(docs: DataFrame, stretches: DataFrame, how: str) -> DataFram
     return docs.join(F.broadcast(grouped) if few else grouped, "id", how)
 
 
+def _merged(stretches: DataFrame) -> DataFrame:
+    """Joins stretches of a text whose strings cover it without a gap."""
+    place = Window.partitionBy("id").orderBy("first", "final")
+    covered = F.max("final").over(place.rowsBetween(Window.unboundedPreceding, -1)) + LENGTH
+    parted = F.when(F.col("first") <= covered, 0).otherwise(1)
+    numbered = stretches.withColumn("parted", parted).withColumn("part", F.sum("parted").over(place.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("id", "part").agg(F.min("first").alias("first"), F.max("final").alias("final")).drop("part")
+
+
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(id, key, first, run): the bytes of each stretch."""
     for batch in pieces(batches, "text"):
@@ -193,12 +202,9 @@ def remove_repeats(docs: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
         runs_of_large = _with_stretches(docs, compared.join(large, "key", "left_semi"), "inner").mapInArrow(_cut_out, row)
         each = runs_of_large.mapInArrow(_dealt, "id bigint, first bigint, string bigint")
         twice = each.groupBy("string").agg(F.count("*").alias("places")).where("places > 1").select("string")
-        single = each.join(twice, "string", "left_semi").select("id", "first")
-        # places less their number within the text stay equal along an unbroken stretch
-        joined = single.withColumn("stretch", F.col("first") - F.row_number().over(Window.partitionBy("id").orderBy("first")))
-        again = again.unionByName(joined.groupBy("id", "stretch").agg(F.min("first").alias("first"), F.max("first").alias("final")).drop("stretch"))
-    stretches = repeated.select("id", "first", "final").unionByName(again)
-    stretches = stored(stretches, "repeat-stretches")
+        single = each.join(twice, "string", "left_semi").select("id", "first", F.col("first").alias("final"))
+        again = again.unionByName(single)
+    stretches = stored(_merged(repeated.select("id", "first", "final").unionByName(again)), "repeat-stretches")
     discard(runs)
     discard(compared)
 
