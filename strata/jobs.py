@@ -43,6 +43,7 @@ from strata.operators.revenue import (
     seller_month_revenue,
 )
 from strata.operators.quality import profile
+from strata.operators import reports
 from strata.operators.upkeep import ZORDER_BUCKETS, expired_files, file_layout, zorder
 from strata.plans import bronze, gold, silver
 from strata.plans.run import run_all
@@ -365,6 +366,45 @@ def lines_sellers_random_salted(spark: SparkSession, source_dir: str) -> DataFra
     return out.select(*SALTED_OUTPUT)
 
 
+# ---------------------------------------------------------------- reports
+
+REFERENCES = (
+    ("purchases", "customer_id", "shoppers"),
+    ("purchase_lines", "order_id", "purchases"),
+    ("purchase_lines", "product_id", "goods"),
+    ("purchase_lines", "seller_id", "merchants"),
+    ("payments", "order_id", "purchases"),
+    ("goods", "product_category_name", "category_names"),
+)
+
+
+def state_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored gold with each state's revenue of the trailing seven days and the seven before."""
+    return reports.revenue_trend(gold_initial_write(spark, source_dir))
+
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many people of each month of first purchase buy again in each later month."""
+    return reports.retention(_src(spark, source_dir, "purchases"), _src(spark, source_dir, "shoppers"))
+
+
+def order_settlement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order's line and payment totals, and whether it is settled."""
+    return reports.settlement(first_line_per_key(spark, source_dir), _src(spark, source_dir, "payments"))
+
+
+def broken_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ids and categories that raw tables refer to but no table defines."""
+    tables = {name: _src(spark, source_dir, name) for name in SPECS}
+    return reports.broken_references(tables, REFERENCES, {"product_category_name": "lower"})
+
+
+def shipping_lanes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, freight and distance per seller state and customer state."""
+    others = (_src(spark, source_dir, name) for name in ("purchases", "shoppers", "merchants", "geo_points"))
+    return reports.shipping_lanes(first_line_per_key(spark, source_dir), *others)
+
+
 # ---------------------------------------------------------------- storage
 
 

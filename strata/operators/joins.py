@@ -199,14 +199,11 @@ def salted_join(
     spread over ``buckets`` tasks, or more if its rows would overfill them. A
     fact row draws its bucket by a hash of ``spread_by`` when given, else by a
     seeded uniform draw; dimension rows of hot keys are replicated once per
-    bucket. Rows without a key match nothing and are spread over all tasks;
-    every other row keeps one salt. ``hot_share=None`` salts every key with
-    labels 0 to ``buckets - 1`` instead.
-
-    Spark shuffles both sides on (key, salt) and joins them by sort-merge, so
-    its own splitting of skewed partitions still applies. ``partitions`` (at
-    least ``buckets``) fixes the number of partitions instead, which turns
-    that splitting off.
+    bucket. Rows without a key match nothing and are spread over all tasks.
+    Hot rows are joined apart from the others, in ``partitions`` tasks (the session's shuffle
+    width by default, at least ``buckets``); all other rows are joined on the key
+    alone, as Spark plans it. ``hot_share=None`` salts every key with labels 0 to
+    ``buckets - 1`` instead.
 
     The result equals the plain join on ``key`` whatever bucket each row
     draws. Only inner and left joins are allowed: other types would emit
@@ -226,21 +223,21 @@ def salted_join(
         else F.floor(random_scaled(_DRAWS, seed))
     ).cast("int")
     if hot_share is None:
-        labels = None
         picked = F.pmod(draw, F.lit(buckets))
         dim_s = replicate_over_salts(dim, buckets, salt).withColumn(salt, F.col(salt).cast("int"))
     else:
         hot = hot_keys(fact, key, min(hot_share, 1 / n))
         labels = F.broadcast(_spread_labels(hot, key, buckets, n).checkpoint())
+        marked = fact.join(labels, [key], "left")
+        hot_row = F.col("_labels").isNotNull() | F.col(key).isNull()
         pick = F.element_at(F.col("_labels"), F.pmod(draw, F.size("_labels")) + 1)
-        picked = F.when(F.col("_labels").isNotNull(), pick).otherwise(F.lit(0))
-        dim_s = (
-            dim.join(labels, [key], "left")
-            .withColumn(salt, F.explode(F.coalesce(F.col("_labels"), F.array(F.lit(0)))))
-            .drop("_labels")
-        )
-    fact_s = fact if labels is None else fact.join(labels, [key], "left")
-    fact_s = fact_s.withColumn(salt, F.when(F.col(key).isNull(), draw).otherwise(picked)).drop("_labels")
+        spread = marked.where(hot_row).withColumn(salt, F.when(F.col("_labels").isNull(), draw).otherwise(pick)).drop("_labels")
+        copies = dim.join(labels, [key]).withColumn(salt, F.explode("_labels")).drop("_labels")
+        # a stated number of partitions keeps adaptive execution from merging the buckets again
+        spread, copies = (side.repartition(n, key, salt) for side in (spread, copies))
+        plain = marked.where(~hot_row).drop("_labels").join(dim.hint("merge"), [key], how)
+        return plain.unionByName(spread.join(copies.hint("merge"), [key, salt], how).drop(salt))
+    fact_s = fact.withColumn(salt, F.when(F.col(key).isNull(), draw).otherwise(picked))
     if partitions:
         fact_s, dim_s = fact_s.repartition(n, key, salt), dim_s.repartition(n, key, salt)
     joined = fact_s.join(dim_s.hint("merge"), [key, salt], how)

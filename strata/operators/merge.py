@@ -184,7 +184,7 @@ def upsert_by_key(
             merged = source
         else:
             merged = merge_rows(target, source, keys, partition_col, touched, null_safe)
-        write_path(merged, rows_path, [partition_col], max_rows_per_file, layout=layout)
+        write_path(merged, rows_path)
         mark_done(spark, staged_mark)
     staged = read_path(spark, rows_path, schema)
     write_path(staged, target_path, [partition_col], max_rows_per_file, dynamic=True, layout=layout)

@@ -137,10 +137,8 @@ def monthly_state_revenue(orders: DataFrame, customers: DataFrame, payments: Dat
 
 
 def seller_states(sellers: DataFrame) -> DataFrame:
-    """One cleaned state per seller id, from any of the id's rows that has one."""
-    return sellers.groupBy("seller_id").agg(
-        TEXT_RULES["upper"](F.any_value("seller_state", ignoreNulls=True)).alias("seller_state")
-    )
+    """One cleaned state per seller id: the smallest of its rows' states."""
+    return sellers.groupBy("seller_id").agg(F.min(TEXT_RULES["upper"](F.col("seller_state"))).alias("seller_state"))
 
 
 def seller_month_revenue(lines: DataFrame, sellers: DataFrame) -> DataFrame:

@@ -150,7 +150,7 @@ DAILY_STATE_REVENUE = revenue_sql()
 SELLER_MONTHLY_REVENUE = f"""
 WITH l AS ({FIRST_LINE_PER_KEY}),
 st AS (
-  SELECT seller_id, upper(trim(any_value(seller_state), ' ')) AS s FROM merchants GROUP BY seller_id
+  SELECT seller_id, min(upper(trim(seller_state, ' '))) AS s FROM merchants GROUP BY seller_id
 )
 SELECT strftime({parse_sql('l.shipping_limit_date')}, '%Y-%m') AS ship_month, st.s AS seller_state,
        COUNT(*) AS line_count, SUM(l.price) AS item_revenue, SUM(l.freight_value) AS freight_revenue
@@ -353,3 +353,93 @@ def refreshed_sql(cut: str, lookback_days: int) -> str:
         f"CAST((SELECT max(order_date) FROM ({built})) - INTERVAL {lookback_days} DAY AS TIMESTAMP)"
     )
     return upsert_sql(built, revenue_sql(since))
+
+STATE_REVENUE_TREND = f"""
+WITH g AS ({DAILY_STATE_REVENUE})
+SELECT a.order_date, a.customer_state, a.daily_revenue,
+  (SELECT SUM(b.daily_revenue) FROM g b WHERE b.customer_state IS NOT DISTINCT FROM a.customer_state
+     AND b.order_date BETWEEN a.order_date - 6 AND a.order_date) AS revenue_7d,
+  (SELECT SUM(b.daily_revenue) FROM g b WHERE b.customer_state IS NOT DISTINCT FROM a.customer_state
+     AND b.order_date BETWEEN a.order_date - 13 AND a.order_date - 7) AS previous_7d
+FROM g a WHERE a.order_date IS NOT NULL
+"""
+
+CUSTOMER_RETENTION = f"""
+WITH p AS (SELECT customer_id, min(customer_unique_id) AS person FROM shoppers GROUP BY 1),
+b AS (
+  SELECT person, order_id, date_trunc('month', {parse_sql('order_purchase_timestamp')}) AS m
+  FROM purchases JOIN p USING (customer_id) WHERE {parse_sql('order_purchase_timestamp')} IS NOT NULL
+),
+c AS (SELECT *, min(m) OVER (PARTITION BY person) AS cohort FROM b),
+s AS (SELECT cohort, count(DISTINCT person) AS n FROM c GROUP BY 1)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, datediff('month', cohort, m) AS months_since, any_value(n) AS cohort_size,
+       count(DISTINCT person) AS buyers, count(DISTINCT order_id) AS order_count, count(DISTINCT person) / any_value(n) AS retention
+FROM c JOIN s USING (cohort) GROUP BY cohort, m
+"""
+
+ORDER_SETTLEMENT = f"""
+WITH v AS (
+  SELECT order_id, price AS x FROM ({FIRST_LINE_PER_KEY}) UNION ALL SELECT order_id, freight_value FROM ({FIRST_LINE_PER_KEY})
+),
+l AS (SELECT order_id, SUM(x) AS line_total, 1 AS sold FROM v GROUP BY 1),
+p AS (SELECT order_id, SUM(payment_value) AS payment_total, 1 AS paid FROM (SELECT DISTINCT * FROM payments) GROUP BY 1)
+SELECT order_id, line_total, payment_total,
+  CASE WHEN sold IS NULL THEN 'no_lines' WHEN paid IS NULL THEN 'unpaid'
+       WHEN abs(coalesce(line_total, 0) - coalesce(payment_total, 0)) < 0.005 THEN 'settled'
+       WHEN coalesce(payment_total, 0) < coalesce(line_total, 0) THEN 'underpaid' ELSE 'overpaid' END AS settlement
+FROM l FULL JOIN p USING (order_id)
+"""
+
+
+def broken_sql(table: str, column: str, target: str, cleaned: bool = False) -> str:
+    """Values of ``table.column`` that the same column of ``target`` lacks, with their rows."""
+    value = f"lower(trim({column}, ' '))" if cleaned else column
+    return f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, {value} AS missing_value, count(*) AS row_count FROM {table}
+WHERE {value} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM (SELECT {value} AS v FROM {target}) t WHERE t.v = {value.replace(column, f'{table}.{column}')})
+GROUP BY 3"""
+
+
+BROKEN_REFERENCES = " UNION ALL ".join((
+    broken_sql("purchases", "customer_id", "shoppers"), broken_sql("purchase_lines", "order_id", "purchases"),
+    broken_sql("purchase_lines", "product_id", "goods"), broken_sql("purchase_lines", "seller_id", "merchants"),
+    broken_sql("payments", "order_id", "purchases"), broken_sql("goods", "product_category_name", "category_names", True),
+))
+
+
+def home_sql(table: str, of: str) -> str:
+    """Each id's cleaned state and city, the first by state and then city, with the city's place."""
+    return f"""
+SELECT h.id, h.state, h.city, lat, lng FROM (
+  SELECT {of}_id AS id, upper(trim({of}_state, ' ')) AS state, {title_sql(f"trim({of}_city, ' ')")} AS city FROM {table}
+  QUALIFY row_number() OVER (PARTITION BY {of}_id ORDER BY state NULLS LAST, city NULLS LAST) = 1
+) h LEFT JOIN g ON h.state = g.state AND h.city = g.city"""
+
+
+SHIPPING_LANES = f"""
+WITH g AS (
+  SELECT city, state, median(lat) AS lat, median(lng) AS lng FROM (
+    SELECT DISTINCT {title_sql("trim(geolocation_city, ' ')")} AS city, upper(trim(geolocation_state, ' ')) AS state,
+           geolocation_lat AS lat, geolocation_lng AS lng FROM geo_points
+  ) GROUP BY 1, 2
+),
+c AS ({home_sql("shoppers", "customer")}), s AS ({home_sql("merchants", "seller")}),
+o AS (SELECT order_id, min(customer_id) AS customer_id FROM purchases GROUP BY 1),
+x AS (
+  SELECT s.state AS seller_state, c.state AS customer_state, freight_value,
+         12742 * asin(sqrt(least(1, sin(radians(c.lat - s.lat) / 2) ** 2
+           + cos(radians(s.lat)) * cos(radians(c.lat)) * sin(radians(c.lng - s.lng) / 2) ** 2))) AS km
+  FROM ({FIRST_LINE_PER_KEY}) l LEFT JOIN o USING (order_id) LEFT JOIN c ON c.id = o.customer_id LEFT JOIN s ON s.id = l.seller_id
+)
+SELECT seller_state, customer_state, count(*) AS line_count, avg(freight_value) AS avg_freight, avg(km) AS avg_distance_km
+FROM x GROUP BY 1, 2
+"""
+
+ORDER_STATUS_HISTORY = """
+WITH s AS (SELECT order_id, loaded_at, max(lower(trim(order_status, ' '))) AS order_status FROM purchases GROUP BY 1, 2),
+c AS (
+  SELECT * FROM s WINDOW w AS (PARTITION BY order_id ORDER BY loaded_at)
+  QUALIFY row_number() OVER w = 1 OR order_status IS DISTINCT FROM lag(order_status) OVER w
+)
+SELECT order_id, order_status, loaded_at AS valid_from, lead(loaded_at) OVER (PARTITION BY order_id ORDER BY loaded_at) AS valid_to FROM c
+"""

@@ -19,7 +19,8 @@ from strata.operators.columns import MONTH_KEY
 from strata.operators.merge import in_partitions, is_done, mark_done, null_safe_match, upsert_by_key
 from strata.operators.revenue import GOLD_KEYS, ORDER_TIME, customer_states, daily_state_revenue
 from strata.operators.upkeep import zorder
-from strata.sources.readers import read_path
+from strata.plans.specs import SPECS
+from strata.sources.readers import read_path, read_table
 from strata.sources.schemas import GOLD, columns
 from strata.sources.writers import GOLD_ROWS_PER_FILE, write_path
 
@@ -112,6 +113,20 @@ def refresh_gold(
     mark_done(spark, done)
 
 
+def silver_inputs(spark: SparkSession) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stored silver orders, customers and payments, by name."""
+    return tuple(read_table(spark, SPECS[name].silver_name) for name in ("purchases", "shoppers", "payments"))
+
+
+def refresh_from_silver(spark: SparkSession, path: str, run_folder: str, lookback_days: int = 0) -> None:
+    """The scheduled refresh: ``refresh_gold`` from the stored silver tables alone.
+
+    Silver keeps orders in one folder per purchase month, so the refresh opens only the
+    months since the latest date in gold.
+    """
+    refresh_gold(spark, path, *silver_inputs(spark), run_folder, lookback_days)
+
+
 def month_end_cuts(loaded_at_max: dt.datetime, first_month: dt.date) -> list[dt.datetime]:
     """The last second of each month from ``first_month`` until one covers
     ``loaded_at_max``."""

@@ -3,18 +3,47 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators.merge import is_done, mark_done
+from strata.operators.revenue import daily_state_revenue
 from strata.operators.upkeep import RETENTION_HOURS, expired_files
 from strata.plans import bronze, gold, silver
 from strata.plans.specs import MARKETPLACE, TableSpec
-from strata.sources.readers import read_source
+from strata.sources.readers import read_extract, read_source
 from strata.sources.writers import write_path
 
 
+def land_and_curate(
+    spark: SparkSession, read: Callable[[str], DataFrame], folder: str, specs: Sequence[TableSpec] = MARKETPLACE
+) -> str:
+    """Land every table that ``read`` gives in ``folder/bronze``, curate bronze into ``folder/silver``; returns the latter.
+
+    Finished steps are skipped when a stopped run is started again with the same folder.
+    """
+    bronze_root, silver_root = f"{folder}/bronze", f"{folder}/silver"
+    if not is_done(spark, f"{folder}/_bronze"):
+        bronze.ingest(spark, {s.name: read(s.name) for s in specs}, bronze_root, specs)
+        mark_done(spark, f"{folder}/_bronze")
+    if not is_done(spark, f"{folder}/_silver"):
+        landed = {s.name: bronze.read_bronze(spark, s, f"{bronze_root}/{s.name}") for s in specs}
+        silver.curate_all(spark, landed, silver_root, specs).collect()
+        mark_done(spark, f"{folder}/_silver")
+    return silver_root
+
+
+def build_from_csv(spark: SparkSession, source_dir: str, folder: str) -> str:
+    """Headed CSV extracts to bronze, silver and stored gold, all below ``folder``; returns gold's path."""
+    silver_root = land_and_curate(spark, lambda name: read_extract(spark, source_dir, name), folder)
+    orders, customers, payments = (
+        spark.read.parquet(f"{silver_root}/{name}_clean") for name in ("purchases", "shoppers", "payments")
+    )
+    gold.write_gold(daily_state_revenue(orders, customers, payments), f"{folder}/gold")
+    return f"{folder}/gold"
+
+
 def run_all(
     spark: SparkSession,
     source_dir: str,
@@ -34,18 +63,7 @@ def run_all(
     run again with the same folder after a stop skips finished steps and
     reaches the same stored tables as one uninterrupted run.
     """
-    bronze_root, silver_root = f"{folder}/bronze", f"{folder}/silver"
-    if not is_done(spark, f"{folder}/_bronze"):
-        raw = {s.name: read_source(spark, source_dir, s.name) for s in specs}
-        bronze.ingest(spark, raw, bronze_root, specs)
-        mark_done(spark, f"{folder}/_bronze")
-    if not is_done(spark, f"{folder}/_silver"):
-        landed = {
-            s.name: bronze.read_bronze(spark, s, f"{bronze_root}/{s.name}")
-            for s in specs
-        }
-        silver.curate_all(spark, landed, silver_root, specs).collect()
-        mark_done(spark, f"{folder}/_silver")
+    silver_root = land_and_curate(spark, lambda name: read_source(spark, source_dir, name), folder, specs)
 
     def curated(name: str):
         return spark.read.parquet(f"{silver_root}/{name}_clean")

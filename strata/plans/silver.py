@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import TEXT_RULES, check_rules
 from strata.operators.cleaning import dedup_by_key, standardize_text
-from strata.operators.columns import MONTH_KEY
+from strata.operators.columns import MONTH_KEY, add_month_key
+from strata.operators.merge import try_read
 from strata.plans.specs import MARKETPLACE, TableSpec
-from strata.sources.readers import read_table
-from strata.sources.writers import SILVER_ROWS_PER_FILE, write_table
+from strata.sources.readers import qualified, read_table
+from strata.sources.writers import SILVER_ROWS_PER_FILE, write_path, write_table
+
+#: Folder column naming the batch that added a row.
+BATCH_KEY = "landed_batch"
 
 
 def curate(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -47,6 +51,29 @@ def store(spark: SparkSession, df: DataFrame, spec: TableSpec, silver_root: str)
     return read_table(spark, spec.silver_name)
 
 
+def add_batch(spark: SparkSession, df: DataFrame, spec: TableSpec, silver_root: str, batch: str) -> DataFrame:
+    """Curate newly landed rows and add them to the stored table ``<name>_clean``; returns it, read by name.
+
+    Every batch has folders of its own (within the purchase months of a table that has them), so
+    adding a batch again replaces it instead of doubling its rows. The first batch makes the
+    table. Tables that keep one row per key cannot be added to.
+    """
+    if spec.dedup_keys:
+        raise ValueError(f"{spec.name} keeps one row per key, so its rows cannot just be added")
+    if spec.month_of and MONTH_KEY not in df.columns:
+        df = add_month_key(df, spec.month_of, MONTH_KEY)
+    rows = curate(df, spec).withColumn(BATCH_KEY, F.lit(batch))
+    folders = [*([MONTH_KEY] if spec.month_of else []), BATCH_KEY]
+    path, name = f"{silver_root}/{spec.silver_name}", qualified(spark, spec.silver_name)
+    if try_read(spark, path) is None:
+        write_table(spark, rows, name, path, SILVER_ROWS_PER_FILE, folders)
+    else:
+        write_path(rows, path, folders, SILVER_ROWS_PER_FILE, dynamic=True)
+        spark.catalog.recoverPartitions(name)
+        spark.catalog.refreshTable(name)
+    return read_table(spark, name)
+
+
 def curate_all(
     spark: SparkSession,
     sources: Mapping[str, DataFrame],

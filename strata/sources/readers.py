@@ -11,6 +11,9 @@ from strata.sources.schemas import SOURCES
 # character from texts, so no value is lost.
 CSV_NULL = "\ufdd0"
 
+# Keeps the microseconds of landing times in CSV text.
+CSV_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
 
 def read_csv(
     spark: SparkSession,
@@ -34,10 +37,13 @@ def read_csv(
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", CSV_NULL)
+        .option("timestampNTZFormat", CSV_TIME)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
     )
+    if multiline:
+        reader = reader.option("lineSep", "\n")  # a line break of another kind belongs to its value
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:
@@ -78,3 +84,8 @@ def read_source(spark: SparkSession, source_dir: str, name: str, enforce: bool =
     """Read one raw source table from a landing folder, with its declared schema."""
     schema = SOURCES.get(name) if enforce else None
     return read_path(spark, source_path(source_dir, name), schema)
+
+
+def read_extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Read one source table from headed CSV files below ``<source_dir>/<name>.csv``, with its declared schema."""
+    return read_csv(spark, f"{source_dir.rstrip('/')}/{name}.csv", SOURCES[name], multiline=True)

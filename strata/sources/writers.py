@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.sources.readers import qualified
+from strata.sources.readers import CSV_TIME, qualified
 
 log = logging.getLogger(__name__)
 
@@ -131,6 +131,7 @@ def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
         .option("header", header)
         .option("quote", '"')
         .option("escape", '"')
+        .option("timestampNTZFormat", CSV_TIME)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -30,6 +30,11 @@ CASES = [
     (jobs.monthly_revenue, oracle.MONTHLY_STATE_REVENUE),
     (jobs.seller_monthly_revenue, oracle.SELLER_MONTHLY_REVENUE),
     (jobs.late_rows, oracle.LATE_ARRIVALS),
+    (jobs.state_revenue_trend, oracle.STATE_REVENUE_TREND),
+    (jobs.shipping_lanes, oracle.SHIPPING_LANES),
+    (jobs.customer_retention, oracle.CUSTOMER_RETENTION),
+    (jobs.broken_references, oracle.BROKEN_REFERENCES),
+    (jobs.order_settlement, oracle.ORDER_SETTLEMENT),
     (jobs.bronze_ingest, oracle.BRONZE_ROW_COUNTS),
     (jobs.bronze_orders_by_month, oracle.PURCHASES_WITH_MONTH),
     (jobs.silver_curate, oracle.SILVER_ROW_COUNTS),

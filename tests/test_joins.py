@@ -98,10 +98,12 @@ def test_salted_join_gives_large_and_missing_keys_more_tasks(spark, salt):
     assert out.count() == 4000
 
 
-def test_salted_join_leaves_the_shuffle_to_spark(spark):
+def test_salted_join_fixes_the_tasks_of_hot_rows_only(spark):
     lines, sellers = hot_seller_case(spark)
     plan = plan_text(salted_join(lines, sellers, "seller_id", "left", 8, spread_by="order_id"))
-    assert "SortMergeJoin" in plan and "REPARTITION_BY" not in plan
+    fixed = [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line]
+    assert plan.count("SortMergeJoin LeftOuter") >= 2
+    assert len(fixed) == 2 and all("_salt" in line for line in fixed)
 
 
 def test_salted_join_rejects_outer_types(spark):
