@@ -28,6 +28,9 @@ MOST_DOCUMENTS = 5
 #: Share of a document's words that must be left without such lines.
 LEAST_LEFT = 0.5
 
+#: Up to this many texts with shared lines (some 50 MB) are broadcast; more are joined by a shuffle.
+BROADCAST_DOCUMENTS = 500_000
+
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 ADDED = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
@@ -116,11 +119,12 @@ def judge_quality(docs: DataFrame, host_column: str = "source", most_documents:
     ``n_shared_words`` (in the removed lines), ``base_failed`` (fewer than 50 words, or more
     than half of them in repeated runs of three) and ``kept``. NULL and empty texts have no
     words and fail. Rows without a host count as one host; exact copies count as one
-    document, so copies alone do not make a line common.
+    document, so copies alone do not make a line common. Columns named like the added ones, or
+    ``lines``, are left out.
     """
     key = ["_host", "_content"]
     counts = [c for c in StructType.fromDDL(ADDED).names if c != "lines"]
-    docs = docs.drop(*counts, "n_shared_words").withColumns({"_host": F.coalesce(host_column, F.lit("")), "_content": F.xxhash64("text")})
+    docs = docs.drop(*counts, "lines", "n_shared_words", "base_failed", "kept").withColumns({"_host": F.coalesce(host_column, F.lit("")), "_content": F.xxhash64("text")})
     measured = stored(measure(docs.select(*key, "text")), "quality-measures")
     lines = measured.select(*key, F.explode("lines").alias("l")).select(*key, "l.*").distinct()
     hosts = measured.where("n_words > 0").groupBy("_host").agg(F.count_distinct("_content").alias("all_texts"))
@@ -131,11 +135,14 @@ def judge_quality(docs: DataFrame, host_column: str = "source", most_documents:
     )
     failed = (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
     left = F.col("n_words") - F.col("n_shared_words")
-    texts = measured.select(*key, *counts).dropDuplicates(key).join(shared, key, "left").fillna(0, ["n_shared_words"])
-    return (
-        docs.join(texts, key, "left")
-        .withColumn("text", without_lines(F.col("text"), F.col("_shared")))
-        .withColumn("base_failed", failed)
-        .withColumn("kept", ~failed & (left >= F.col("n_words") * least_left))
-        .drop(*key, "_shared")
+    shared = stored(shared, "quality-shared")
+    # measuring texts again costs less than a shuffle of all of them to their first measures
+    again = measure(docs.withColumn("_whole", F.col("text")))
+    few = shared.count() <= BROADCAST_DOCUMENTS
+    found = again.join(F.broadcast(shared) if few else shared, key, "left").fillna(0, ["n_shared_words"])
+    clean = without_lines(F.col("_whole"), F.col("_shared")).alias("text")
+    kept = ~failed & (left >= F.col("n_words") * least_left)
+    return found.select(
+        *(clean if c == "text" else c for c in docs.columns if c not in key), *counts, "n_shared_words",
+        failed.alias("base_failed"), kept.alias("kept"),
     )
