@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.time import is_bad_wallclock
@@ -23,8 +23,8 @@ def profile(
     distinct keys without NULLs. bad_times: non-NULL values of the string
     ``time_columns`` that are not strict ``yyyy-MM-dd HH:mm:ss`` times.
 
-    Everything is one aggregation with map-side partial steps; the two
-    distinct counts are planned by Spark as one expanded aggregation.
+    Equal rows are counted first and then summed per key, each with a map-side
+    partial step, so every row is shuffled once and every distinct row once more.
     """
     null_key = F.lit(False)
     for k in keys:
@@ -32,12 +32,19 @@ def profile(
     bad = F.lit(0)
     for c in time_columns:
         bad = bad + is_bad_wallclock(c).cast("int")
-    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
-    return df.agg(
+    distinct = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count("*").alias("_rows"))
+    per_key = distinct.groupBy(*keys).agg(
+        F.sum("_rows").alias("_rows"), F.count("*").alias("_distinct"), F.sum(bad * F.col("_rows")).alias("_bad")
+    )
+
+    def total(c: Column | str) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0))
+
+    return per_key.agg(
         F.lit(table_name).alias("table_name"),
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct(row).alias("distinct_rows"),
-        F.coalesce(F.sum(null_key.cast("long")), F.lit(0)).alias("null_key_rows"),
-        F.count_distinct(*[F.col(k) for k in keys]).alias("distinct_keys"),
-        F.coalesce(F.sum(bad.cast("long")), F.lit(0)).alias("bad_times"),
+        total("_rows").alias("row_count"),
+        total("_distinct").alias("distinct_rows"),
+        total(F.when(null_key, F.col("_rows"))).alias("null_key_rows"),
+        F.count_if(~null_key).alias("distinct_keys"),
+        total("_bad").alias("bad_times"),
     )

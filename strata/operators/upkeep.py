@@ -9,8 +9,9 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,32 +78,56 @@ def cut_points(df: DataFrame, column: str, buckets: int = ZORDER_BUCKETS, accura
     return list(row["q"] or [])
 
 
-def _orderable(df: DataFrame, column: str) -> Column:
-    """A numeric stand-in for ``column`` that keeps its order.
+def text_cut_points(df: DataFrame, column: str, buckets: int = ZORDER_BUCKETS) -> list[str]:
+    """At most ``buckets - 1`` cut points that part a text column's non-NULL values into equal shares.
 
-    Strings map to the number spelled by their first seven bytes, padded with
-    zero bytes, which preserves byte order up to that prefix.
+    Whole strings are compared, however long a prefix they share. Rows are counted per value, the values
+    range-partitioned, and a running count within each partition finds those that cross the bound of a share;
+    a value that crosses several bounds is listed once. Only one total per partition and the cut points reach the driver.
     """
+    counts = (
+        df.where(F.col(column).isNotNull())
+        .groupBy(F.col(column).alias("value"))
+        .agg(F.count("*").alias("n"))
+        .repartitionByRange("value")
+        .withColumn("part", F.spark_partition_id())
+        .checkpoint()
+    )
+    totals = counts.groupBy("part").agg(F.sum("n").alias("n")).orderBy("part").collect()
+    rows = sum(t["n"] for t in totals)
+    if not rows:
+        return []
+    starts = zip([t["part"] for t in totals], accumulate((t["n"] for t in totals), initial=0))
+    before = df.sparkSession.createDataFrame(list(starts), "part int, before long")
+    running = F.col("before") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    passed = F.least(F.floor(F.col("upto") * buckets / rows), F.lit(buckets - 1))
+    cuts = (
+        counts.join(F.broadcast(before), "part")
+        .withColumn("upto", running)
+        .where(passed > F.floor((F.col("upto") - F.col("n")) * buckets / rows))
+    )
+    return sorted((r["value"] for r in cuts.select("value").collect()), key=str.encode)
+
+
+def _orderable(df: DataFrame, column: str) -> Column:
+    """``column`` in a type whose quantiles Spark can take, in the same order."""
     dtype = df.schema[column].dataType
     c = F.col(column)
-    if isinstance(dtype, T.StringType):
-        prefix = F.substring(F.encode(c, "UTF-8").cast("binary"), 1, 7)
-        padded = F.rpad(F.hex(prefix), 14, "0")
-        return F.conv(padded, 16, 10).cast("long")
-    if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(c.cast("timestamp")) if not isinstance(dtype, T.DateType) else F.unix_date(c).cast("long")
-    return c.cast("double")
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(c)
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(c.cast("timestamp"))
+    return c.cast("int") if isinstance(dtype, T.BooleanType) else c
 
 
 def _bucket_bits(key: Column, cuts: list, bits: int, slot: int, width: int) -> Column:
     """The range bucket of ``key`` among ``cuts`` (NULL first, as bucket 0),
     its ``bits`` low bits spread to positions ``slot``, ``slot + width``, ..."""
-    arr = F.array(*[F.lit(float(v)) for v in cuts]) if cuts else F.array().cast("array<double>")
-    bucket = F.coalesce(F.size(F.filter(arr, lambda x: x < key.cast("double"))), F.lit(0))
+    below = sum(((F.lit(v) < key).cast("int") for v in cuts), F.lit(0))
+    bucket = F.coalesce(below, F.lit(0)).cast("long")
     z: Column = F.lit(0).cast("long")
     for b in range(bits):
-        bit = F.getbit(bucket.cast("long"), F.lit(b)).cast("long")
-        z = z + F.shiftleft(bit, b * width + slot)
+        z = z + F.shiftleft(F.getbit(bucket, F.lit(b)).cast("long"), b * width + slot)
     return z
 
 
@@ -112,21 +137,22 @@ def zorder_plan(
     """The interleaved Z-value of ``columns`` as one bigint, and the row count.
 
     Each column maps to a bucket 0 to ``buckets - 1`` by counting the
-    approximate quantile cut points below its value (NULL sorts first, as
-    bucket 0); bits are then interleaved so rows close in every column get
-    close values. The cut points of all columns and the row count come from
-    one aggregation over ``df``.
+    quantile cut points below its value (NULL sorts first, as bucket 0);
+    bits are then interleaved so rows close in every column get close values.
+    The row count and the approximate cut points of all numbers and times come
+    from one aggregation over ``df``; each text column takes one of its own.
     """
     bits = max(1, math.ceil(math.log2(buckets)))
     probs = [b / buckets for b in range(1, buckets)]
+    texts = [isinstance(df.schema[name].dataType, T.StringType) for name in columns]
     keys = [_orderable(df, name) for name in columns]
     row = df.agg(
         F.count(F.lit(1)).alias("_rows"),
-        *[F.percentile_approx(k, probs, accuracy).alias(f"_q{i}") for i, k in enumerate(keys)],
+        *[F.percentile_approx(k, probs, accuracy).alias(f"_q{i}") for i, k in enumerate(keys) if not texts[i]],
     ).first()
     z: Column = F.lit(0).cast("long")
-    for i, key in enumerate(keys):
-        cuts = [v for v in (row[f"_q{i}"] or []) if v is not None]
+    for i, (name, key) in enumerate(zip(columns, keys)):
+        cuts = text_cut_points(df, name, buckets) if texts[i] else row[f"_q{i}"] or []
         z = z + _bucket_bits(key, cuts, bits, i, len(columns))
     return z, int(row["_rows"])
 
@@ -147,7 +173,8 @@ def zorder(
     partition overlap little in any of ``columns`` and scans can skip them by
     Parquet min/max statistics. Large partitions spread over many tasks, and
     at least the session's shuffle width of tasks share the writing. The cut
-    points and the row count take one pass over ``df`` before the rewrite.
+    points and the row count take one pass over ``df`` before the rewrite, and
+    one more per text column.
     """
     z, rows = zorder_plan(df, columns, buckets)
     width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

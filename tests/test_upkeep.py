@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from strata import jobs
-from strata.operators.upkeep import compact, cut_points, expired_files, file_layout, zorder
+from strata.operators.upkeep import compact, cut_points, expired_files, file_layout, text_cut_points, zorder, zorder_plan
 from strata.sources.readers import read_path
 from strata.sources.schemas import GOLD, GOLD_FILES
 from strata.sources.writers import write_path
@@ -72,6 +72,21 @@ def test_cut_points_of_nothing(spark):
     assert cut_points(spark.range(0).selectExpr("CAST(id AS DOUBLE) AS v"), "v") == []
 
 
+def test_text_cut_points_tell_apart_long_common_prefixes(spark):
+    df = spark.range(1600).select(F.format_string("warehouse/region/%05d", "id").alias("v"))
+    cuts = text_cut_points(df.repartition(7), "v")
+    assert cuts == [f"warehouse/region/{b * 100 - 1:05d}" for b in range(1, 16)]
+    z, rows = zorder_plan(df, ["v"])
+    assert rows == 1600
+    assert [r["count"] for r in df.groupBy(z.alias("z")).count().orderBy("z").collect()] == [100] * 16
+
+
+def test_text_cut_points_of_few_values(spark):
+    df = spark.createDataFrame([("b",)] * 97 + [("a",), ("é",), (None,)], "v string")
+    assert text_cut_points(df, "v") == ["b"]
+    assert text_cut_points(df.where("v IS NULL"), "v") == []
+
+
 def test_expiry_boundary_and_live_files(spark):
     now = dt.datetime(2024, 1, 7)
     rows = [
