@@ -44,6 +44,7 @@ from strata.operators.revenue import (
 )
 from strata.operators.quality import profile
 from strata.operators import reports
+from strata.operators.screening import Checks, screen, store_screened
 from strata.operators.upkeep import ZORDER_BUCKETS, expired_files, file_layout, zorder
 from strata.plans import bronze, gold, silver
 from strata.plans.run import run_all
@@ -405,6 +406,47 @@ def shipping_lanes(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.shipping_lanes(first_line_per_key(spark, source_dir), *others)
 
 
+def category_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, lines, revenue and freight per purchase month and product category."""
+    others = (_src(spark, source_dir, name) for name in ("purchases", "goods", "category_names"))
+    return reports.category_sales(first_line_per_key(spark, source_dir), *others)
+
+
+def delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered and late orders and days to delivery per purchase month and customer state."""
+    return reports.delivery_performance(_src(spark, source_dir, "purchases"), _src(spark, source_dir, "shoppers"))
+
+
+def stored_order_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One wide row per order, stored in place of earlier contents and read back."""
+    orders, customers, payments = _revenue_inputs(spark, source_dir)
+    path = f"{fresh_folder(spark, 'order_facts')}/order_facts"
+    write_path(reports.order_facts(orders, customers, first_line_per_key(spark, source_dir), payments), path)
+    return spark.read.parquet(path)
+
+
+RAW_CHECKS = {
+    "purchases": Checks(("customer_id",), (ORDER_TIME,), (("customer_id", "shoppers"),)),
+    "purchase_lines": Checks(
+        ("seller_id", "price", "freight_value"), ("shipping_limit_date",),
+        (("seller_id", "merchants"), ("product_id", "goods"), ("order_id", "purchases")),
+    ),
+    "payments": Checks(("payment_value",), (), (("order_id", "purchases"),)),
+}
+
+
+def quarantined_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows stored as accepted or quarantined; the quarantined ones per table, order and reason."""
+    tables = {name: _src(spark, source_dir, name) for name in SPECS}
+    folder = fresh_folder(spark, "screened")
+    counts = []
+    for name, checks in RAW_CHECKS.items():
+        _, quarantined = store_screened(screen(tables[name], checks, tables), f"{folder}/{name}")
+        faults = quarantined.select("order_id", F.explode("reasons").alias("reason"))
+        counts.append(faults.groupBy(F.lit(name).alias("table_name"), "order_id", "reason").agg(F.count("*").alias("row_count")))
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
 # ---------------------------------------------------------------- storage
 
 

@@ -443,3 +443,76 @@ c AS (
 )
 SELECT order_id, order_status, loaded_at AS valid_from, lead(loaded_at) OVER (PARTITION BY order_id ORDER BY loaded_at) AS valid_to FROM c
 """
+
+CATEGORY_MONTHLY_SALES = f"""
+WITH p AS (SELECT product_id, min(lower(trim(product_category_name, ' '))) AS name FROM goods GROUP BY 1),
+e AS (
+  SELECT lower(trim(product_category_name, ' ')) AS name, min(lower(trim(product_category_name_english, ' '))) AS category
+  FROM category_names GROUP BY 1
+),
+o AS (SELECT order_id, strftime(min({parse_sql('order_purchase_timestamp')}), '%Y-%m') AS order_month FROM purchases GROUP BY 1)
+SELECT order_month, category, count(DISTINCT order_id) AS order_count, count(*) AS line_count,
+       sum(price) AS item_revenue, sum(freight_value) AS freight_total
+FROM ({FIRST_LINE_PER_KEY}) l LEFT JOIN o USING (order_id) LEFT JOIN p USING (product_id) LEFT JOIN e USING (name)
+GROUP BY 1, 2
+"""
+
+CUSTOMER_STATES = """
+SELECT customer_id, min(customer_unique_id) AS customer_unique_id, min(upper(trim(customer_state, ' '))) AS customer_state
+FROM shoppers GROUP BY 1
+"""
+
+
+def latest_orders_sql(*ties: str) -> str:
+    """Each order's row that landed last; of several, the first by the columns ``ties``."""
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in ties)
+    return f"""
+SELECT * FROM purchases QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC, {order}) = 1"""
+
+
+DELIVERY_PERFORMANCE = f"""
+WITH o AS ({latest_orders_sql(
+    "order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date", "customer_id")}),
+t AS (
+  SELECT customer_id, {parse_sql('order_purchase_timestamp')} AS bought, {parse_sql('order_delivered_customer_date')} AS delivered,
+         {parse_sql('order_estimated_delivery_date')} AS estimated FROM o
+)
+SELECT strftime(bought, '%Y-%m') AS order_month, customer_state, count(*) AS delivered_orders,
+       count(*) FILTER (WHERE CAST(delivered AS DATE) > CAST(estimated AS DATE)) AS late_orders,
+       avg(epoch(delivered - bought)) / 86400 AS avg_delivery_days
+FROM t LEFT JOIN ({CUSTOMER_STATES}) USING (customer_id) WHERE delivered IS NOT NULL GROUP BY 1, 2
+"""
+
+ORDER_FACTS = f"""
+WITH o AS ({latest_orders_sql("order_status", "order_purchase_timestamp", "order_delivered_customer_date", "customer_id")}),
+l AS (
+  SELECT order_id, count(*) AS n, count(DISTINCT seller_id) AS sellers, sum(price) AS item_revenue, sum(freight_value) AS freight_total
+  FROM ({FIRST_LINE_PER_KEY}) GROUP BY 1
+)
+SELECT order_id, customer_id, customer_unique_id, customer_state, lower(trim(order_status, ' ')) AS order_status,
+       {parse_sql('order_purchase_timestamp')} AS purchase_time, {parse_sql('order_delivered_customer_date')} AS delivered_time,
+       coalesce(n, 0) AS line_count, coalesce(sellers, 0) AS seller_count, item_revenue, freight_total, payment_total
+FROM o LEFT JOIN l USING (order_id) LEFT JOIN ({PAYMENT_TOTALS}) USING (order_id) LEFT JOIN ({CUSTOMER_STATES}) USING (customer_id)
+"""
+
+
+def faults_sql(table: str, missing: str, bad_time: str, *references: tuple[str, str]) -> str:
+    """Rows of a table per order and reason for which they are not accepted."""
+    unknown = " OR ".join(f"({c} IS NOT NULL AND {c} NOT IN (SELECT {c} FROM {t} WHERE {c} IS NOT NULL))" for c, t in references)
+    faults = {"missing_value": missing, "bad_time": bad_time, "unknown_id": unknown, "repeated_row": "copy > 1"}
+    return " UNION ALL ".join(
+        f"""
+SELECT '{table}' AS table_name, order_id, '{reason}' AS reason, count(*) AS row_count
+FROM (SELECT *, row_number() OVER (PARTITION BY t) AS copy FROM {table} t) WHERE {fault} GROUP BY order_id"""
+        for reason, fault in faults.items()
+    )
+
+
+QUARANTINED_ROW_COUNTS = " UNION ALL ".join((
+    faults_sql("purchases", "customer_id IS NULL", f"{parse_sql('order_purchase_timestamp')} IS NULL", ("customer_id", "shoppers")),
+    faults_sql(
+        "purchase_lines", "seller_id IS NULL OR price IS NULL OR freight_value IS NULL", f"{parse_sql('shipping_limit_date')} IS NULL",
+        ("seller_id", "merchants"), ("product_id", "goods"), ("order_id", "purchases"),
+    ),
+    faults_sql("payments", "payment_value IS NULL", "FALSE", ("order_id", "purchases")),
+))

@@ -35,6 +35,10 @@ CASES = [
     (jobs.customer_retention, oracle.CUSTOMER_RETENTION),
     (jobs.broken_references, oracle.BROKEN_REFERENCES),
     (jobs.order_settlement, oracle.ORDER_SETTLEMENT),
+    (jobs.category_monthly_sales, oracle.CATEGORY_MONTHLY_SALES),
+    (jobs.delivery_performance, oracle.DELIVERY_PERFORMANCE),
+    (jobs.stored_order_facts, oracle.ORDER_FACTS),
+    (jobs.quarantined_row_counts, oracle.QUARANTINED_ROW_COUNTS),
     (jobs.bronze_ingest, oracle.BRONZE_ROW_COUNTS),
     (jobs.bronze_orders_by_month, oracle.PURCHASES_WITH_MONTH),
     (jobs.silver_curate, oracle.SILVER_ROW_COUNTS),
