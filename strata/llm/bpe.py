@@ -33,6 +33,10 @@ from strata.llm.words import pieces
 
 #: Words remembered by each worker; the memory is emptied when it is full.
 REMEMBERED_WORDS = 250_000
+#: Longer words are encoded anew each time, which bounds the memory in bytes as well.
+REMEMBERED_LENGTH = 32
+#: Tested pairs of tokens remembered by each worker.
+REMEMBERED_PAIRS = 500_000
 
 #: Characters that ``str.split`` takes for white space, but Unicode does not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -85,6 +89,8 @@ class WordEncoder:
 
     def encode(self, symbols: list[int]) -> list[int]:
         auto, beside = self.automaton, self.beside
+        if len(beside) > REMEMBERED_PAIRS:
+            beside.clear()
         following, link, length, whole, up = auto.next, auto.link, auto.length, auto.whole, auto.up
         last: list[int] = []
         state = matched = 0
@@ -174,17 +180,20 @@ class Vocabulary:
             if self.suffix:
                 symbols[-1] += 256
             found = np.array(self.encoder.encode(symbols), np.int32).tobytes()
-            self.known_words[word] = found
+            if len(word) <= REMEMBERED_LENGTH:
+                self.known_words[word] = found
         return found
 
-    def _remember(self, chunks: set[str]) -> None:
-        """Encodes chunks (text without white space) not met before."""
+    def _remember(self, chunks: set[str]) -> list[str]:
+        """Encodes chunks (text without white space) not met before; returns those too long to be kept."""
         if len(self.known) + len(chunks) > REMEMBERED_WORDS:
             self.known.clear()
         if len(self.known_words) > REMEMBERED_WORDS:
             self.known_words.clear()
-        for chunk in chunks.difference(self.known):
+        new = chunks.difference(self.known)
+        for chunk in new:
             self.known[chunk] = b"".join(map(self._word, self.word.findall(self._normal(chunk))))
+        return [chunk for chunk in new if len(chunk) > REMEMBERED_LENGTH]
 
     def encode(self, text: str) -> np.ndarray:
         """The token ids of a text."""
@@ -199,8 +208,11 @@ class Vocabulary:
     def _piece(self, text: str) -> bytes:
         # no word holds white space, so chunks between it can be encoded one by one
         chunks = text.split() if not _SEPARATORS.search(text) else regex.split(r"\p{White_Space}+", text)
-        self._remember(set(chunks))
-        return b"".join(map(self.known.__getitem__, chunks))
+        long = self._remember(set(chunks))
+        ids = b"".join(map(self.known.__getitem__, chunks))
+        for chunk in long:
+            del self.known[chunk]
+        return ids
 
 
 _loaded: dict[int, Vocabulary] = {}
