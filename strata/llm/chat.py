@@ -2,10 +2,14 @@
 
 Conversations that begin with the same turns form a prefix tree. They are sorted by
 their turns, which is the order of a depth-first walk, and every task walks its part:
-what a conversation shares with the one before it is not written again. New text gets
-the positions that follow its shared beginning, and attends to the stretches of the
-pack that hold it. Packs are of bounded size, and each repeats the beginnings it needs,
-so that a pack can be trained on alone.
+the turns that a conversation shares with the one before it are neither encoded nor
+written again. New tokens get the positions that follow the shared beginning, and attend
+to the stretches of the pack that hold it. Packs are of bounded size, and each repeats the
+beginnings it needs, so that a pack can be trained on alone.
+
+A turn's marks and its text are encoded apart, so a turn has the same tokens wherever it
+stands, and the loss mask begins and ends between tokens. The tokenizer must be reversible,
+as byte-level ones are; names of special tokens inside texts are ordinary text.
 
 The template is ``[INST] user [/INST] assistant</s>``; other roles stand between
 ``[TURN role]`` and ``[/TURN]``. Control strings inside texts are broken by a backslash,
@@ -17,14 +21,17 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-#: Characters and conversations of a pack; a longer conversation is a pack of its own.
-PACK_CHARACTERS = 200_000
+#: Tokens and conversations of a pack; a longer conversation is a pack of its own.
+PACK_TOKENS = 60_000
 PACK_CONVERSATIONS = 2_000
 
 _CONTROL = re.compile(r"([\[<])(?=/?INST\]|TURN |/TURN\]|/s>)")
@@ -35,7 +42,7 @@ _TURN = re.compile(
 )
 
 PACKED = (
-    "pack string, id bigint, start bigint, position bigint, text string, "
+    "pack string, id bigint, start bigint, position bigint, tokens array<int>, "
     "attends array<struct<start:bigint,stop:bigint>>, loss array<struct<start:bigint,stop:bigint>>"
 )
 READ = "id bigint, formatted string, turns array<struct<role:string,text:string>>, loss_text string"
@@ -50,13 +57,12 @@ def unescape(text: str) -> str:
     return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
 
-def format_turn(role: str, text: str) -> tuple[str, int, int]:
-    """A turn in the template, and where its text starts and stops."""
+def format_turn(role: str, text: str) -> tuple[str, str, str]:
+    """A turn in the template: the mark before its text, the text and the mark after it."""
     before, after = {"user": ("[INST] ", " [/INST]"), "assistant": (" ", "</s>")}.get(
         role, ("[TURN " + escape(role).replace("]", "\\]") + "] ", " [/TURN]")
     )
-    text = escape(text)
-    return before + text + after, len(before), len(before) + len(text)
+    return before, escape(text), after
 
 
 def parse(formatted: str) -> list[tuple[str, str]]:
@@ -75,15 +81,29 @@ def parse(formatted: str) -> list[tuple[str, str]]:
     return out
 
 
-def pack_conversations(conversations: DataFrame) -> DataFrame:
+@lru_cache(maxsize=1)
+def _tokenizer(description: str) -> Tokenizer:
+    """This worker's tokenizer, built at first use."""
+    tokenizer = Tokenizer.from_str(description)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
+def _description(df: DataFrame, tokenizer: str):
+    with open(tokenizer, encoding="utf-8") as file:
+        return df.sparkSession.sparkContext.broadcast(file.read())
+
+
+def pack_conversations(conversations: DataFrame, tokenizer: str) -> DataFrame:
     """Packs conversations (``conv_id``, ``turn``, ``role``, ``text``) for training.
 
-    One row per conversation: its ``pack``, the ``text`` that it adds there at ``start``,
-    the ``position`` of that text's first character, the earlier stretches of the pack that
-    it ``attends`` to, and the stretches of new assistant text that count for the ``loss``.
-    NULL roles and texts count as empty; turns with the same number are ordered by role
-    and text; equal conversations add no text. Any role and text is allowed.
+    ``tokenizer`` is the path of a reversible ``tokenizer.json`` file on the driver. One row per
+    conversation: its ``pack``, the ``tokens`` that it adds there at ``start``, the ``position`` of the first of
+    them, the earlier stretches of the pack that it ``attends`` to, and the stretches of new assistant text that
+    count for the ``loss``, all counted in tokens. NULL roles and texts count as empty; turns with the same number are
+    ordered by role and text; equal conversations add no tokens. Any role and text is allowed; other columns are ignored.
     """
+    description = _description(conversations, tokenizer)
     clean = conversations.select(
         F.col("conv_id").alias("id"), "turn", *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text"))
     )
@@ -93,49 +113,56 @@ def pack_conversations(conversations: DataFrame) -> DataFrame:
     walk = whole.withColumn("path", path).repartitionByRange("path", "id").sortWithinPartitions("path", "id")
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encode = _tokenizer(description.value).encode
         part, number, size, count = TaskContext.get().partitionId(), 0, 0, 0
-        open_turns: list[tuple[str, str, int, int]] = []  # role, text and place of the turns above
+        above: list[tuple[str, str]] = []  # the turns above the place reached in the tree
+        encoded: list[list[list[int]]] = []  # the tokens of their marks and texts
+        places: list[tuple[int, int]] = []  # where the pack holds them
         for frame in frames:
             rows = []
             for conversation, turns in zip(frame["id"], frame["turns"], strict=True):
                 turns = [(t["role"], t["text"]) for t in turns]
-                if count and (count >= PACK_CONVERSATIONS or size + sum(len(t) for _, t in turns) > PACK_CHARACTERS):
-                    number, size, count, open_turns = number + 1, 0, 0, []
                 shared = 0
-                while shared < min(len(turns), len(open_turns)) and turns[shared] == open_turns[shared][:2]:
+                while shared < min(len(turns), len(above)) and turns[shared] == above[shared]:
                     shared += 1
-                del open_turns[shared:]
-                attends = [{"start": a, "stop": b} for *_, a, b in open_turns]
+                del encoded[shared:], places[shared:]
+                above = turns
+                encoded += [[encode(t, add_special_tokens=False).ids for t in format_turn(*turn)] for turn in turns[shared:]]
+                added = sum(len(ids) for turn in encoded[shared:] for ids in turn)
+                if count and (count >= PACK_CONVERSATIONS or size + added > PACK_TOKENS):
+                    number, size, count, places = number + 1, 0, 0, []
+                attends = [{"start": a, "stop": b} for a, b in places]
                 start, new, loss = size, [], []
-                for role, text in turns[shared:]:
-                    formatted, a, b = format_turn(role, text)
+                for (role, _), (before, text, after) in zip(turns[len(places) :], encoded[len(places) :], strict=True):
                     if role == "assistant":
-                        loss.append({"start": size + a, "stop": size + b})
-                    open_turns.append((role, text, size, size + len(formatted)))
-                    new.append(formatted)
-                    size += len(formatted)
+                        loss.append({"start": size + len(before), "stop": size + len(before) + len(text)})
+                    new += before + text + after
+                    places.append((size, start + len(new)))
+                    size = start + len(new)
                 position = sum(s["stop"] - s["start"] for s in attends)
-                rows.append((f"{part}-{number}", conversation, start, position, "".join(new), attends, loss))
+                rows.append((f"{part}-{number}", conversation, start, position, new, attends, loss))
                 count += 1
-            yield pd.DataFrame(rows, columns=["pack", "id", "start", "position", "text", "attends", "loss"])
+            yield pd.DataFrame(rows, columns=["pack", "id", "start", "position", "tokens", "attends", "loss"])
 
     return walk.select("id", "turns").mapInPandas(run, PACKED)
 
 
-def read_packs(packed: DataFrame) -> DataFrame:
-    """Each conversation read back from its pack: text, turns and the text under the loss mask."""
+def read_packs(packed: DataFrame, tokenizer: str) -> DataFrame:
+    """Each conversation read back from the tokens of its pack: text, turns and the text under the loss mask."""
+    description = _description(packed, tokenizer)
 
     def run(pack: pd.DataFrame) -> pd.DataFrame:
+        decode = _tokenizer(description.value).decode
         pack = pack.sort_values("start", kind="stable")
-        text = "".join(pack["text"])
+        tokens = np.concatenate([np.asarray(t, np.int64) for t in pack["tokens"]])
         masked = {s["start"]: s["stop"] for spans in pack["loss"] for s in spans}
         starts = sorted(masked)
         rows = []
-        for conversation, start, new, attends in zip(pack["id"], pack["start"], pack["text"], pack["attends"], strict=True):
+        for conversation, start, new, attends in zip(pack["id"], pack["start"], pack["tokens"], pack["attends"], strict=True):
             seen = [(s["start"], s["stop"]) for s in attends] + [(start, start + len(new))]
-            formatted = "".join(text[a:b] for a, b in seen)
+            formatted = decode(np.concatenate([tokens[a:b] for a, b in seen]).tolist(), skip_special_tokens=False)
             loss = [
-                unescape(text[s : masked[s]])
+                unescape(decode(tokens[s : masked[s]].tolist(), skip_special_tokens=False))
                 for a, b in seen for s in starts[bisect_left(starts, a) : bisect_left(starts, b)]
             ]
             turns = [{"role": r, "text": t} for r, t in parse(formatted)]
