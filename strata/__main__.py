@@ -3,9 +3,13 @@
 Commands:
   run SOURCE_DIR [--folder F] [--now T]   whole medallion run; repeat with the
                                           same --folder to resume after a stop
+  load-csv SOURCE_DIR FOLDER              headed CSV extracts to bronze, silver and gold
+                                          below FOLDER; repeat to resume after a stop
   daily SOURCE_DIR OUT                    daily revenue per state, written to OUT
   refresh SOURCE_DIR GOLD RUN_FOLDER [--lookback-days N] [--strict-mark] [--plain-keys]
                                           one incremental refresh of stored gold
+  refresh-silver GOLD RUN_FOLDER [--lookback-days N]
+                                          the same from the stored silver tables
   repair SOURCE_DIR GOLD RUN_FOLDER --after T --until T
                                           recompute every date that rows landed
                                           in (after, until] touch, however old
@@ -20,7 +24,7 @@ from pyspark.sql import SparkSession
 
 from strata.operators.revenue import daily_state_revenue
 from strata.plans import gold
-from strata.plans.run import run_all
+from strata.plans.run import build_from_csv, run_all
 from strata.sources.readers import read_source
 from strata.sources.workspace import fresh_folder
 from strata.sources.writers import write_path
@@ -46,6 +50,13 @@ def main(argv: list[str] | None = None) -> None:
                          help="recompute only orders placed after midnight of the start date")
     refresh.add_argument("--plain-keys", action="store_true",
                          help="match keys with plain equality, so NULL states are inserted again")
+    load = sub.add_parser("load-csv")
+    load.add_argument("source_dir")
+    load.add_argument("folder")
+    silver = sub.add_parser("refresh-silver")
+    silver.add_argument("gold")
+    silver.add_argument("run_folder")
+    silver.add_argument("--lookback-days", type=int, default=0)
     repair = sub.add_parser("repair")
     repair.add_argument("source_dir")
     repair.add_argument("gold")
@@ -65,6 +76,10 @@ def main(argv: list[str] | None = None) -> None:
         now = dt.datetime.fromisoformat(args.now) if args.now else dt.datetime.now().replace(microsecond=0)
         folder = args.folder or fresh_folder(spark, "run")
         print(run_all(spark, args.source_dir, folder, now))
+    elif args.command == "load-csv":
+        print(build_from_csv(spark, args.source_dir, args.folder))
+    elif args.command == "refresh-silver":
+        gold.refresh_from_silver(spark, args.gold, args.run_folder, args.lookback_days)
     elif args.command == "daily":
         write_path(daily_state_revenue(raw("purchases"), raw("shoppers"), raw("payments")), args.out)
     elif args.command == "repair":

@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata import jobs
+from strata.__main__ import main
 from strata.operators.joins import enrich
 from strata.operators.revenue import orders_since
 from strata.plans import silver
+from strata.plans.gold import read_gold
 from strata.plans.history import merge_statuses, read_history
 from strata.plans.specs import SPECS
 from strata.sources.readers import read_extract, read_source
@@ -32,6 +34,16 @@ def test_extracts_keep_every_value(spark, folder):
     assert spark_rows(read_extract(spark, folder, "payments")) == spark_rows(df)
 
 
+def test_commands_build_gold_from_extracts_and_refresh_it(spark, sf001, folder):
+    for name in SPECS:
+        write_csv(read_source(spark, sf001, name), f"{folder}/extracts/{name}.csv")
+    main(["load-csv", f"{folder}/extracts", f"{folder}/run"])
+    want = spark_rows(jobs.daily_revenue(spark, sf001))
+    assert spark_rows(read_gold(spark, f"{folder}/run/gold")) == want
+    main(["refresh-silver", f"{folder}/run/gold", f"{folder}/refresh", "--lookback-days", "3"])
+    assert spark_rows(read_gold(spark, f"{folder}/run/gold")) == want
+
+
 def test_a_batch_added_again_replaces_itself(spark, sf001, folder):
     orders = read_source(spark, sf001, "purchases")
     half = F.crc32("order_id") % 2 == 0
