@@ -18,6 +18,7 @@ from strata.functions.salt import cast_int, hash_bucket, hash_key, random_scaled
 from strata.functions.text import lower_text, title_text, trim_spaces, upper_text
 from strata.functions.time import day_of, month_of, parse_wallclock
 from strata.operators.aggregates import count_rows, key_shares, sum_by_key
+from strata.operators.buying import bought_together, person_totals, score_persons
 from strata.operators.cleaning import dedup_by_key, standardize_text
 from strata.operators.columns import (
     add_day_key,
@@ -27,6 +28,7 @@ from strata.operators.columns import (
     rename_columns,
     repartition_by_key,
 )
+from strata.operators.forecast import forecast_revenue
 from strata.operators.joins import (
     SALT_BUCKETS,
     enrich,
@@ -62,6 +64,8 @@ REFRESH_MARK = dt.date(2023, 6, 30)
 LOOKBACK_DAYS = 7
 # Inventory listing time of the example file expiry.
 INVENTORY_LISTED_AT = dt.datetime(2024, 1, 7, 0, 0, 0)
+# First day of the example revenue forecast.
+FORECAST_FROM = dt.date(2023, 12, 4)
 # First month of the scheduled refresh replay.
 FIRST_REFRESH_MONTH = dt.date(2021, 1, 1)
 # Seed of the random salt.
@@ -417,6 +421,26 @@ def delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.delivery_performance(_src(spark, source_dir, "purchases"), _src(spark, source_dir, "shoppers"))
 
 
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every person who bought, scored by how recently, how often and for how much."""
+    path = f"{fresh_folder(spark, 'segments')}/totals"
+    write_path(person_totals(*_revenue_inputs(spark, source_dir)), path)
+    return score_persons(read_path(spark, path))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that share orders, with how much more often than chance they do."""
+    return bought_together(_src(spark, source_dir, "purchase_lines"))
+
+
+def revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected revenue per day and customer state for the four weeks after the stored gold ends."""
+    past = daily_state_revenue(*_revenue_inputs(spark, source_dir)).where(F.col("order_date") < F.lit(FORECAST_FROM))
+    path = f"{fresh_folder(spark, 'forecast')}/history"
+    write_path(past, path)
+    return forecast_revenue(read_path(spark, path), FORECAST_FROM)
+
+
 def stored_order_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """One wide row per order, stored in place of earlier contents and read back."""
     orders, customers, payments = _revenue_inputs(spark, source_dir)

@@ -516,3 +516,30 @@ QUARANTINED_ROW_COUNTS = " UNION ALL ".join((
     ),
     faults_sql("payments", "payment_value IS NULL", "FALSE", ("order_id", "purchases")),
 ))
+
+CUSTOMER_SEGMENTS = f"""
+WITH p AS (SELECT customer_id, min(customer_unique_id) AS customer_unique_id FROM shoppers GROUP BY 1),
+b AS (
+  SELECT customer_unique_id, order_id, max(CAST({parse_sql('order_purchase_timestamp')} AS DATE)) AS day
+  FROM purchases JOIN p USING (customer_id) WHERE {parse_sql('order_purchase_timestamp')} IS NOT NULL GROUP BY 1, 2
+),
+s AS (
+  SELECT customer_unique_id, max(day) AS last_purchase, count(*) AS order_count, round(coalesce(sum(payment_total), 0), 2) AS total_paid
+  FROM b LEFT JOIN ({PAYMENT_TOTALS}) USING (order_id) GROUP BY 1
+)
+SELECT *, 1 + 5 * (rank() OVER (ORDER BY last_purchase) - 1) // count(*) OVER () AS recency_score,
+       1 + 5 * (rank() OVER (ORDER BY order_count) - 1) // count(*) OVER () AS frequency_score,
+       1 + 5 * (rank() OVER (ORDER BY total_paid) - 1) // count(*) OVER () AS value_score
+FROM s
+"""
+
+BOUGHT_TOGETHER = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM purchase_lines),
+n AS (SELECT product_id, count(*) AS orders FROM b GROUP BY 1)
+SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS pair_orders,
+       any_value(nx.orders) AS orders_a, any_value(ny.orders) AS orders_b,
+       count(*) * (SELECT count(DISTINCT order_id) FROM b) / (any_value(nx.orders) * any_value(ny.orders)) AS lift
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+JOIN n nx ON nx.product_id = x.product_id JOIN n ny ON ny.product_id = y.product_id
+GROUP BY 1, 2
+"""

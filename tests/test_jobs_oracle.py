@@ -37,6 +37,8 @@ CASES = [
     (jobs.order_settlement, oracle.ORDER_SETTLEMENT),
     (jobs.category_monthly_sales, oracle.CATEGORY_MONTHLY_SALES),
     (jobs.delivery_performance, oracle.DELIVERY_PERFORMANCE),
+    (jobs.customer_segments, oracle.CUSTOMER_SEGMENTS),
+    (jobs.products_bought_together, oracle.BOUGHT_TOGETHER),
     (jobs.stored_order_facts, oracle.ORDER_FACTS),
     (jobs.quarantined_row_counts, oracle.QUARANTINED_ROW_COUNTS),
     (jobs.bronze_ingest, oracle.BRONZE_ROW_COUNTS),
