@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from strata.operators.columns import MONTH_KEY, add_month_key
 from strata.operators.merge import is_done, mark_done, upsert_by_key
 from strata.operators.revenue import GOLD_KEYS, ORDER_TIME, customer_states, daily_state_revenue
 from strata.plans.gold import STATES, dates_changed_by, revenue_of_dates
@@ -22,9 +23,10 @@ from strata.sources.workspace import fresh_folder
 from strata.sources.writers import GOLD_ROWS_PER_FILE, write_path
 from strata.streaming.trigger import start
 
-# What is kept of the landed rows, with the micro-batch that brought them.
+# What is kept of the landed rows, with the micro-batch that brought them. Orders lie in folders
+# by purchase month, so that a batch reads only the months of the dates that it recomputes.
 LANDED = {
-    "orders": columns(f"order_id string, customer_id string, {ORDER_TIME} string, batch bigint"),
+    "orders": columns(f"order_id string, customer_id string, {ORDER_TIME} string, {MONTH_KEY} string, batch bigint"),
     "payments": columns("order_id string, payment_value double, batch bigint"),
 }
 
@@ -80,7 +82,10 @@ def keep_gold_current(
         for kind, schema in LANDED.items():
             path = f"{gold_path}_landed/{kind}"
             new = batch.where(F.col("kind") == kind).withColumn("batch", F.lit(batch_id).cast("long"))
-            write_path(new.select(*schema.fieldNames()), path, ["batch"], dynamic=True)
+            if kind == "orders":
+                new = add_month_key(new, ORDER_TIME)
+            folders = [c for c in (MONTH_KEY, "batch") if c in new.columns]
+            write_path(new.select(*schema.fieldNames()), path, folders, dynamic=True)
             landed[kind] = read_path(spark, path, schema)
         batch.unpersist()
         orders, payments = landed["orders"], landed["payments"]
