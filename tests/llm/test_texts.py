@@ -98,9 +98,16 @@ def test_leaks_match_every_window(spark, docs):
 
 @pytest.mark.parametrize("task_bytes", [2_000_000, 2000])
 def test_repeats_match_every_string(docs, task_bytes):
-    data = [(t or "").encode() for t in TEXTS]
+    assert_repeats_removed(TEXTS, remove_repeats(docs, task_bytes))
+
+
+def assert_repeats_removed(texts, result):
+    """Holds the result against every string of the texts."""
+    data = [(t or "").encode() for t in texts]
     count = Counter(b[p : p + LENGTH] for b in data for p in range(len(b) - LENGTH + 1))
-    for row in remove_repeats(docs, task_bytes).collect():
+    rows = result.collect()
+    assert sorted(row["id"] for row in rows) == list(range(len(texts)))
+    for row in rows:
         b = data[row["id"]]
         gone = set()
         for p in range(len(b) - LENGTH + 1):
@@ -110,6 +117,13 @@ def test_repeats_match_every_string(docs, task_bytes):
         assert sum(r["stop"] - r["start"] for r in row["removed"]) == len(gone)
 
 
+def test_frequent_repeats_may_begin_and_end_within_characters(spark):
+    shared = "日本語の文章。" * 2 + "".join(chr(0x4E00 + i * i % 997) for i in range(300))
+    data = [f"{chr(0x3042 + i)}{shared[i:]}{chr(0x30A2 + i)}" for i in range(8)]  # made-up texts of three-byte characters
+    docs = spark.createDataFrame(list(enumerate(data)), "id long, text string")
+    assert_repeats_removed(data, remove_repeats(docs, task_bytes=500))
+
+
 def test_encoding_equals_the_tokenizer(docs):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
