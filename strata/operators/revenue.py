@@ -16,6 +16,8 @@ Revenue is the sum of payments, dated by purchase time:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,7 @@ from strata.functions.time import (
     midnight,
     month_of,
     parse_wallclock,
+    wallclock_literal,
     wallclock_text_at_or_after,
 )
 
@@ -131,6 +134,51 @@ def daily_state_revenue(
     return state_revenue(orders, customers, payments, "day", since, states, inclusive)
 
 
+def condense_landings(
+    orders: DataFrame, customers: DataFrame, payments: DataFrame, cuts: Sequence[dt.datetime]
+) -> DataFrame:
+    """One paid order for each landing cut, purchase date and customer state,
+    with the revenue that those rows add to the date.
+
+    A payment of an order counts from the first cut by which both have landed.
+    So for each of ``cuts`` the rows up to it give the same daily revenue as the
+    tables themselves, but their number depends on the calendar, not on the
+    orders. Rows landed after the last cut are left out. Returns (order_id,
+    order_purchase_timestamp, customer_state, payment_value, loaded_at), where
+    the time is midnight of the date and ``loaded_at`` is the cut.
+
+    Payments are totalled per order and cut before the join, so an order
+    repeated with many payments is multiplied by the cuts at most.
+    """
+    bounds = [wallclock_literal(cut) for cut in sorted(cuts)]
+    unknown = F.when(F.col("loaded_at").isNull(), None)
+    cut = reduce(lambda c, bound: c.when(F.col("loaded_at") <= bound, bound), bounds, unknown).cast("timestamp_ntz")
+    totals = (
+        payments.select("order_id", "payment_value", cut.alias("_paid"))
+        .where("_paid IS NOT NULL")
+        .groupBy("order_id", "_paid")
+        .agg(F.sum("payment_value").alias("payment_value"))
+    )
+    placed = orders.select(
+        "order_id", "customer_id", day_of(parse_wallclock(ORDER_TIME)).alias("_date"), cut.alias("_placed")
+    ).where("_placed IS NOT NULL")
+    paid = placed.join(totals, ["order_id"]).select(
+        "customer_id", "_date", F.greatest("_placed", "_paid").alias("loaded_at"), "payment_value"
+    )
+    groups = (
+        paid.join(customer_states(customers), ["customer_id"], "left")
+        .groupBy("loaded_at", "_date", "customer_state")
+        .agg(F.sum("payment_value").alias("payment_value"))
+    )
+    return groups.select(
+        F.monotonically_increasing_id().cast("string").alias("order_id"),
+        F.concat(F.col("_date").cast("string"), F.lit(" 00:00:00")).alias(ORDER_TIME),
+        "customer_state",
+        "payment_value",
+        "loaded_at",
+    )
+
+
 def monthly_state_revenue(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
     """(order_month string, customer_state string, monthly_revenue double)."""
     return state_revenue(orders, customers, payments, "month")

@@ -9,6 +9,7 @@ incremental refreshes that recompute recent dates and upsert them by
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from strata.functions.time import day_of, month_of, parse_wallclock, wallclock_literal
 from strata.operators.columns import MONTH_KEY
 from strata.operators.merge import in_partitions, is_done, mark_done, null_safe_match, upsert_by_key
-from strata.operators.revenue import GOLD_KEYS, ORDER_TIME, customer_states, daily_state_revenue
+from strata.operators.revenue import GOLD_KEYS, ORDER_TIME, condense_landings, customer_states, daily_state_revenue
 from strata.operators.upkeep import zorder
 from strata.plans.specs import SPECS
 from strata.sources.readers import read_path, read_table
@@ -30,6 +31,11 @@ CLUSTER_COLUMNS = ("customer_state", "daily_revenue")
 # Stored customer-state lookup of a replay.
 STATES = columns("customer_id string, customer_state string")
 
+# Stored condensed orders of a replay.
+LANDINGS = columns(
+    "order_id string, order_purchase_timestamp string, customer_state string, payment_value double, loaded_at timestamp_ntz"
+)
+
 # Relative difference below which two revenues count as equal.
 REVENUE_TOLERANCE = 1e-9
 
@@ -141,6 +147,35 @@ def month_end_cuts(loaded_at_max: dt.datetime, first_month: dt.date) -> list[dt.
         year, month = nxt.year, nxt.month
 
 
+def replay_inputs(
+    spark: SparkSession,
+    orders: DataFrame,
+    customers: DataFrame,
+    payments: DataFrame,
+    cuts: Sequence[dt.datetime],
+    run_folder: str,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Orders, payments and customer-state lookup for refreshes at ``cuts``.
+
+    They give the revenue of the given tables at every cut, from one condensed
+    order per cut, date and state (``condense_landings``). The full tables are
+    joined once for all refreshes and the result is stored in ``run_folder``,
+    where a replay of the same cuts finds it again.
+    """
+    folder = f"{run_folder}/landings-{hashlib.sha256(repr(list(cuts)).encode()).hexdigest()[:12]}"
+    if not is_done(spark, f"{folder}/_done"):
+        write_path(condense_landings(orders, customers, payments, cuts), f"{folder}/orders")
+        states = read_path(spark, f"{folder}/orders", LANDINGS).select("customer_state").distinct()
+        write_path(states.select(F.col("customer_state").alias("customer_id"), "customer_state"), f"{folder}/states")
+        mark_done(spark, f"{folder}/_done")
+    landed = read_path(spark, f"{folder}/orders", LANDINGS)
+    return (
+        landed.select("order_id", F.col("customer_state").alias("customer_id"), ORDER_TIME, "loaded_at"),
+        landed.select("order_id", "payment_value", "loaded_at"),
+        read_path(spark, f"{folder}/states", STATES),
+    )
+
+
 def replay_refreshes(
     spark: SparkSession,
     path: str,
@@ -292,14 +327,10 @@ def replay_touched(
     The first run builds gold from the rows landed by the first cut; every
     later run recomputes only the dates touched by rows landed since the
     previous cut. After each run gold equals a full build over the rows
-    landed by its cut. As in ``replay_refreshes``, the customer-state lookup
-    is built once and stored, and a stopped replay resumes where it stopped.
+    landed by its cut. The full tables are joined
+    once for all runs (``replay_inputs``), and a stopped replay resumes where it stopped.
     """
-    states_path = f"{run_folder}/customer_states"
-    if not is_done(spark, f"{run_folder}/_states"):
-        write_path(customer_states(customers), states_path)
-        mark_done(spark, f"{run_folder}/_states")
-    states = read_path(spark, states_path, STATES)
+    orders, payments, states = replay_inputs(spark, orders, customers, payments, cuts, run_folder)
     previous = None
     for i, cut in enumerate(cuts):
         refresh_touched(

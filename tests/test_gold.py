@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import glob
 
+import pytest
+
 from strata.operators.revenue import daily_state_revenue
 from strata.plans import gold
 
@@ -244,6 +246,25 @@ def test_touched_replay_equals_full_build_after_every_cut(spark, folder):
         assert stored(spark, path) == {(r[0], r[1]): r[2] for r in want.collect()}
 
 
+def test_touched_replay_goes_on_with_more_cuts(spark, folder):
+    cuts = [T0, dt.datetime(2019, 9, 1)]
+    o, c, p = frames(spark, payments=PAYMENT_ROWS + [("k3", 7.0, cuts[1])])
+    for n in (1, 2):
+        gold.replay_touched(spark, f"{folder}/gold", o, c, p, cuts[:n], f"{folder}/runs")
+    assert stored(spark, f"{folder}/gold") == {(D1, "CE"): 50.0, (D2, "GO"): 38.0, (D2, None): 6.0}
+
+
+@pytest.mark.parametrize(("replay", "refresh"), [("replay_touched", "refresh_touched")])
+def test_replayed_refreshes_do_not_read_every_order(spark, folder, monkeypatch, replay, refresh):
+    # Made-up orders: 300 of one date and state, so each refresh needs a single row.
+    orders = [(f"n{i}", "mia", "2019-07-04 10:00:00", T0) for i in range(300)]
+    o, c, p = frames(spark, orders=orders, payments=[(row[0], 1.0, T0) for row in orders])
+    read = []
+    monkeypatch.setattr(gold, refresh, lambda spark, path, orders, customers, payments, *rest: read.append((orders.count(), payments.count())))
+    getattr(gold, replay)(spark, f"{folder}/gold", o, c, p, [T0, dt.datetime(2019, 9, 1)], f"{folder}/runs")
+    assert read == [(1, 1), (1, 1)]
+
+
 def test_orders_of_dates_prunes_month_folders(spark, folder):
     from strata.operators.columns import add_month_key
     from strata.sources.readers import read_path
