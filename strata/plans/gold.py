@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from strata.functions.time import day_of, month_of, parse_wallclock, wallclock_literal
 from strata.operators.columns import MONTH_KEY
 from strata.operators.merge import in_partitions, is_done, mark_done, null_safe_match, upsert_by_key
-from strata.operators.revenue import GOLD_KEYS, ORDER_TIME, condense_landings, customer_states, daily_state_revenue
+from strata.operators.revenue import GOLD_KEYS, ORDER_TIME, condense_landings, daily_state_revenue
 from strata.operators.upkeep import zorder
 from strata.plans.specs import SPECS
 from strata.sources.readers import read_path, read_table
@@ -194,14 +194,10 @@ def replay_refreshes(
     started again with the same ``run_folder``: finished runs are skipped and
     the interrupted one is completed.
 
-    The customer-state lookup is built once and stored in ``run_folder``, so
-    the runs do not aggregate the whole customer table again each time.
+    The full tables are joined once for all runs (``replay_inputs``), so the
+    work of a run does not grow with the orders that landed before it.
     """
-    states_path = f"{run_folder}/customer_states"
-    if not is_done(spark, f"{run_folder}/_states"):
-        write_path(customer_states(customers), states_path)
-        mark_done(spark, f"{run_folder}/_states")
-    states = read_path(spark, states_path, STATES)
+    orders, payments, states = replay_inputs(spark, orders, customers, payments, cuts, run_folder)
     for i, cut in enumerate(cuts):
         bound = wallclock_literal(cut)
         refresh_gold(
@@ -327,8 +323,8 @@ def replay_touched(
     The first run builds gold from the rows landed by the first cut; every
     later run recomputes only the dates touched by rows landed since the
     previous cut. After each run gold equals a full build over the rows
-    landed by its cut. The full tables are joined
-    once for all runs (``replay_inputs``), and a stopped replay resumes where it stopped.
+    landed by its cut. As in ``replay_refreshes``, the full tables are joined
+    once for all runs, and a stopped replay resumes where it stopped.
     """
     orders, payments, states = replay_inputs(spark, orders, customers, payments, cuts, run_folder)
     previous = None

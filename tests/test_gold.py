@@ -254,7 +254,7 @@ def test_touched_replay_goes_on_with_more_cuts(spark, folder):
     assert stored(spark, f"{folder}/gold") == {(D1, "CE"): 50.0, (D2, "GO"): 38.0, (D2, None): 6.0}
 
 
-@pytest.mark.parametrize(("replay", "refresh"), [("replay_touched", "refresh_touched")])
+@pytest.mark.parametrize(("replay", "refresh"), [("replay_touched", "refresh_touched"), ("replay_refreshes", "refresh_gold")])
 def test_replayed_refreshes_do_not_read_every_order(spark, folder, monkeypatch, replay, refresh):
     # Made-up orders: 300 of one date and state, so each refresh needs a single row.
     orders = [(f"n{i}", "mia", "2019-07-04 10:00:00", T0) for i in range(300)]
