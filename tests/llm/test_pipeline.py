@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from strata.llm.contamination import remove_leaks
 from strata.llm.language import identify, learn
 from strata.llm.pseudonyms import pseudonym
 from strata.llm.quality import judge_quality
+from strata.llm.similarity_join import shingle_sets
 from strata.llm.url_rules import judge_urls
 
 ENGLISH = "the river runs past the old mill and the children of the village play there when summer comes number"
@@ -42,6 +46,23 @@ def test_texts_without_any_known_language(spark):
     assert {(r["lang_pred"], r["score"]) for r in identify(docs, learn(docs)).collect()} == {("und", 0.0)}
 
 
+@pytest.mark.parametrize("step,limit", [("language", 80), ("near copies", 50)])
+def test_memory_for_a_large_batch_of_texts(spark, monkeypatch, step, limit):
+    docs = spark.createDataFrame([(1, ENGLISH, "en"), (2, GERMAN, "de")], "id long, text string, lang string")
+    model = learn(docs)
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, run, schema: run)
+    run = identify(docs, model) if step == "language" else shingle_sets(docs, 5, 80)
+    texts = [" ".join([ENGLISH, GERMAN, str(i)] * 10) for i in range(3_000)]
+    batch = pa.RecordBatch.from_pydict({"id": range(len(texts)), "text": texts, "lang": ["en"] * len(texts)})
+    tracemalloc.start()
+    try:
+        rows = sum(piece.num_rows for piece in run(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+    assert rows == len(texts) and peak < limit
+
+
 def test_a_number_keeps_its_pseudonym_however_it_is_written(spark):
     written = [("4111111111111111", "4111 1111 1111 1111"), ("212-555-0143", "212 555 0143"), ("(212) 555-0143", "212-555-0143")]
     rows = spark.createDataFrame(written, "a string, b string")
