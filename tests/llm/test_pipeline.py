@@ -12,7 +12,7 @@ from strata.llm.contamination import remove_leaks
 from strata.llm.language import identify, learn
 from strata.llm.pseudonyms import pseudonym
 from strata.llm.quality import judge_quality
-from strata.llm.similarity_join import shingle_sets
+from strata.llm.similarity_join import _shared_parts, shingle_sets
 from strata.llm.url_rules import judge_urls
 
 ENGLISH = "the river runs past the old mill and the children of the village play there when summer comes number"
@@ -63,6 +63,28 @@ def test_memory_for_a_large_batch_of_texts(spark, monkeypatch, step, limit):
     assert rows == len(texts) and peak < limit
 
 
+def _peaks(plan) -> list[int]:
+    """Bytes that each aggregation of an executed plan took at its peak."""
+    own = [plan.metrics().apply("peakMemory").value()] if plan.nodeName() == "HashAggregate" else []
+    below = plan.children()
+    return own + [x for i in range(below.size()) for x in _peaks(below.apply(i))]
+
+
+def test_memory_for_counting_the_parts_of_many_sets(spark):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        # 600,000 parts in one task, of which 0 to 9 stand in two sets
+        each = spark.range(0, 600_010, 1, 1).selectExpr("id", "xxhash64(id % 600000) AS region")
+        shared = _shared_parts(each)
+        rows = shared.collect()
+        peaks = _peaks(shared._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert sorted((r["pivot"], r["most"], r["members"]) for r in rows) == [(i, i + 600_000, 2) for i in range(10)]
+    assert 0 < max(peaks) < 50_000_000
+
+
 def test_a_number_keeps_its_pseudonym_however_it_is_written(spark):
     written = [("4111111111111111", "4111 1111 1111 1111"), ("212-555-0143", "212 555 0143"), ("(212) 555-0143", "212-555-0143")]
     rows = spark.createDataFrame(written, "a string, b string")
