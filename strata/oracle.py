@@ -431,7 +431,7 @@ x AS (
            + cos(radians(s.lat)) * cos(radians(c.lat)) * sin(radians(c.lng - s.lng) / 2) ** 2))) AS km
   FROM ({FIRST_LINE_PER_KEY}) l LEFT JOIN o USING (order_id) LEFT JOIN c ON c.id = o.customer_id LEFT JOIN s ON s.id = l.seller_id
 )
-SELECT seller_state, customer_state, count(*) AS line_count, avg(freight_value) AS avg_freight, avg(km) AS avg_distance_km
+SELECT seller_state, customer_state, count(*) AS line_count, favg(freight_value) AS avg_freight, favg(km) AS avg_distance_km
 FROM x GROUP BY 1, 2
 """
 
